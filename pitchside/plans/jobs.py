@@ -327,3 +327,34 @@ def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows an older incoming response would replace."""
     st = _staging(spark, root)
     return I.stale_overwrites(read_fetch_log(spark, root), st)
+
+
+# ---------------------------------------------------------------- streams over the response log
+
+def _stream_job(name, fn):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        source = f"{root}/fetch_log.parquet"
+        return fn(spark, source, job_dir(spark, name, source))
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _streams():
+    from pitchside.streaming import responses as S
+    return S
+
+
+def stream_staging_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Newest accepted document per source file over the response stream."""
+    return _stream_job("stream_staging_upsert", _streams().stream_staging_upsert)(spark, root)
+
+
+def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly response outcomes per league over the response stream."""
+    return _stream_job("stream_response_outcomes", _streams().stream_response_outcomes)(spark, root)
+
+
+def stream_live_match_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest status and score of every match over the response stream."""
+    return _stream_job("stream_live_match_state", _streams().stream_live_match_state)(spark, root)
