@@ -434,3 +434,23 @@ def player_name_conflicts(squad_names: DataFrame, scorer_names: DataFrame) -> Da
     c = scorer_names.where(F.col("player_id").isNotNull())
     return (s.join(c, "player_id").where(~F.col("squad_name").eqNullSafe(F.col("scorer_name")))
             .select("player_id", "squad_name", "scorer_name"))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_players(membership: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct players per competition (HyperLogLog++), from membership rows."""
+    rows = membership.where(F.col("player_id").isNotNull() & F.col("competition_id").isNotNull())
+    return rows.groupBy("competition_id").agg(
+        F.approx_count_distinct("player_id", rsd=relative_error).alias("approx_players"))
+
+
+def goals_per_match_quantiles(latest: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of goals per played match, per
+    competition, with a mergeable quantile sketch."""
+    g = F.col("home_team_score") + F.col("away_team_score")
+    q = F.percentile_approx(g, [0.5, 0.9, 0.99], accuracy)
+    return (played_matches(latest).groupBy("competition_id")
+            .agg(F.count("*").alias("played"), q.alias("q"))
+            .select("competition_id", "played", F.col("q")[0].cast("int").alias("q50"),
+                    F.col("q")[1].cast("int").alias("q90"), F.col("q")[2].cast("int").alias("q99")))

@@ -358,3 +358,35 @@ def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def stream_live_match_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest status and score of every match over the response stream."""
     return _stream_job("stream_live_match_state", _streams().stream_live_match_state)(spark, root)
+
+
+# ---------------------------------------------------------------- ratings, sketches, models
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Sequential Elo rating of every team over all played matches."""
+    from pitchside.operators.ratings import elo_ratings as run
+    job_dir(spark, "elo", root)
+    return run(_latest(spark, root))
+
+
+def team_power_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked by the stationary score of the results graph."""
+    from pitchside.operators.ratings import team_power_rank as run
+    job_dir(spark, "power", root)
+    return run(_latest(spark, root))
+
+
+def outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome probabilities of later matches learned from earlier results."""
+    from pitchside.operators.ratings import outcome_model as run
+    return run(_latest(spark, root))
+
+
+def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per competition."""
+    return A.approx_distinct_players(_tables(spark, root)["int_player_team_season"])
+
+
+def goals_per_match_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate goals-per-match quantiles per competition."""
+    return A.goals_per_match_quantiles(_latest(spark, root))
