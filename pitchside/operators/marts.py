@@ -96,11 +96,12 @@ def bridge_player_team_season(membership: DataFrame, players: DataFrame, teams:
 
 
 def fct_matches(int_matches: DataFrame, competitions: DataFrame, seasons: DataFrame,
-                teams: DataFrame) -> DataFrame:
+                teams: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per match row with its date, competition, season and team keys.
 
     ``date_key`` is the calendar key of the match date, NULL outside the
-    calendar; it equals a lookup in the date dimension.
+    calendar; it equals a lookup in the date dimension.  Columns named in
+    ``carry`` are passed through after the fact's own columns.
     """
     df = int_matches.withColumn("date_key", calendar_date_key(F.col("match_date")))
     df = lookup(df, competitions, "competition_id", "competition_id",
@@ -113,10 +114,11 @@ def fct_matches(int_matches: DataFrame, competitions: DataFrame, seasons: DataFr
         surrogate_key("match_id").alias("match_key"), "match_id", "competition_key", "season_key",
         "date_key", "match_datetime", "home_team_key", "away_team_key", "home_team_score",
         "away_team_score", "winner_team_key", "match_result", "match_status", "duration",
-        "match_matchday", "match_stage", "match_group")
+        "match_matchday", "match_stage", "match_group", *carry)
 
 
-def fct_team_matches(fct_matches: DataFrame, teams: DataFrame) -> DataFrame:
+def fct_team_matches(fct_matches: DataFrame, teams: DataFrame,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match fact row, Home and Away, with teams and scores mirrored.
 
     Both sides come from one scan through ``inline``.  The result label is
@@ -141,7 +143,7 @@ def fct_team_matches(fct_matches: DataFrame, teams: DataFrame) -> DataFrame:
         key_to_date(F.col("date_key")).alias("match_date"), "home_away", "team_score",
         "opponent_score",
         side_result(F.col("match_status"), F.col("team_score"), F.col("opponent_score")).alias("result"),
-        "match_status", "match_matchday", "match_stage", "match_group")
+        "match_status", "match_matchday", "match_stage", "match_group", *carry)
 
 
 def scorer_ratio(goals: Column, assists: Column, played: Column) -> Column:

@@ -390,3 +390,23 @@ def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
 def goals_per_match_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate goals-per-match quantiles per competition."""
     return A.goals_per_match_quantiles(_latest(spark, root))
+
+
+# ---------------------------------------------------------------- refresh and report
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the response log, then rebuild and check the warehouse."""
+    from pitchside.plans.refresh import daily_refresh as run
+    return run(spark, root)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the team-match fact touching only changed source files."""
+    from pitchside.plans.refresh import incremental_refresh as run
+    return run(spark, root)
+
+
+def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report pages over the marts built from the staging tables."""
+    from pitchside.plans.dashboard import dashboard_report as run
+    return run(_tables(spark, root))
