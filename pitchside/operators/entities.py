@@ -190,10 +190,12 @@ def scorer_entries(scorers_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def null_spread_key(c: Column, buckets: int = 64) -> Column:
+def null_spread_key(c: Column, spread_by: list[str], buckets: int = 64) -> Column:
     """A bigint join key where a NULL id is replaced by one of several values outside
-    the int range, so NULL rows never match and do not pile into one shuffle partition."""
-    return F.coalesce(c.cast("bigint"), F.lit(2 ** 31) + F.floor(F.rand(7) * buckets).cast("bigint"))
+    the int range, picked by a hash of the row's ``spread_by`` columns, so NULL rows
+    never match and do not pile into one shuffle partition."""
+    spread = F.pmod(F.xxhash64(*[F.col(x) for x in spread_by]), F.lit(buckets))
+    return F.coalesce(c.cast("bigint"), F.lit(2 ** 31) + spread)
 
 
 def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
     )
     squad_ids = squad.where(F.col("player_id").isNotNull()).select(
         F.col("player_id").cast("bigint").alias("squad_player_id")).distinct()
-    scorer_only = (scorers.withColumn("_k", null_spread_key(F.col("player_id")))
+    scorer_only = (scorers.withColumn("_k", null_spread_key(F.col("player_id"), scorers.columns))
                    .join(squad_ids, F.col("_k") == F.col("squad_player_id"), "left_anti")
                    .drop("_k"))
     return squad.unionByName(scorer_only).distinct()

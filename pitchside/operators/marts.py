@@ -58,7 +58,7 @@ def lookup(df: DataFrame, dim: DataFrame, fact_id: str, dim_id: str,
     dimension columns named in ``take`` (dimension column -> new name)."""
     right = dim.select(F.col(dim_id).cast("bigint").alias("_dim_id"),
                        *[F.col(src).alias(dst) for src, dst in take.items()])
-    left = df.withColumn("_fact_id", null_spread_key(F.col(fact_id)))
+    left = df.withColumn("_fact_id", null_spread_key(F.col(fact_id), df.columns))
     return left.join(right, F.col("_fact_id") == F.col("_dim_id"), "left").drop("_fact_id", "_dim_id")
 
 
@@ -67,8 +67,8 @@ def lookup_text(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """As ``lookup`` for a text key such as a surrogate key."""
     right = dim.select(F.col(dim_key).alias("_dim_key"),
                        *[F.col(src).alias(dst) for src, dst in take.items()])
-    spread = F.coalesce(F.col(fact_key),
-                        F.concat(F.lit("\u0000"), F.floor(F.rand(11) * buckets).cast("string")))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    spread = F.coalesce(F.col(fact_key), F.concat(F.lit("\u0000"), bucket.cast("string")))
     left = df.withColumn("_fact_key", spread)
     return left.join(right, F.col("_fact_key") == F.col("_dim_key"), "left").drop("_fact_key", "_dim_key")
 
