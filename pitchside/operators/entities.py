@@ -49,6 +49,45 @@ STANDINGS_SCHEMA = (
 
 ENVELOPE = ("source_file", "ingestion_timestamp")
 
+# Every path any entity table reads, per resource: parsing a document once with this
+# schema serves all the entity tables built from that resource.
+DOCUMENT_SCHEMAS = {
+    "matches": (
+        "matches array<struct<id string, utcDate string, status string, matchday string,"
+        " stage string, `group` string, competition struct<id string>, season struct<id string>,"
+        " homeTeam struct<id string>, awayTeam struct<id string>,"
+        " score struct<winner string, duration string, fullTime struct<home string, away string>>,"
+        " referees array<struct<id string, name string, nationality string>>>>"),
+    "teams": (
+        "competition struct<id string>, season struct<id string>,"
+        " teams array<struct<id string, name string, shortName string, tla string, crest string,"
+        " address string, website string, founded string, clubColors string, venue string,"
+        " area struct<id string, name string, code string, flag string>,"
+        " squad array<struct<id string, name string, position string, dateOfBirth string,"
+        " nationality string>>>>"),
+    "scorers": (
+        "filters struct<season string>,"
+        " competition struct<id string, name string, code string, type string, emblem string>,"
+        " season struct<id string, startDate string, endDate string, currentMatchday string>,"
+        " scorers array<struct<player struct<id string, firstName string, lastName string,"
+        " dateOfBirth string, nationality string, section string, position string, shirtNumber string>,"
+        " team struct<id string>, playedMatches string, goals string, assists string, penalties string>>"),
+    "standings": STANDINGS_SCHEMA,
+}
+
+
+def parse_documents(raw: DataFrame, resource: str) -> DataFrame:
+    """Staging rows with the document parsed once into ``doc`` (all paths the entity
+    tables of that resource read).  Entity operators accept this in place of the raw
+    staging rows."""
+    return raw.select(*ENVELOPE, F.from_json("raw_data", DOCUMENT_SCHEMAS[resource]).alias("doc"))
+
+
+def document(raw: DataFrame, schema: str) -> Column:
+    """The parsed document: the ``doc`` column of parsed rows, else ``raw_data`` parsed
+    with the operator's own minimal schema."""
+    return F.col("doc") if "doc" in raw.columns else F.from_json("raw_data", schema)
+
 
 def elements(raw: DataFrame, schema: str, array: str, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
     """One row per element of a root array: ``keep`` columns, ``doc`` (the parsed root),
@@ -56,7 +95,7 @@ def elements(raw: DataFrame, schema: str, array: str, keep: tuple[str, ...] = EN
 
     A missing, empty or non-array value yields no rows for that document.
     """
-    parsed = raw.select(*keep, F.from_json("raw_data", schema).alias("doc"))
+    parsed = raw.select(*keep, document(raw, schema).alias("doc"))
     return (parsed.select(*keep, "doc", F.posexplode_outer(f"doc.{array}").alias("pos", "e"))
             .where(F.col("pos").isNotNull()))
 
@@ -287,7 +326,7 @@ def int_scorers(scorers_raw: DataFrame) -> DataFrame:
 
 def int_competitions(scorers_raw: DataFrame) -> DataFrame:
     """Distinct competition headers of the scorers documents (whole-row distinct)."""
-    c = F.from_json("raw_data", COMPETITION_SCHEMA)["competition"]
+    c = document(scorers_raw, COMPETITION_SCHEMA)["competition"]
     return scorers_raw.select(
         as_int(c["id"]).alias("competition_id"),
         c["name"].alias("competition_name"),
@@ -300,7 +339,7 @@ def int_competitions(scorers_raw: DataFrame) -> DataFrame:
 def int_seasons(scorers_raw: DataFrame) -> DataFrame:
     """Distinct season headers of the scorers documents; year, dates and current
     matchday stay text."""
-    d = F.from_json("raw_data", SEASON_SCHEMA)
+    d = document(scorers_raw, SEASON_SCHEMA)
     return scorers_raw.select(d.alias("d")).select(
         as_int(F.col("d.season.id")).alias("season_id"),
         F.col("d.filters.season").alias("season_year"),

@@ -110,8 +110,15 @@ def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def parse_staging(staging: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Parse every staging document once and write the parsed rows to the ``parsed``
+    layer; the entity tables are then built from these instead of re-parsing text."""
+    return {r: materialize(E.parse_documents(df, r), root, "parsed", r) for r, df in staging.items()}
+
+
 def build_all(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write all 19 tables (no withholding) and return them read back."""
+    staging = parse_staging(staging, root)
     built: dict[str, DataFrame] = {}
     for name in BUILD_ORDER:
         built[name] = materialize(define(name, spark, staging, built.__getitem__), root,
@@ -135,8 +142,10 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], root: st
     A table whose upstream table failed a check or was skipped is itself
     skipped and not written.  A built table passes when all its checks pass.
     The check report of the built tables is written to ``root/reports``.
+    Staging documents are parsed once into the ``parsed`` layer first.
     Returns (table_name, status, row_count, failed_checks), one row per table.
     """
+    staging = parse_staging(staging, root)
     built: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
     rows = []
