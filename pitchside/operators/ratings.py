@@ -12,12 +12,19 @@ logistic regression on features from strictly earlier matches.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.ordering import global_rank
+
+# Functions of this module run inside Python tasks; ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 from pitchside.functions.results import is_played
 
 # Elo parameters: starting rating, K factor and the logistic scale.
@@ -27,6 +34,8 @@ ELO_SCALE = 400.0
 
 # Power score damping: the share of mass that follows links rather than teleporting.
 DAMPING = 0.85
+# Largest team count whose score vector (two numbers per team) is broadcast each step.
+BROADCAST_NODES = 2_000_000
 
 
 def rated_matches(latest: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def elo_ratings(latest: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- power score
 
-def team_power_rank(latest: DataFrame, tolerance: float = 1e-13, check_every: int = 10,
+def team_power_rank(latest: DataFrame, tolerance: float = 1e-12, check_every: int = 10,
                     max_iterations: int = 2000) -> DataFrame:
     """Stationary score of the results graph (losers point to winners, a draw both
     ways at half weight), with teleport 0.15 and dangling mass spread evenly.
@@ -136,14 +145,18 @@ def team_power_rank(latest: DataFrame, tolerance: float = 1e-13, check_every: in
     if n == 0:
         return nodes.select("team_id", F.lit(0.0).alias("power"), F.lit(0).alias("rank"))
     teleport = (1.0 - DAMPING) / n
+    # The score vector has exactly n rows of two numbers; it is broadcast to the edge
+    # shares when that is provably small, and shuffled otherwise.
+    small = n <= BROADCAST_NODES
+    base = nodes.select("team_id", F.lit(0.0).alias("inflow"))
     x = nodes.select("team_id", F.lit(1.0 / n).alias("x"))
     anchor = x
     for i in range(max_iterations):
-        flow = (shares.join(x.withColumnRenamed("team_id", "src"), "src")
-                .groupBy(F.col("dst").alias("team_id"))
-                .agg(F.sum(F.col("x") * F.col("share")).alias("inflow")))
-        x = nodes.join(flow, "team_id", "left").select(
-            "team_id", (F.lit(teleport) + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+        scores = x.withColumnRenamed("team_id", "src")
+        flow = shares.join(F.broadcast(scores) if small else scores, "src").select(
+            F.col("dst").alias("team_id"), (F.col("x") * F.col("share")).alias("inflow"))
+        x = (flow.unionByName(base).groupBy("team_id")
+             .agg((F.lit(teleport) + DAMPING * F.sum("inflow")).alias("x")))
         if (i + 1) % check_every == 0:
             x = x.checkpoint()
             delta = (x.join(anchor.withColumnRenamed("x", "before"), "team_id")

@@ -9,12 +9,19 @@ recovers league, season and resource from its path.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # '{league}/{season}/{league}_{resource}_{season}.json'
 KEY_PATTERN = r"^([^/]+)/([0-9]+)/\1_(.+)_\2\.json$"
 
