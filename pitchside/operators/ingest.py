@@ -37,9 +37,15 @@ def source_key(league: Column, season: Column, resource: Column) -> Column:
     return F.format_string("%s/%s/%s_%s_%s.json", league, season, league, resource, season)
 
 
-def distinct_responses(fetch_log: DataFrame) -> DataFrame:
-    """One row per request id; a redelivered record repeats the whole row."""
-    return fetch_log.dropDuplicates(["request_id"])
+def distinct_responses(rows: DataFrame) -> DataFrame:
+    """One row per request id; a redelivered record repeats the whole row.
+
+    Callers first reduce the log to the small columns they report (a decision, a
+    validity flag, the start of the body), so the de-duplicating shuffle moves
+    those instead of whole response bodies; copies are identical, so any
+    survivor gives the same values.
+    """
+    return rows.dropDuplicates(["request_id"])
 
 
 def decision(status: Column) -> Column:
@@ -75,9 +81,9 @@ def triage_responses(fetch_log: DataFrame) -> DataFrame:
               .when(s == 429, F.coalesce(F.col("reset_seconds"), F.lit("unknown")))
               .when(s.isNull(), F.col("error"))
               .otherwise(F.substring(F.col("body"), 1, DETAIL_CHARS)))
-    return distinct_responses(fetch_log).select(
+    return distinct_responses(fetch_log.select(
         "request_id", "league", "season", "resource", "status_code", d.alias("decision"),
-        detail.alias("detail"))
+        detail.alias("detail")))
 
 
 def shape_problem(resource: Column, v: Column) -> Column:
@@ -100,21 +106,22 @@ def shape_problem(resource: Column, v: Column) -> Column:
 def validate_payloads(fetch_log: DataFrame) -> DataFrame:
     """Check each distinct 200 response: is the body one JSON value, and are the arrays
     the transforms unnest really arrays?"""
-    ok = distinct_responses(fetch_log).where(F.col("status_code") == 200)
+    ok = fetch_log.where(F.col("status_code") == 200)
     body = without_bom(F.col("body"))
     checked = ok.select("request_id", "resource", body.alias("doc"))
     v = parsed_variant(F.col("doc"))
     reason = (F.when(~is_one_json_value(F.col("doc")), F.lit("invalid_json"))
               .when(shape_problem(F.col("resource"), v), F.lit("wrong_shape")))
-    return checked.select("request_id", "resource", reason.isNull().alias("valid"),
-                          reason.alias("reason"))
+    return distinct_responses(checked.select("request_id", "resource", reason.isNull().alias("valid"),
+                                             reason.alias("reason")))
 
 
 def accepted_responses(fetch_log: DataFrame, resources: tuple[str, ...] | None = RESOURCES) -> DataFrame:
-    """Distinct 200 responses whose body is one JSON value, with the body stripped of a
-    leading byte-order mark as ``document`` and their ``source_file`` key.  With
-    ``resources`` given, only those exact resource names are kept."""
-    rows = distinct_responses(fetch_log).where(F.col("status_code") == 200)
+    """200 responses whose body is one JSON value, with the body stripped of a leading
+    byte-order mark as ``document`` and their ``source_file`` key.  With ``resources``
+    given, only those exact resource names are kept.  Repeated log rows are not
+    removed here: they are identical, so the newest-per-key selection collapses them."""
+    rows = fetch_log.where(F.col("status_code") == 200)
     if resources is not None:
         rows = rows.where(F.col("resource").isin(list(resources)))
     rows = rows.withColumn("document", without_bom(F.col("body")))
@@ -125,13 +132,12 @@ def accepted_responses(fetch_log: DataFrame, resources: tuple[str, ...] | None =
 def rejected_responses(fetch_log: DataFrame) -> DataFrame:
     """Responses that are not loaded, with the reason: the triage decision for non-200
     statuses, ``invalid_json`` or ``unknown_resource`` for 200s."""
-    rows = distinct_responses(fetch_log)
     doc = without_bom(F.col("body"))
     reason = (F.when(F.coalesce(F.col("status_code"), F.lit(-1)) != 200,
                      F.concat(F.lit("status_"), decision(F.col("status_code"))))
               .when(~is_one_json_value(doc), F.lit("invalid_json"))
               .when(~F.col("resource").isin(list(RESOURCES)), F.lit("unknown_resource")))
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return distinct_responses(fetch_log.withColumn("reason", reason).where(F.col("reason").isNotNull()))
 
 
 def newest_per_key(accepted: DataFrame, key: str = "source_file") -> DataFrame:
@@ -226,9 +232,11 @@ def staging_versions(fetch_log: DataFrame, staging: dict[str, DataFrame]) -> Dat
 def fetch_outcome_summary(fetch_log: DataFrame) -> DataFrame:
     """Per league and resource: responses, accepted, retried, failed, invalid JSON
     among accepted, and the last fetch of a good document."""
-    rows = distinct_responses(fetch_log)
     d = decision(F.col("status_code"))
     valid = is_one_json_value(without_bom(F.col("body")))
+    rows = distinct_responses(fetch_log.select(
+        "request_id", "league", "resource", "fetched_at", d.alias("d"), valid.alias("valid")))
+    d, valid = F.col("d"), F.col("valid")
     good = (d == "accept") & valid
     return rows.groupBy("league", "resource").agg(
         F.count("*").alias("responses"), F.count_if(d == "accept").alias("accepted"),

@@ -60,7 +60,6 @@ def stream_staging_upsert(spark: SparkSession, source: str, state_dir: str,
     table = VersionedTable(spark, f"{state_dir}/table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"])
         I.rejected_responses(batch).write.mode("overwrite").parquet(
             f"{state_dir}/quarantine/batch_id={batch_id}")
         winners = I.accepted_responses(batch).select("source_file", "resource", "fetched_at",
@@ -100,7 +99,9 @@ def stream_response_outcomes(spark: SparkSession, source: str, state_dir: str,
     keeps every seen id in state; the hourly counts are a streaming aggregate
     whose state is one row per league and hour.
     """
-    s = response_stream(spark, source, files_per_trigger).dropDuplicates(["request_id"])
+    s = (response_stream(spark, source, files_per_trigger)
+         .select("request_id", "league", "status_code", "fetched_at")
+         .dropDuplicates(["request_id"]))
     d = I.decision(F.col("status_code"))
     agg = (s.groupBy("league", F.window("fetched_at", "1 hour").alias("w"))
            .agg(F.count("*").alias("responses"), F.count_if(d == "accept").alias("accepted"),
