@@ -21,12 +21,14 @@ from pitchside.operators import quality as Q
 from pitchside.operators import staging_reports as R
 from pitchside.plans import warehouse as W
 from pitchside.session import configure, job_dir
-from pitchside.sources.tables import read_all_staging, read_fetch_log, read_league_config, read_staging
+from pitchside.sources.store import exists, fingerprint, touch
+from pitchside.sources.tables import (RESOURCES, read_all_staging, read_fetch_log, read_league_config,
+                                      read_staging, staging_path)
 
 
 def _staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     configure(spark)
-    return read_all_staging(spark, root)
+    return {r: W.spread_documents(df) for r, df in read_all_staging(spark, root).items()}
 
 
 def _tables(spark: SparkSession, root: str) -> W.WarehouseTables:
@@ -35,7 +37,7 @@ def _tables(spark: SparkSession, root: str) -> W.WarehouseTables:
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return E.latest_matches(read_staging(spark, root, "matches"))
+    return E.latest_matches(W.spread_documents(read_staging(spark, root, "matches")))
 
 
 # ---------------------------------------------------------------- warehouse tables
@@ -71,29 +73,46 @@ fct_standings = warehouse_table("fct_standings")
 
 # ---------------------------------------------------------------- checks
 
+def _built(spark: SparkSession, root: str, job: str, names) -> dict[str, DataFrame]:
+    """The warehouse tables written once below a shared folder, so rules over several
+    tables never re-derive shared dimensions.  A build is reused while the staging
+    files it was made from are unchanged (same names, sizes and modification times)."""
+    staging = _staging(spark, root)
+    folder = job_dir(spark, "warehouse_tables", root)
+    stamp = fingerprint(spark, [staging_path(root, r) for r in RESOURCES])
+    marker = f"{folder}/_built_{stamp}"
+    if exists(spark, marker):
+        tables = {n: spark.read.parquet(f"{folder}/{W.layer_of(n)}/{n}") for n in W.BUILD_ORDER}
+    else:
+        tables = W.build_all(spark, staging, folder)
+        touch(spark, marker)
+    return {n: tables[n] for n in W.upstream_closure(names)}
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of every declared not-null column."""
-    return Q.check_not_null(_tables(spark, root).subset(Q.NOT_NULL))
+    return Q.check_not_null(_built(spark, root, "check_not_null", list(Q.NOT_NULL)))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of every declared unique column."""
-    return Q.check_unique(_tables(spark, root).subset(Q.UNIQUE))
+    return Q.check_unique(_built(spark, root, "check_unique", list(Q.UNIQUE)))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Match results outside the accepted list."""
-    return Q.check_accepted_values(_tables(spark, root).subset(Q.ACCEPTED_VALUES))
+    return Q.check_accepted_values(_built(spark, root, "check_accepted_values", list(Q.ACCEPTED_VALUES)))
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
     """Repeated key tuples of the bridge and the standings fact."""
-    return Q.check_unique_combination(_tables(spark, root).subset(Q.UNIQUE_COMBINATION))
+    return Q.check_unique_combination(
+        _built(spark, root, "check_unique_combination", list(Q.UNIQUE_COMBINATION)))
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
     """FALSE counts of every declared row predicate."""
-    return Q.check_expression(_tables(spark, root).subset(Q.EXPRESSIONS))
+    return Q.check_expression(_built(spark, root, "check_expression", list(Q.EXPRESSIONS)))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +125,10 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Build every table, evaluate all declared rules, write and return the report."""
-    return W.quality_report_job(spark, _staging(spark, root), job_dir(spark, "warehouse_report", root))
+    from pitchside.operators.quality import quality_report as report
+    built = _built(spark, root, "quality_report", W.BUILD_ORDER)
+    return W.materialize(report(built).select(*Q.REPORT_COLUMNS),
+                         job_dir(spark, "warehouse_tables", root), "reports", "quality_report")
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:

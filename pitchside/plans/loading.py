@@ -140,7 +140,12 @@ def staging_history(spark: SparkSession, root: str) -> DataFrame:
         candidates = candidates.join(known, ["source_file", "valid_from"], "left_anti")
     candidates.write.mode("append").parquet(store)
     versions = spark.read.parquet(store)
+    # The interval ends come from a window over the two key columns only, so a source
+    # file with very many versions sorts small rows; the documents are joined back on
+    # the (source_file, valid_from) key, which is unique.
     w = Window.partitionBy("source_file").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select("source_file", "resource", "valid_from", nxt.alias("valid_to"),
-                           nxt.isNull().alias("is_current"), "raw_data")
+    ends = versions.select("source_file", "valid_from",
+                           F.lead("valid_from").over(w).alias("valid_to"))
+    return versions.join(ends, ["source_file", "valid_from"]).select(
+        "source_file", "resource", "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), "raw_data")

@@ -110,20 +110,53 @@ def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Documents parsed per task: one staging row is a whole API document (hundreds of KB),
+# so a split of a few Parquet row groups can hold far more work than one task should.
+DOCUMENTS_PER_TASK = 16
+
+
+def spread_documents(df: DataFrame) -> DataFrame:
+    """Spread staging rows over enough tasks for their document count.
+
+    Only when the input has fewer splits than ``rows / DOCUMENTS_PER_TASK`` are the
+    rows redistributed round-robin; a large input with many splits is left as is.
+    """
+    rows = df.count()
+    target = -(-rows // DOCUMENTS_PER_TASK)
+    return df.repartition(target) if target > df.rdd.getNumPartitions() else df
+
+
 def parse_staging(staging: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Parse every staging document once and write the parsed rows to the ``parsed``
     layer; the entity tables are then built from these instead of re-parsing text."""
-    return {r: materialize(E.parse_documents(df, r), root, "parsed", r) for r, df in staging.items()}
-
-
-def build_all(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write all 19 tables (no withholding) and return them read back."""
-    staging = parse_staging(staging, root)
+    return {r: materialize(E.parse_documents(spread_documents(df), r), root, "parsed", r)
+            for r, df in staging.items()}
+
+
+def upstream_closure(names) -> list[str]:
+    """The given tables and every table they are built from, in build order."""
+    wanted = set()
+    todo = list(names)
+    while todo:
+        n = todo.pop()
+        if n not in wanted:
+            wanted.add(n)
+            todo.extend(UPSTREAM[n])
+    return [n for n in BUILD_ORDER if n in wanted]
+
+
+def build_all(spark: SparkSession, staging: dict[str, DataFrame], root: str,
+              names=BUILD_ORDER) -> dict[str, DataFrame]:
+    """Write the named tables and everything upstream of them (no withholding), each
+    computed once from the parsed documents, and return them read back."""
+    order = upstream_closure(names)
+    needed = {r for r in staging}
+    staging = parse_staging({r: staging[r] for r in needed}, root)
     built: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
+    for name in order:
         built[name] = materialize(define(name, spark, staging, built.__getitem__), root,
                                   layer_of(name), name)
-    return built
+    return {n: built[n] for n in order}
 
 
 REPORT_SCHEMA = T.StructType([

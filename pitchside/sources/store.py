@@ -67,3 +67,27 @@ class VersionedTable:
             n = numbers[-1] + 1 if numbers else 0
         df.write.mode("overwrite").parquet(self.path(n))
         return self.spark.read.parquet(self.path(n))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files below ``paths`` (names, sizes, modification times),
+    used to tell whether inputs changed since a previous build."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            s = it.next()
+            parts.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
