@@ -20,6 +20,7 @@ from pitchside.operators import ingest as I
 from pitchside.operators import quality as Q
 from pitchside.operators import staging_reports as R
 from pitchside.plans import warehouse as W
+from pitchside.plans.warehouse import spread_documents
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import exists, fingerprint, touch
 from pitchside.sources.tables import (RESOURCES, read_all_staging, read_fetch_log, read_league_config,
@@ -324,31 +325,31 @@ def request_manifest(spark: SparkSession, root: str, run_date: str | None = None
 def triage_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded response labelled accept, retry or fail."""
     configure(spark)
-    return I.triage_responses(read_fetch_log(spark, root))
+    return I.triage_responses(spread_documents(read_fetch_log(spark, root)))
 
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """JSON validity and array shapes of every 200 response."""
     configure(spark)
-    return I.validate_payloads(read_fetch_log(spark, root))
+    return I.validate_payloads(spread_documents(read_fetch_log(spark, root)))
 
 
 def fetch_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Response outcomes per league and resource."""
     configure(spark)
-    return I.fetch_outcome_summary(read_fetch_log(spark, root))
+    return I.fetch_outcome_summary(spread_documents(read_fetch_log(spark, root)))
 
 
 def config_audit(spark: SparkSession, root: str) -> DataFrame:
     """Problems of the league configuration against the requests made."""
     configure(spark)
-    return I.config_audit(read_league_config(spark, root), read_fetch_log(spark, root))
+    return I.config_audit(read_league_config(spark, root), spread_documents(read_fetch_log(spark, root)))
 
 
 def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows an older incoming response would replace."""
     st = _staging(spark, root)
-    return I.stale_overwrites(read_fetch_log(spark, root), st)
+    return I.stale_overwrites(spread_documents(read_fetch_log(spark, root)), st)
 
 
 # ---------------------------------------------------------------- streams over the response log

@@ -18,6 +18,7 @@ from pitchside.operators import ingest as I
 from pitchside.session import configure, job_dir
 from pitchside.sources.bronze import read_objects, write_objects
 from pitchside.sources.store import VersionedTable, exists
+from pitchside.plans.warehouse import spread_documents
 from pitchside.sources.tables import RESOURCES, read_fetch_log, read_staging
 
 
@@ -38,7 +39,7 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     league, season, document) rows."""
     configure(spark)
     d = job_dir(spark, "bronze", root)
-    winners = I.land_bronze(read_fetch_log(spark, root))
+    winners = I.land_bronze(spread_documents(read_fetch_log(spark, root)))
     table = VersionedTable(spark, f"{d}/table").write(winners)
     write_objects(table, _local_path(f"{d}/objects")).write.mode("overwrite").parquet(f"{d}/manifest")
     return table
@@ -92,7 +93,7 @@ def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Insert or replace accepted matches documents into the matches staging table and
     return the new table version."""
     configure(spark)
-    return upsert_resource(spark, root, "matches", read_fetch_log(spark, root), _load_time())
+    return upsert_resource(spark, root, "matches", spread_documents(read_fetch_log(spark, root)), _load_time())
 
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +105,7 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     d = job_dir(spark, "ingest", root)
-    log = read_fetch_log(spark, root)
+    log = spread_documents(read_fetch_log(spark, root))
     I.rejected_responses(log).write.mode("overwrite").parquet(f"{d}/quarantine")
     land_bronze(spark, root)
     load_time = _load_time()
@@ -134,7 +135,7 @@ def staging_history(spark: SparkSession, root: str) -> DataFrame:
     d = job_dir(spark, "history", root)
     store = f"{d}/versions"
     staging = {r: read_staging(spark, root, r) for r in RESOURCES}
-    candidates = I.staging_versions(read_fetch_log(spark, root), staging)
+    candidates = I.staging_versions(spread_documents(read_fetch_log(spark, root)), staging)
     if exists(spark, f"{store}/_SUCCESS"):
         known = spark.read.parquet(store).select("source_file", "valid_from")
         candidates = candidates.join(known, ["source_file", "valid_from"], "left_anti")

@@ -110,20 +110,16 @@ def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Documents parsed per task: one staging row is a whole API document (hundreds of KB),
-# so a split of a few Parquet row groups can hold far more work than one task should.
-DOCUMENTS_PER_TASK = 16
-
-
 def spread_documents(df: DataFrame) -> DataFrame:
-    """Spread staging rows over enough tasks for their document count.
+    """Spread staging rows over all task slots when the input has fewer splits.
 
-    Only when the input has fewer splits than ``rows / DOCUMENTS_PER_TASK`` are the
-    rows redistributed round-robin; a large input with many splits is left as is.
+    One staging row is a whole API document (hundreds of KB), so a file of a few
+    Parquet row groups can hold far more parsing work than a few tasks should.
+    An input that already has at least as many splits as the session's default
+    parallelism is left as is, so large inputs are never reshuffled.
     """
-    rows = df.count()
-    target = -(-rows // DOCUMENTS_PER_TASK)
-    return df.repartition(target) if target > df.rdd.getNumPartitions() else df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def parse_staging(staging: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
