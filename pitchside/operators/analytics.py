@@ -454,3 +454,71 @@ def goals_per_match_quantiles(latest: DataFrame, accuracy: int = 10000) -> DataF
             .agg(F.count("*").alias("played"), q.alias("q"))
             .select("competition_id", "played", F.col("q")[0].cast("int").alias("q50"),
                     F.col("q")[1].cast("int").alias("q90"), F.col("q")[2].cast("int").alias("q99")))
+
+
+# ---------------------------------------------------------------- the same questions in SQL
+
+# Matches of the staging documents, one row per match id from the latest-loaded file;
+# a common start for the SQL versions below.
+LATEST_MATCHES_SQL = """
+WITH docs AS (
+  SELECT source_file, ingestion_timestamp, json_extract(raw_data, '$.matches[*]') AS ms
+  FROM matches_raw),
+elements AS (
+  SELECT source_file, ingestion_timestamp, unnest(ms) AS m, unnest(range(len(ms))) AS pos
+  FROM docs),
+match_rows AS (
+  SELECT TRY_CAST(json_extract_string(m, '$.id') AS INTEGER) AS match_id,
+         TRY_CAST(json_extract_string(m, '$.competition.id') AS INTEGER) AS competition_id,
+         TRY_CAST(json_extract_string(m, '$.season.id') AS INTEGER) AS season_id,
+         json_extract_string(m, '$.status') AS match_status,
+         TRY_CAST(json_extract_string(m, '$.homeTeam.id') AS INTEGER) AS home_team_id,
+         TRY_CAST(json_extract_string(m, '$.awayTeam.id') AS INTEGER) AS away_team_id,
+         TRY_CAST(json_extract_string(m, '$.score.fullTime.home') AS INTEGER) AS home_team_score,
+         TRY_CAST(json_extract_string(m, '$.score.fullTime.away') AS INTEGER) AS away_team_score,
+         source_file, ingestion_timestamp, pos
+  FROM elements),
+latest AS (
+  SELECT * FROM match_rows WHERE match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id
+                             ORDER BY ingestion_timestamp DESC, source_file DESC, pos DESC) = 1),
+played AS (
+  SELECT * FROM latest
+  WHERE match_status = 'FINISHED' AND home_team_score IS NOT NULL AND away_team_score IS NOT NULL)
+"""
+
+HOME_AWAY_SPLIT_SQL = LATEST_MATCHES_SQL + """,
+sides AS (
+  SELECT competition_id, season_id, 'Home' AS home_away, home_team_score AS ts, away_team_score AS os FROM played
+  UNION ALL
+  SELECT competition_id, season_id, 'Away', away_team_score, home_team_score FROM played)
+SELECT competition_id, season_id, home_away, count(*)::BIGINT AS played,
+       count(*) FILTER (WHERE ts > os)::BIGINT AS wins, count(*) FILTER (WHERE ts = os)::BIGINT AS draws,
+       count(*) FILTER (WHERE ts < os)::BIGINT AS losses, sum(ts)::BIGINT AS goals_for,
+       sum(os)::BIGINT AS goals_against,
+       (count(*) FILTER (WHERE ts > os))::DOUBLE / count(*) AS win_rate
+FROM sides GROUP BY competition_id, season_id, home_away
+"""
+
+GOALS_BY_TEAM_SQL = LATEST_MATCHES_SQL + """,
+sides AS (
+  SELECT competition_id, season_id, home_team_id AS team_id, home_team_score AS gf, away_team_score AS ga FROM played
+  UNION ALL
+  SELECT competition_id, season_id, away_team_id, away_team_score, home_team_score FROM played)
+SELECT competition_id, season_id, team_id, count(*)::BIGINT AS played_matches,
+       sum(gf)::BIGINT AS goals_for, sum(ga)::BIGINT AS goals_against
+FROM sides WHERE team_id IS NOT NULL GROUP BY competition_id, season_id, team_id
+"""
+
+HEAD_TO_HEAD_SQL = LATEST_MATCHES_SQL + """,
+pairs AS (
+  SELECT least(home_team_id, away_team_id) AS team_a, greatest(home_team_id, away_team_id) AS team_b,
+         CASE WHEN home_team_id < away_team_id THEN home_team_score ELSE away_team_score END AS ga,
+         CASE WHEN home_team_id < away_team_id THEN away_team_score ELSE home_team_score END AS gb
+  FROM played
+  WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL AND home_team_id <> away_team_id)
+SELECT team_a, team_b, count(*)::BIGINT AS played, count(*) FILTER (WHERE ga > gb)::BIGINT AS team_a_wins,
+       count(*) FILTER (WHERE ga < gb)::BIGINT AS team_b_wins, count(*) FILTER (WHERE ga = gb)::BIGINT AS draws,
+       sum(ga)::BIGINT AS team_a_goals, sum(gb)::BIGINT AS team_b_goals
+FROM pairs GROUP BY team_a, team_b
+"""

@@ -253,10 +253,43 @@ def config_audit(league_config: DataFrame, fetch_log: DataFrame) -> DataFrame:
         "n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
     no_seasons = cfg.where(F.col("seasons").isNull() | (F.size("seasons") == 0)).select(
         "league", F.lit("no_seasons").alias("issue"), "n_rows")
-    repeated = cfg.where(F.size(F.array_distinct("seasons")) < F.size("seasons")).select(
+    years = F.filter("seasons", lambda x: x.isNotNull())
+    repeated = cfg.where(F.size(F.array_distinct(years)) < F.size(years)).select(
         "league", F.lit("repeated_season").alias("issue"), "n_rows")
     disabled = cfg.where(~F.col("enabled") & (F.col("n_rows") > 0)).select(
         "league", F.lit("disabled_requested").alias("issue"), "n_rows")
     unknown = requests.join(league_config.select("league"), "league", "left_anti").select(
         "league", F.lit("not_configured").alias("issue"), F.col("n_rows").cast("bigint"))
     return no_seasons.unionByName(repeated).unionByName(disabled).unionByName(unknown)
+
+
+# The same questions in SQL over the raw tables, for checking the operators.
+
+TRIAGE_RESPONSES_SQL = """
+SELECT DISTINCT request_id, league, season, resource, status_code,
+  CASE WHEN status_code IS NULL THEN 'retry'
+       WHEN status_code = 200 THEN 'accept'
+       WHEN status_code = 429 OR status_code BETWEEN 500 AND 599 THEN 'retry'
+       ELSE 'fail' END AS decision,
+  CASE WHEN status_code = 200 THEN NULL
+       WHEN status_code = 429 THEN coalesce(reset_seconds, 'unknown')
+       WHEN status_code IS NULL THEN error
+       ELSE substring(body, 1, 500) END AS detail
+FROM fetch_log
+"""
+
+CONFIG_AUDIT_SQL = """
+WITH requests AS (SELECT league, count(*) AS n_rows FROM fetch_log GROUP BY league),
+cfg AS (
+  SELECT c.league, c.seasons, c.enabled, coalesce(r.n_rows, 0)::BIGINT AS n_rows,
+         list_filter(c.seasons, lambda x: x IS NOT NULL) AS years
+  FROM league_config c LEFT JOIN requests r USING (league))
+SELECT league, 'no_seasons' AS issue, n_rows FROM cfg WHERE seasons IS NULL OR len(seasons) = 0
+UNION ALL
+SELECT league, 'repeated_season', n_rows FROM cfg WHERE len(list_distinct(years)) < len(years)
+UNION ALL
+SELECT league, 'disabled_requested', n_rows FROM cfg WHERE NOT enabled AND n_rows > 0
+UNION ALL
+SELECT league, 'not_configured', n_rows::BIGINT FROM requests
+WHERE league NOT IN (SELECT league FROM league_config)
+"""

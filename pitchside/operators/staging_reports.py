@@ -97,3 +97,43 @@ def staging_shape_report(staging: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("bad_count") > 0)
+
+
+# The same questions in SQL over the raw tables, for checking the operators.
+
+SEASON_COVERAGE_SQL = """
+WITH files AS (
+  SELECT 'matches' AS resource, source_file FROM matches_raw
+  UNION ALL SELECT 'teams', source_file FROM teams_raw
+  UNION ALL SELECT 'scorers', source_file FROM scorers_raw
+  UNION ALL SELECT 'standings', source_file FROM standings_raw)
+SELECT split_part(source_file, '/', 1) AS league,
+       TRY_CAST(split_part(source_file, '/', 2) AS INTEGER) AS season,
+       bool_or(resource = 'matches') AS has_matches, bool_or(resource = 'teams') AS has_teams,
+       bool_or(resource = 'scorers') AS has_scorers, bool_or(resource = 'standings') AS has_standings,
+       count(DISTINCT resource) = 4 AS complete
+FROM files GROUP BY 1, 2
+"""
+
+PAYLOAD_VOLUME_SQL = """
+WITH docs AS (
+  SELECT 'matches' AS resource, source_file, raw_data FROM matches_raw
+  UNION ALL SELECT 'teams', source_file, raw_data FROM teams_raw
+  UNION ALL SELECT 'scorers', source_file, raw_data FROM scorers_raw
+  UNION ALL SELECT 'standings', source_file, raw_data FROM standings_raw)
+SELECT source_file, resource, split_part(source_file, '/', 1) AS league,
+  TRY_CAST(split_part(source_file, '/', 2) AS INTEGER) AS season,
+  (CASE resource
+     WHEN 'standings' THEN coalesce(list_sum(list_transform(
+         json_extract(raw_data, '$.standings[*]'),
+         lambda s: CASE WHEN json_type(s, '$.table') = 'ARRAY' THEN json_array_length(s, '$.table') ELSE 0 END)), 0)
+     ELSE CASE WHEN json_type(raw_data, '$.' || resource) = 'ARRAY'
+               THEN json_array_length(raw_data, '$.' || resource) ELSE 0 END
+   END)::BIGINT AS elements,
+  CASE WHEN resource = 'teams' THEN coalesce(list_sum(list_transform(
+      json_extract(raw_data, '$.teams[*]'),
+      lambda t: CASE WHEN json_type(t, '$.squad') = 'ARRAY' THEN json_array_length(t, '$.squad') ELSE 0 END)), 0)::BIGINT
+  END AS squad_members,
+  length(raw_data)::BIGINT AS chars
+FROM docs
+"""
