@@ -472,6 +472,8 @@ match_rows AS (
          TRY_CAST(json_extract_string(m, '$.competition.id') AS INTEGER) AS competition_id,
          TRY_CAST(json_extract_string(m, '$.season.id') AS INTEGER) AS season_id,
          json_extract_string(m, '$.status') AS match_status,
+         TRY_CAST(json_extract_string(m, '$.matchday') AS INTEGER) AS match_matchday,
+         TRY_CAST(json_extract_string(m, '$.utcDate') AS TIMESTAMPTZ) AS match_datetime,
          TRY_CAST(json_extract_string(m, '$.homeTeam.id') AS INTEGER) AS home_team_id,
          TRY_CAST(json_extract_string(m, '$.awayTeam.id') AS INTEGER) AS away_team_id,
          TRY_CAST(json_extract_string(m, '$.score.fullTime.home') AS INTEGER) AS home_team_score,
@@ -522,3 +524,82 @@ SELECT team_a, team_b, count(*)::BIGINT AS played, count(*) FILTER (WHERE ga > g
        sum(ga)::BIGINT AS team_a_goals, sum(gb)::BIGINT AS team_b_goals
 FROM pairs GROUP BY team_a, team_b
 """
+
+GOALS_BY_MATCHDAY_SQL = LATEST_MATCHES_SQL + """
+SELECT competition_id, season_id, match_matchday, count(*)::BIGINT AS played_matches,
+       sum(home_team_score + away_team_score)::BIGINT AS goals,
+       sum(home_team_score)::BIGINT AS home_goals, sum(away_team_score)::BIGINT AS away_goals
+FROM played GROUP BY competition_id, season_id, match_matchday
+"""
+
+BIGGEST_WINS_SQL = LATEST_MATCHES_SQL + """,
+ranked AS (
+  SELECT competition_id, season_id, match_id,
+         CASE WHEN home_team_score > away_team_score THEN home_team_id ELSE away_team_id END AS winner_team_id,
+         home_team_score, away_team_score, abs(home_team_score - away_team_score) AS margin,
+         row_number() OVER (PARTITION BY competition_id, season_id
+                            ORDER BY abs(home_team_score - away_team_score) DESC,
+                                     home_team_score + away_team_score DESC, match_id) AS rank
+  FROM played WHERE home_team_score <> away_team_score)
+SELECT competition_id, season_id, rank::INTEGER AS rank, match_id, winner_team_id, home_team_score,
+       away_team_score, margin::INTEGER AS margin
+FROM ranked WHERE rank <= 5
+"""
+
+# Each played match side, for the per-team questions below.
+_SIDES_SQL = """,
+sides AS (
+  SELECT competition_id, season_id, match_id, match_datetime, home_team_id AS team_id, 'HOME' AS side,
+         home_team_score AS ts, away_team_score AS os, home_team_id, away_team_id FROM played
+  UNION ALL
+  SELECT competition_id, season_id, match_id, match_datetime, away_team_id, 'AWAY',
+         away_team_score, home_team_score, home_team_id, away_team_id FROM played)
+"""
+
+STANDINGS_FROM_MATCHES_SQL = LATEST_MATCHES_SQL + _SIDES_SQL + """,
+typed AS (
+  SELECT 'TOTAL' AS type, * FROM sides WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+  UNION ALL
+  SELECT side, * FROM sides WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL),
+tab AS (
+  SELECT type, competition_id, season_id, team_id, count(*)::BIGINT AS played_games,
+         count(*) FILTER (WHERE ts > os)::BIGINT AS won, count(*) FILTER (WHERE ts = os)::BIGINT AS draw,
+         count(*) FILTER (WHERE ts < os)::BIGINT AS lost,
+         sum(CASE WHEN ts > os THEN 3 WHEN ts = os THEN 1 ELSE 0 END)::BIGINT AS points,
+         sum(ts)::BIGINT AS goals_for, sum(os)::BIGINT AS goals_against
+  FROM typed GROUP BY type, competition_id, season_id, team_id)
+SELECT type, competition_id, season_id, team_id,
+       row_number() OVER (PARTITION BY type, competition_id, season_id
+                          ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC, team_id)::INTEGER
+         AS position,
+       played_games, won, draw, lost, points, goals_for, goals_against,
+       (goals_for - goals_against)::BIGINT AS goal_difference
+FROM tab
+"""
+
+RECENT_FORM_SQL = LATEST_MATCHES_SQL + _SIDES_SQL + """,
+lettered AS (
+  SELECT team_id, competition_id, season_id,
+         CASE WHEN ts > os THEN 'W' WHEN ts < os THEN 'L' ELSE 'D' END AS letter,
+         row_number() OVER (PARTITION BY team_id, competition_id, season_id
+                            ORDER BY match_datetime DESC, match_id DESC) AS rn,
+         count(*) OVER (PARTITION BY team_id, competition_id, season_id) AS played
+  FROM sides WHERE team_id IS NOT NULL AND match_datetime IS NOT NULL)
+SELECT team_id, competition_id, season_id, max(played)::BIGINT AS played,
+       string_agg(letter, ',' ORDER BY rn) AS form
+FROM lettered WHERE rn <= 5 GROUP BY team_id, competition_id, season_id
+"""
+
+UNBEATEN_RUNS_SQL = LATEST_MATCHES_SQL + _SIDES_SQL + """,
+ordered AS (
+  SELECT team_id, competition_id, season_id, ts < os AS lost,
+         sum(CASE WHEN ts < os THEN 1 ELSE 0 END) OVER (
+           PARTITION BY team_id, competition_id, season_id ORDER BY match_datetime, match_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS losses_before
+  FROM sides WHERE team_id IS NOT NULL AND match_datetime IS NOT NULL),
+runs AS (
+  SELECT team_id, competition_id, season_id, count(*) AS n, count(*) FILTER (WHERE lost) AS l
+  FROM ordered GROUP BY team_id, competition_id, season_id, losses_before)
+SELECT team_id, competition_id, season_id, sum(n)::BIGINT AS played, max(n - l)::BIGINT AS longest_unbeaten
+FROM runs GROUP BY team_id, competition_id, season_id
+"""

@@ -16,6 +16,11 @@ CASES = [
     ("home_away_split", jobs.home_away_split, A.HOME_AWAY_SPLIT_SQL),
     ("goals_by_team", jobs.goals_by_team, A.GOALS_BY_TEAM_SQL),
     ("head_to_head", jobs.head_to_head, A.HEAD_TO_HEAD_SQL),
+    ("goals_by_matchday", jobs.goals_by_matchday, A.GOALS_BY_MATCHDAY_SQL),
+    ("biggest_wins", jobs.biggest_wins, A.BIGGEST_WINS_SQL),
+    ("standings_from_matches", jobs.standings_from_matches, A.STANDINGS_FROM_MATCHES_SQL),
+    ("recent_form", jobs.recent_form, A.RECENT_FORM_SQL),
+    ("unbeaten_runs", jobs.unbeaten_runs, A.UNBEATEN_RUNS_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
