@@ -436,6 +436,30 @@ def player_name_conflicts(squad_names: DataFrame, scorer_names: DataFrame) -> Da
             .select("player_id", "squad_name", "scorer_name"))
 
 
+def competitive_balance(latest: DataFrame) -> DataFrame:
+    """How even a competition-season is: the spread of points per game across teams
+    (population standard deviation), the title margin (first minus second in the
+    recomputed TOTAL table) and the shares of home wins and draws among played
+    matches."""
+    keys = ["competition_id", "season_id"]
+    table = standings_from_matches(latest).where(F.col("type") == "TOTAL")
+    ppg = F.col("points") / F.col("played_games")
+    per_season = table.groupBy(*keys).agg(
+        F.count("*").alias("teams"), F.avg(ppg).alias("points_per_game_mean"),
+        F.stddev_pop(ppg).alias("points_per_game_stddev"),
+        (F.max(F.when(F.col("position") == 1, F.col("points")))
+         - F.max(F.when(F.col("position") == 2, F.col("points")))).alias("title_margin"))
+    hs, as_ = F.col("home_team_score"), F.col("away_team_score")
+    results = played_matches(latest).groupBy(*keys).agg(
+        F.count("*").alias("played_matches"), F.count_if(hs > as_).alias("_home_wins"),
+        F.count_if(hs == as_).alias("_draws"))
+    return results.join(per_season, keys, "left").select(
+        *keys, "played_matches", F.coalesce("teams", F.lit(0)).cast("bigint").alias("teams"),
+        "points_per_game_mean", "points_per_game_stddev", "title_margin",
+        (F.col("_home_wins") / F.col("played_matches")).alias("home_win_share"),
+        (F.col("_draws") / F.col("played_matches")).alias("draw_share"))
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_players(membership: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -603,3 +627,31 @@ runs AS (
 SELECT team_id, competition_id, season_id, sum(n)::BIGINT AS played, max(n - l)::BIGINT AS longest_unbeaten
 FROM runs GROUP BY team_id, competition_id, season_id
 """
+
+COMPETITIVE_BALANCE_SQL = LATEST_MATCHES_SQL + _SIDES_SQL + """,
+total AS (
+  SELECT competition_id, season_id, team_id, count(*) AS g,
+         sum(CASE WHEN ts > os THEN 3 WHEN ts = os THEN 1 ELSE 0 END) AS points,
+         sum(ts) AS gf, sum(os) AS ga
+  FROM sides WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+  GROUP BY competition_id, season_id, team_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY competition_id, season_id
+                               ORDER BY points DESC, gf - ga DESC, gf DESC, team_id) AS position
+  FROM total),
+per_season AS (
+  SELECT competition_id, season_id, count(*) AS teams, avg(points / g) AS mean_ppg,
+         stddev_pop(points / g) AS sd_ppg,
+         max(points) FILTER (WHERE position = 1) - max(points) FILTER (WHERE position = 2) AS margin
+  FROM ranked GROUP BY competition_id, season_id),
+results AS (
+  SELECT competition_id, season_id, count(*) AS n,
+         count(*) FILTER (WHERE home_team_score > away_team_score) AS hw,
+         count(*) FILTER (WHERE home_team_score = away_team_score) AS d
+  FROM played GROUP BY competition_id, season_id)
+SELECT r.competition_id, r.season_id, r.n::BIGINT AS played_matches, coalesce(p.teams, 0)::BIGINT AS teams,
+       p.mean_ppg AS points_per_game_mean, p.sd_ppg AS points_per_game_stddev,
+       p.margin::BIGINT AS title_margin, r.hw / r.n AS home_win_share, r.d / r.n AS draw_share
+FROM results r LEFT JOIN per_season p
+  ON r.competition_id IS NOT DISTINCT FROM p.competition_id AND r.season_id IS NOT DISTINCT FROM p.season_id
+"""

@@ -177,6 +177,12 @@ def home_away_split(spark: SparkSession, root: str) -> DataFrame:
     return A.home_away_split(_latest(spark, root))
 
 
+def competitive_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How even each competition-season is: points-per-game spread, title margin,
+    home-win and draw shares."""
+    return A.competitive_balance(_latest(spark, root))
+
+
 def goals_by_matchday(spark: SparkSession, root: str) -> DataFrame:
     """Goals in played matches per competition, season and matchday."""
     return A.goals_by_matchday(_latest(spark, root))

@@ -21,6 +21,7 @@ CASES = [
     ("standings_from_matches", jobs.standings_from_matches, A.STANDINGS_FROM_MATCHES_SQL),
     ("recent_form", jobs.recent_form, A.RECENT_FORM_SQL),
     ("unbeaten_runs", jobs.unbeaten_runs, A.UNBEATEN_RUNS_SQL),
+    ("competitive_balance", jobs.competitive_balance, A.COMPETITIVE_BALANCE_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
