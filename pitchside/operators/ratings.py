@@ -48,28 +48,29 @@ def rated_matches(latest: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def team_components(edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
+def team_components(edges: DataFrame, check_every: int = 2, max_rounds: int = 100) -> DataFrame:
     """(team_id, component) for an undirected edge list (src, dst): each team is
-    labelled with the smallest team id reachable from it, by min-label propagation."""
+    labelled with the smallest team id reachable from it, by min-label propagation.
+    The lineage is cut with ``checkpoint()`` every ``check_every`` rounds, where the
+    labels are compared with the previous cut to detect convergence."""
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("team_id")).distinct().withColumn(
-        "component", F.col("team_id"))
+        "component", F.col("team_id")).checkpoint()
+    anchor = labels
     for i in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("team_id", "src"), "src")
                   .groupBy(F.col("dst").alias("team_id")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offers, "team_id", "left")
-                   .select("team_id", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component")))
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated
-        if (i + 1) % checkpoint_every == 0:
-            changed = (updated.join(labels.withColumnRenamed("component", "old"), "team_id")
+        labels = (labels.join(offers, "team_id", "left")
+                  .select("team_id", F.least("component", F.coalesce("offer", "component"))
+                          .alias("component")))
+        if (i + 1) % check_every == 0:
+            labels = labels.checkpoint()
+            changed = (labels.join(anchor.withColumnRenamed("component", "old"), "team_id")
                        .where(F.col("component") != F.col("old")).limit(1).count())
-            labels = updated
+            anchor = labels
             if changed == 0:
                 break
-        else:
-            labels = updated
     return labels
 
 
