@@ -81,10 +81,11 @@ def current_staging(spark: SparkSession, root: str, resource: str) -> DataFrame:
     return found if found is not None else read_staging(spark, root, resource)
 
 
-def upsert_resource(spark: SparkSession, root: str, resource: str, fetch_log: DataFrame,
+def upsert_resource(spark: SparkSession, root: str, resource: str, incoming: DataFrame,
                     load_time: F.Column) -> DataFrame:
+    """Upsert incoming (source_file, raw_data) rows of one resource into its staging
+    table and write the result as the table's next version."""
     existing = current_staging(spark, root, resource)
-    incoming = I.incoming_staging_rows(fetch_log, resource)
     merged = I.upsert_staging(existing, incoming, load_time)
     return _staging_store(spark, root, resource).write(merged)
 
@@ -93,7 +94,8 @@ def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Insert or replace accepted matches documents into the matches staging table and
     return the new table version."""
     configure(spark)
-    return upsert_resource(spark, root, "matches", spread_documents(read_fetch_log(spark, root)), _load_time())
+    incoming = I.incoming_staging_rows(spread_documents(read_fetch_log(spark, root)), "matches")
+    return upsert_resource(spark, root, "matches", incoming, _load_time())
 
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -107,11 +109,15 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     d = job_dir(spark, "ingest", root)
     log = spread_documents(read_fetch_log(spark, root))
     I.rejected_responses(log).write.mode("overwrite").parquet(f"{d}/quarantine")
-    land_bronze(spark, root)
+    # The bronze table holds the newest accepted document of every key, and a key names
+    # its resource, so each staging table's incoming rows are its resource's bronze rows.
+    bronze = land_bronze(spark, root)
     load_time = _load_time()
     out = None
     for r in RESOURCES:
-        part = upsert_resource(spark, root, r, log, load_time).select(
+        incoming = bronze.where(F.col("resource") == r).select(
+            F.col("key").alias("source_file"), F.col("document").alias("raw_data"))
+        part = upsert_resource(spark, root, r, incoming, load_time).select(
             F.lit(r).alias("resource"), "source_file", "ingestion_timestamp", "raw_data")
         out = part if out is None else out.unionByName(part)
     return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.operators import entities as E
 from pitchside.operators import marts as M
 from pitchside.plans.loading import staging_after_ingest
-from pitchside.plans.warehouse import WarehouseTables, build_warehouse
+from pitchside.plans.warehouse import WarehouseTables, build_warehouse, materialize
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import VersionedTable
 
@@ -44,8 +44,9 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     d = job_dir(spark, "incremental_refresh", root)
     staging = staging_after_ingest(spark, root)
     tables = WarehouseTables(spark, staging)
-    dims = {"competitions": tables["dim_competitions"], "seasons": tables["dim_seasons"],
-            "teams": tables["dim_teams"]}
+    # The lookups are written once per run: the fingerprint and every lookup read them.
+    dims = {k: materialize(tables[f"dim_{k}"], d, "lookup_tables", k)
+            for k in ("competitions", "seasons", "teams")}
     signature = ";".join(_signature(dims[k]) for k in sorted(dims))
 
     files = staging["matches"].select("source_file", F.md5("raw_data").alias("content_hash"))
