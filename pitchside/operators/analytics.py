@@ -498,6 +498,8 @@ match_rows AS (
          json_extract_string(m, '$.status') AS match_status,
          TRY_CAST(json_extract_string(m, '$.matchday') AS INTEGER) AS match_matchday,
          TRY_CAST(json_extract_string(m, '$.utcDate') AS TIMESTAMPTZ) AS match_datetime,
+         CAST(TRY_CAST(json_extract_string(m, '$.utcDate') AS TIMESTAMPTZ) AS DATE) AS match_date,
+         json_extract_string(m, '$.score.winner') AS match_result,
          TRY_CAST(json_extract_string(m, '$.homeTeam.id') AS INTEGER) AS home_team_id,
          TRY_CAST(json_extract_string(m, '$.awayTeam.id') AS INTEGER) AS away_team_id,
          TRY_CAST(json_extract_string(m, '$.score.fullTime.home') AS INTEGER) AS home_team_score,
@@ -655,3 +657,68 @@ SELECT r.competition_id, r.season_id, r.n::BIGINT AS played_matches, coalesce(p.
 FROM results r LEFT JOIN per_season p
   ON r.competition_id IS NOT DISTINCT FROM p.competition_id AND r.season_id IS NOT DISTINCT FROM p.season_id
 """
+
+WINNER_SCORE_MISMATCH_SQL = LATEST_MATCHES_SQL + """,
+finished AS (
+  SELECT match_id, competition_id, season_id, home_team_score, away_team_score, match_result,
+         CASE WHEN home_team_score > away_team_score THEN 'HOME_TEAM'
+              WHEN home_team_score < away_team_score THEN 'AWAY_TEAM' ELSE 'DRAW' END AS score_winner
+  FROM match_rows
+  WHERE match_status = 'FINISHED' AND home_team_score IS NOT NULL AND away_team_score IS NOT NULL)
+SELECT * FROM finished WHERE match_result IS NULL OR match_result <> score_winner
+"""
+
+DUPLICATE_MATCH_REPORT_SQL = LATEST_MATCHES_SQL + """
+SELECT match_id, count(*)::BIGINT AS n_rows, list_sort(list_distinct(list(source_file))) AS source_files
+FROM match_rows WHERE match_id IS NOT NULL GROUP BY match_id HAVING count(*) > 1
+"""
+
+# Every side of every de-duplicated match, with its result label.
+_ALL_SIDES_SQL = """,
+all_sides AS (
+  SELECT home_team_id AS team_id, match_id, competition_id, season_id, match_date, 'Home' AS home_away,
+         away_team_id AS opponent_team_id, home_team_score AS ts, away_team_score AS os, match_status
+  FROM latest
+  UNION ALL
+  SELECT away_team_id, match_id, competition_id, season_id, match_date, 'Away', home_team_id,
+         away_team_score, home_team_score, match_status
+  FROM latest),
+labelled AS (
+  SELECT *, CASE WHEN match_status IS NOT NULL AND match_status <> 'FINISHED' THEN 'Not Played'
+                 WHEN ts IS NULL OR os IS NULL THEN 'Unknown'
+                 WHEN ts > os THEN 'Win' WHEN ts < os THEN 'Loss' ELSE 'Draw' END AS result
+  FROM all_sides WHERE team_id IS NOT NULL)
+"""
+
+TEAM_RESULTS_SQL = LATEST_MATCHES_SQL + _ALL_SIDES_SQL + """
+SELECT team_id, competition_id, season_id,
+       count(*) FILTER (WHERE result = 'Win')::BIGINT AS wins,
+       count(*) FILTER (WHERE result = 'Draw')::BIGINT AS draws,
+       count(*) FILTER (WHERE result = 'Loss')::BIGINT AS losses,
+       count(*) FILTER (WHERE result = 'Not Played')::BIGINT AS not_played,
+       count(*) FILTER (WHERE result = 'Unknown')::BIGINT AS unknown,
+       sum(ts) FILTER (WHERE result IN ('Win', 'Loss', 'Draw'))::BIGINT AS goals_for,
+       sum(os) FILTER (WHERE result IN ('Win', 'Loss', 'Draw'))::BIGINT AS goals_against
+FROM labelled GROUP BY team_id, competition_id, season_id
+"""
+
+TEAM_MATCH_HISTORY_SQL = LATEST_MATCHES_SQL + _ALL_SIDES_SQL + """
+SELECT team_id, match_id, competition_id, season_id, match_date, home_away, opponent_team_id,
+       ts AS team_score, os AS opponent_score, result
+FROM labelled
+"""
+
+REFEREE_WORKLOAD_SQL = LATEST_MATCHES_SQL + """,
+refs AS (
+  SELECT DISTINCT TRY_CAST(json_extract_string(m, '$.id') AS INTEGER) AS match_id,
+         TRY_CAST(json_extract_string(r, '$.id') AS INTEGER) AS refree_id
+  FROM (SELECT m, unnest(json_extract(m, '$.referees[*]')) AS r FROM elements
+        WHERE json_type(m, '$.referees') = 'ARRAY')),
+facts AS (SELECT DISTINCT match_id, competition_id, match_date FROM match_rows WHERE match_id IS NOT NULL)
+SELECT refree_id, count(DISTINCT refs.match_id)::BIGINT AS matches,
+       count(DISTINCT competition_id)::BIGINT AS competitions,
+       min(match_date) AS first_match_date, max(match_date) AS last_match_date
+FROM refs LEFT JOIN facts USING (match_id)
+WHERE refree_id IS NOT NULL AND refs.match_id IS NOT NULL
+GROUP BY refree_id
+"""

@@ -22,6 +22,11 @@ CASES = [
     ("recent_form", jobs.recent_form, A.RECENT_FORM_SQL),
     ("unbeaten_runs", jobs.unbeaten_runs, A.UNBEATEN_RUNS_SQL),
     ("competitive_balance", jobs.competitive_balance, A.COMPETITIVE_BALANCE_SQL),
+    ("winner_score_mismatch", jobs.winner_score_mismatch, A.WINNER_SCORE_MISMATCH_SQL),
+    ("duplicate_match_report", jobs.duplicate_match_report, A.DUPLICATE_MATCH_REPORT_SQL),
+    ("team_results", jobs.team_results, A.TEAM_RESULTS_SQL),
+    ("team_match_history", jobs.team_match_history, A.TEAM_MATCH_HISTORY_SQL),
+    ("referee_workload", jobs.referee_workload, A.REFEREE_WORKLOAD_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
