@@ -7,14 +7,14 @@ import pytest
 from pitchside.operators import analytics as A
 from pitchside.operators import entities as E
 from pitchside.sources.tables import read_all_staging
-from tests import reference_model as ref
+from tests import brute_force as bf
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark, data_root):
     root = f"{data_root}/{request.param}"
     st = read_all_staging(spark, root)
-    return root, st, E.latest_matches(st["matches"]), ref.latest_matches(root)
+    return root, st, E.latest_matches(st["matches"]), bf.latest_matches(root)
 
 
 def sides(matches):
@@ -34,7 +34,7 @@ def label(m, ts, os):
 def test_home_away_split(case):
     _, _, latest, py = case
     want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
-    for m, side, _, _, ts, os in sides([m for m in py if ref.played(m)]):
+    for m, side, _, _, ts, os in sides([m for m in py if bf.played(m)]):
         w = want[(m["competition_id"], m["season_id"], side)]
         w[0] += 1
         w[1] += ts > os
@@ -76,7 +76,7 @@ def test_head_to_head(case):
     want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
     for m in py:
         h, a = m["home_team_id"], m["away_team_id"]
-        if not ref.played(m) or h is None or a is None or h == a:
+        if not bf.played(m) or h is None or a is None or h == a:
             continue
         ga, gb = (m["home_team_score"], m["away_team_score"]) if h < a else (m["away_team_score"], m["home_team_score"])
         w = want[(min(h, a), max(h, a))]
@@ -94,7 +94,7 @@ def test_head_to_head(case):
 def test_standings_from_matches(case):
     _, _, latest, py = case
     table = defaultdict(lambda: [0, 0, 0, 0, 0, 0, 0])
-    for m, side, team, opp, ts, os in sides([m for m in py if ref.played(m)]):
+    for m, side, team, opp, ts, os in sides([m for m in py if bf.played(m)]):
         if m["home_team_id"] is None or m["away_team_id"] is None:
             continue
         for typ in ("TOTAL", side.upper()):
@@ -122,7 +122,7 @@ def test_standings_from_matches(case):
 
 def _team_sequences(py):
     seq = defaultdict(list)
-    for m, side, team, opp, ts, os in sides([m for m in py if ref.played(m) and m["utc"]]):
+    for m, side, team, opp, ts, os in sides([m for m in py if bf.played(m) and m["utc"]]):
         if team is not None:
             seq[(team, m["competition_id"], m["season_id"])].append((m["utc"], m["match_id"], ts, os))
     return seq
@@ -153,7 +153,7 @@ def test_biggest_wins(case):
     _, _, latest, py = case
     groups = defaultdict(list)
     for m in py:
-        if ref.played(m) and m["home_team_score"] != m["away_team_score"]:
+        if bf.played(m) and m["home_team_score"] != m["away_team_score"]:
             hs, as_ = m["home_team_score"], m["away_team_score"]
             groups[(m["competition_id"], m["season_id"])].append((-abs(hs - as_), -(hs + as_), m["match_id"]))
     want = {}
@@ -169,7 +169,7 @@ def test_competition_leaders_and_top_contributors(case):
     root, st, _, _ = case
     standings = E.int_standings(st["standings"])
     best = {}
-    for r in ref.int_standings(root):
+    for r in bf.int_standings(root):
         if r[4] != "TOTAL" or None in r[:3]:
             continue
         key = r[:3]
@@ -192,7 +192,7 @@ def test_competition_leaders_and_top_contributors(case):
     assert got == want
 
     sums = defaultdict(lambda: [0, 0, 0])
-    for pid, tid, season, comp, played, goals, assists, _ in ref.int_scorers(root):
+    for pid, tid, season, comp, played, goals, assists, _ in bf.int_scorers(root):
         if pid is None or comp is None or season is None:
             continue
         s = sums[(comp, season, pid)]
@@ -214,7 +214,7 @@ def test_competition_leaders_and_top_contributors(case):
 def test_membership_questions(case):
     root, st, latest, py = case
     membership = E.int_player_team_season(st["teams"], st["scorers"])
-    rows = ref.int_player_team_season(root)
+    rows = bf.int_player_team_season(root)
     teams = defaultdict(set)
     for r in rows:
         if r[0] is not None and r[1] is not None:
@@ -224,7 +224,7 @@ def test_membership_questions(case):
     assert got == want
 
     out = defaultdict(lambda: [0, 0, 0])
-    for pid, tid, season, comp, played, goals, assists, _ in ref.int_scorers(root):
+    for pid, tid, season, comp, played, goals, assists, _ in bf.int_scorers(root):
         if None not in (pid, tid, season, comp):
             o = out[(pid, tid, season, comp)]
             o[0] += played or 0
@@ -246,7 +246,7 @@ def test_team_attribute_conflicts(case):
             "team_tla", "team_crest", "team_address", "team_website", "team_founded",
             "team_club_colors", "team_venue"]
     by_id = defaultdict(list)
-    for r in ref.int_teams(root):
+    for r in bf.int_teams(root):
         if r[0] is not None:
             by_id[r[0]].append(r)
     want = {}

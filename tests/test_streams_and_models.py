@@ -14,7 +14,7 @@ from pitchside.operators import entities as E
 from pitchside.operators import ratings as R
 from pitchside.sources.tables import read_staging
 from pitchside.streaming import responses as S
-from tests import reference_model as ref
+from tests import brute_force as bf
 
 
 def log(small_dir):
@@ -79,15 +79,15 @@ def test_stream_live_match_state(spark, small_dir):
         doc = one_json(r["body"])
         if r["status_code"] != 200 or r["resource"] != "matches" or not isinstance(doc, dict):
             continue
-        for pos, m in enumerate(ref.arr(doc.get("matches"))):
-            m = ref.obj(m)
-            mid = ref.as_int(m.get("id"))
+        for pos, m in enumerate(bf.arr(doc.get("matches"))):
+            m = bf.obj(m)
+            mid = bf.as_int(m.get("id"))
             if mid is None:
                 continue
-            ft = ref.obj(ref.obj(m.get("score")).get("fullTime"))
+            ft = bf.obj(bf.obj(m.get("score")).get("fullTime"))
             key = (r["fetched_at"], r["request_id"], pos)
             if mid not in best or key > best[mid][0]:
-                best[mid] = (key, (ref.text(m.get("status")), ref.as_int(ft.get("home")), ref.as_int(ft.get("away"))))
+                best[mid] = (key, (bf.text(m.get("status")), bf.as_int(ft.get("home")), bf.as_int(ft.get("away"))))
     assert got == {k: v[1] for k, v in best.items()}
 
 
@@ -97,8 +97,8 @@ def latest(spark, small_dir):
 
 
 def rated(small_dir):
-    out = [m for m in ref.latest_matches(small_dir)
-           if ref.played(m) and m["home_team_id"] is not None and m["away_team_id"] is not None
+    out = [m for m in bf.latest_matches(small_dir)
+           if bf.played(m) and m["home_team_id"] is not None and m["away_team_id"] is not None
            and m["home_team_id"] != m["away_team_id"]]
     return out
 
@@ -150,7 +150,7 @@ def test_sketches_within_bounds(spark, small_dir, latest):
     st = {r: read_staging(spark, small_dir, r) for r in ("teams", "scorers")}
     membership = E.int_player_team_season(st["teams"], st["scorers"])
     exact = defaultdict(set)
-    for r in ref.int_player_team_season(small_dir):
+    for r in bf.int_player_team_season(small_dir):
         if r[0] is not None and r[3] is not None:
             exact[r[3]].add(r[0])
     got = {r.competition_id: r.approx_players for r in A.approx_distinct_players(membership).collect()}
@@ -158,8 +158,8 @@ def test_sketches_within_bounds(spark, small_dir, latest):
     for c, players in exact.items():
         assert abs(got[c] - len(players)) <= 0.05 * len(players)
     goals = defaultdict(list)
-    for m in ref.latest_matches(small_dir):
-        if ref.played(m):
+    for m in bf.latest_matches(small_dir):
+        if bf.played(m):
             goals[m["competition_id"]].append(m["home_team_score"] + m["away_team_score"])
     for r in A.goals_per_match_quantiles(latest).collect():
         values = sorted(goals[r.competition_id])
@@ -174,16 +174,16 @@ def test_sketches_within_bounds(spark, small_dir, latest):
 def test_outcome_model_beats_base_rates(latest, small_dir):
     preds = {r.match_id: (r.p_home, r.p_draw, r.p_away) for r in R.outcome_model(latest).collect()}
     cutoff = "2025-07-01T00:00:00Z"
-    train = [m for m in ref.latest_matches(small_dir) if ref.played(m) and m["utc"] and m["utc"] < cutoff
+    train = [m for m in bf.latest_matches(small_dir) if bf.played(m) and m["utc"] and m["utc"] < cutoff
              and m["home_team_id"] is not None and m["away_team_id"] is not None]
-    test = [m for m in ref.latest_matches(small_dir) if m["utc"] and m["utc"] >= cutoff
+    test = [m for m in bf.latest_matches(small_dir) if m["utc"] and m["utc"] >= cutoff
             and m["home_team_id"] is not None and m["away_team_id"] is not None]
     assert set(preds) == {m["match_id"] for m in test}
 
     def outcome(m):
         return 0 if m["home_team_score"] > m["away_team_score"] else 1 if m["home_team_score"] == m["away_team_score"] else 2
     base = np.bincount([outcome(m) for m in train], minlength=3) / len(train)
-    scored = [m for m in test if ref.played(m)]
+    scored = [m for m in test if bf.played(m)]
     model_loss = -np.mean([math.log(preds[m["match_id"]][outcome(m)]) for m in scored])
     base_loss = -np.mean([math.log(base[outcome(m)]) for m in scored])
     for p in preds.values():

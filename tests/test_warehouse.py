@@ -14,7 +14,7 @@ from pitchside.plans.warehouse import (BUILD_ORDER, WarehouseTables, build_wareh
                                        quality_report_job)
 from pitchside.sources.tables import read_all_staging
 from tests import golden
-from tests import reference_model as ref
+from tests import brute_force as bf
 
 
 def fresh_dir():
@@ -75,20 +75,20 @@ def test_staging_reports(spark, small_dir):
              for r in SR.season_coverage(st).collect()}
     want = defaultdict(set)
     for resource in ("matches", "teams", "scorers", "standings"):
-        for row in ref.staging(small_dir, resource):
+        for row in bf.staging(small_dir, resource):
             league, season = row["source_file"].split("/")[:2]
             want[(league, int(season))].add(resource)
     assert cover == {k: tuple(r in v for r in ("matches", "teams", "scorers", "standings")) + (len(v) == 4,)
                      for k, v in want.items()}
     vol = {r.source_file: (r.elements, r.squad_members, r.chars) for r in SR.payload_volume(st).collect()}
     for resource in ("matches", "teams", "scorers", "standings"):
-        for row in ref.staging(small_dir, resource):
+        for row in bf.staging(small_dir, resource):
             d = json.loads(row["raw_data"])
             if resource == "standings":
-                n = sum(len(ref.arr(ref.obj(b).get("table"))) for b in ref.arr(d.get("standings")))
+                n = sum(len(bf.arr(bf.obj(b).get("table"))) for b in bf.arr(d.get("standings")))
             else:
-                n = len(ref.arr(d.get(resource)))
-            squad = (sum(len(ref.arr(ref.obj(t).get("squad"))) for t in ref.arr(d.get("teams")))
+                n = len(bf.arr(d.get(resource)))
+            squad = (sum(len(bf.arr(bf.obj(t).get("squad"))) for t in bf.arr(d.get("teams")))
                      if resource == "teams" else None)
             assert vol[row["source_file"]] == (n, squad, len(row["raw_data"]))
     fresh = SR.staging_freshness(st, "2030-01-01 00:00:00", 24).collect()
