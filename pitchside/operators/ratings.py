@@ -36,6 +36,8 @@ ELO_SCALE = 400.0
 DAMPING = 0.85
 # Largest team count whose score vector (two numbers per team) is broadcast each step.
 BROADCAST_NODES = 2_000_000
+# Teams per task in each power step's aggregation.
+NODES_PER_TASK = 50_000
 
 
 def rated_matches(latest: DataFrame) -> DataFrame:
@@ -149,22 +151,32 @@ def team_power_rank(latest: DataFrame, tolerance: float = 1e-12, check_every: in
     # The score vector has exactly n rows of two numbers; it is broadcast to the edge
     # shares when that is provably small, and shuffled otherwise.
     small = n <= BROADCAST_NODES
+    # One exchange per step, sized to the number of teams rather than the session default.
+    parts = max(1, min(latest.sparkSession.sparkContext.defaultParallelism, -(-n // NODES_PER_TASK)))
     base = nodes.select("team_id", F.lit(0.0).alias("inflow"))
     x = nodes.select("team_id", F.lit(1.0 / n).alias("x"))
     anchor = x
-    for i in range(max_iterations):
-        scores = x.withColumnRenamed("team_id", "src")
-        flow = shares.join(F.broadcast(scores) if small else scores, "src").select(
-            F.col("dst").alias("team_id"), (F.col("x") * F.col("share")).alias("inflow"))
-        x = (flow.unionByName(base).groupBy("team_id")
-             .agg((F.lit(teleport) + DAMPING * F.sum("inflow")).alias("x")))
-        if (i + 1) % check_every == 0:
-            x = x.checkpoint()
-            delta = (x.join(anchor.withColumnRenamed("x", "before"), "team_id")
-                     .agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0])
-            anchor = x
-            if delta is not None and delta < tolerance:
-                break
+    # Every step has the same small plan, so adaptive re-planning of each step's stages
+    # only adds latency; it is switched off for the loop and restored afterwards.
+    spark = latest.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for i in range(max_iterations):
+            scores = x.withColumnRenamed("team_id", "src")
+            flow = shares.join(F.broadcast(scores) if small else scores, "src").select(
+                F.col("dst").alias("team_id"), (F.col("x") * F.col("share")).alias("inflow"))
+            x = (flow.unionByName(base).repartition(parts, "team_id").groupBy("team_id")
+                 .agg((F.lit(teleport) + DAMPING * F.sum("inflow")).alias("x")))
+            if (i + 1) % check_every == 0:
+                x = x.checkpoint()
+                delta = (x.join(anchor.withColumnRenamed("x", "before"), "team_id")
+                         .agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0])
+                anchor = x
+                if delta is not None and delta < tolerance:
+                    break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     total = x.agg(F.sum("x")).first()[0]
     power = x.select("team_id", (F.col("x") / F.lit(total)).alias("power"))
     ranked = global_rank(power, [F.col("power").desc(), F.col("team_id").asc()])
