@@ -187,14 +187,17 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], root: st
         df = materialize(define(name, spark, staging, built.__getitem__), root, layer_of(name), name)
         built[name] = df
         report = table_report(name, df) if name in CHECKED_TABLES else None
-        # The per-table summary is bounded by the number of declared rules, and the row
-        # count is read from the written files, so both are cheap to bring back.
-        failed = 0
-        if report is not None:
-            summary = report.collect()
-            reports.extend(tuple(r) for r in summary)
-            failed = sum(1 for r in summary if not r["passed"])
-        n = df.count()
+        # The row count rides along in the same job as the checks; the summary is bounded
+        # by the number of declared rules, so it is cheap to bring back.
+        count_row = df.agg(F.count("*").alias("failures")).select(
+            F.lit(name).alias("table_name"), F.lit("row_count").alias("check_type"),
+            F.lit("").alias("check_columns"), F.col("failures").cast("bigint").alias("failures"),
+            F.lit(True).alias("passed"))
+        summary = (count_row if report is None else report.unionByName(count_row)).collect()
+        checks = [r for r in summary if r["check_type"] != "row_count"]
+        n = next(r["failures"] for r in summary if r["check_type"] == "row_count")
+        reports.extend(tuple(r) for r in checks)
+        failed = sum(1 for r in checks if not r["passed"])
         status[name] = "pass" if failed == 0 else "fail"
         rows.append((name, status[name], n, failed))
     spark.createDataFrame(reports, REPORT_SCHEMA).write.mode("overwrite").parquet(
