@@ -335,9 +335,16 @@ def triage_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """JSON validity and array shapes of every 200 response."""
+    """JSON validity and array shapes of every 200 response; the bodies that fail are
+    kept, with their reason, in the job's ``quarantine`` folder."""
     configure(spark)
-    return I.validate_payloads(spread_documents(read_fetch_log(spark, root)))
+    log = spread_documents(read_fetch_log(spark, root))
+    checked = W.materialize(I.validate_payloads(log), job_dir(spark, "validate_payloads", root),
+                            "results", "validated")
+    rejected = (log.join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id")
+                .dropDuplicates(["request_id"]))
+    rejected.write.mode("overwrite").parquet(f"{job_dir(spark, 'validate_payloads', root)}/quarantine")
+    return checked
 
 
 def fetch_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
