@@ -6,7 +6,6 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from pitchside.operators import staging_reports as SR
 from pitchside.plans import loading, refresh
