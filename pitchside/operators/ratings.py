@@ -77,40 +77,54 @@ def team_components(edges: DataFrame, check_every: int = 2, max_rounds: int = 10
 
 # ---------------------------------------------------------------- Elo
 
-def _replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["kickoff", "match_id"], kind="mergesort")
+def _replay_elo(batches):
+    """Walk one partition's matches in kick-off order, keeping one rating per team.
+
+    Components are disjoint, so the matches of several components may share a
+    partition; each component's own matches arrive in order.
+    """
     rating: dict[int, float] = {}
     count: dict[int, int] = {}
     last: dict[int, object] = {}
-    for h, a, hs, as_, t in zip(pdf["home_team_id"].to_numpy(), pdf["away_team_id"].to_numpy(),
-                                pdf["home_team_score"].to_numpy(), pdf["away_team_score"].to_numpy(),
-                                pdf["kickoff"]):
-        rh = rating.get(h, ELO_START)
-        ra = rating.get(a, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-        score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
-        rating[h] = rh + ELO_K * (score - expected)
-        rating[a] = ra + ELO_K * (expected - score)
-        for team in (h, a):
-            count[team] = count.get(team, 0) + 1
-            last[team] = t
+    for pdf in batches:
+        for h, a, hs, as_, t in zip(pdf["home_team_id"].to_numpy(), pdf["away_team_id"].to_numpy(),
+                                    pdf["home_team_score"].to_numpy(),
+                                    pdf["away_team_score"].to_numpy(), pdf["kickoff"]):
+            rh = rating.get(h, ELO_START)
+            ra = rating.get(a, ELO_START)
+            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
+            score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
+            rating[h] = rh + ELO_K * (score - expected)
+            rating[a] = ra + ELO_K * (expected - score)
+            for team in (h, a):
+                count[team] = count.get(team, 0) + 1
+                last[team] = t
     teams = list(rating)
-    return pd.DataFrame({"team_id": pd.Series(teams, dtype="int32"),
-                         "rating": [rating[t] for t in teams],
-                         "matches": pd.Series([count[t] for t in teams], dtype="int64"),
-                         "last_match_at": [last[t] for t in teams]})
+    yield pd.DataFrame({"team_id": pd.Series(teams, dtype="int32"),
+                        "rating": pd.Series([rating[t] for t in teams], dtype="float64"),
+                        "matches": pd.Series([count[t] for t in teams], dtype="int64"),
+                        "last_match_at": pd.Series([last[t] for t in teams], dtype="datetime64[us, UTC]")})
 
 
 def elo_ratings(latest: DataFrame) -> DataFrame:
     """Elo rating of every team after its last played match, replaying all matches in
-    kick-off order (then match id), 1500 to start and K = 20."""
+    kick-off order (then match id), 1500 to start and K = 20.
+
+    Matches are placed by connected component of the team graph, sorted within each
+    partition, and replayed as a stream of batches: a task holds one rating per team,
+    never a whole component's matches, and Spark's sort spills when a partition is
+    large.
+    """
     matches = rated_matches(latest).where(F.col("match_datetime").isNotNull()).select(
         "match_id", "home_team_id", "away_team_id", "home_team_score", "away_team_score",
         F.col("match_datetime").alias("kickoff"))
     components = team_components(matches.select(F.col("home_team_id").alias("src"),
                                                 F.col("away_team_id").alias("dst")))
     tagged = matches.join(components.withColumnRenamed("team_id", "home_team_id"), "home_team_id")
-    return tagged.groupBy("component").applyInPandas(
+    slots = latest.sparkSession.sparkContext.defaultParallelism
+    ordered = (tagged.repartition(slots, "component")
+               .sortWithinPartitions("kickoff", "match_id"))
+    return ordered.mapInPandas(
         _replay_elo, "team_id int, rating double, matches bigint, last_match_at timestamp")
 
 
