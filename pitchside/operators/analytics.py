@@ -722,3 +722,64 @@ FROM refs LEFT JOIN facts USING (match_id)
 WHERE refree_id IS NOT NULL AND refs.match_id IS NOT NULL
 GROUP BY refree_id
 """
+
+# Standings entries of the staging documents, one row per team and competition-season
+# from the TOTAL blocks (most games, then points, then goals for); a common start for
+# the SQL versions of the standings questions.
+TOTAL_STANDINGS_SQL = """
+WITH sdocs AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.competition.id') AS INTEGER) AS competition_id,
+         TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+         json_extract(raw_data, '$.standings[*]') AS blocks
+  FROM standings_raw),
+sblocks AS (SELECT competition_id, season_id, unnest(blocks) AS b FROM sdocs),
+sentries AS (
+  SELECT competition_id, season_id, json_extract_string(b, '$.stage') AS stage,
+         json_extract_string(b, '$.type') AS type, unnest(json_extract(b, '$.table[*]')) AS t
+  FROM sblocks WHERE json_type(b, '$.table') = 'ARRAY'),
+srows AS (
+  SELECT TRY_CAST(json_extract_string(t, '$.team.id') AS INTEGER) AS team_id, competition_id, season_id,
+         stage, type,
+         TRY_CAST(json_extract_string(t, '$.position') AS INTEGER) AS team_position,
+         TRY_CAST(json_extract_string(t, '$.playedGames') AS INTEGER) AS played_games,
+         TRY_CAST(json_extract_string(t, '$.points') AS INTEGER) AS points,
+         TRY_CAST(json_extract_string(t, '$.goalsFor') AS INTEGER) AS goals_for,
+         TRY_CAST(json_extract_string(t, '$.goalDifference') AS INTEGER) AS goals_difference
+  FROM sentries),
+total AS (
+  SELECT * FROM srows
+  WHERE type = 'TOTAL' AND team_id IS NOT NULL AND competition_id IS NOT NULL AND season_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY team_id, competition_id, season_id
+    ORDER BY played_games DESC NULLS LAST, points DESC NULLS LAST, goals_for DESC NULLS LAST,
+             goals_difference DESC NULLS LAST, team_position DESC NULLS LAST, stage DESC NULLS LAST) = 1)
+"""
+
+COMPETITION_LEADERS_SQL = TOTAL_STANDINGS_SQL + """,
+ranked AS (
+  SELECT competition_id, season_id, team_id, points, goals_difference, goals_for,
+         row_number() OVER (PARTITION BY competition_id, season_id
+                            ORDER BY points DESC NULLS LAST, goals_difference DESC NULLS LAST,
+                                     goals_for DESC NULLS LAST, team_id) AS rank
+  FROM total)
+SELECT competition_id, season_id, rank::INTEGER AS rank, team_id, points, goals_difference, goals_for
+FROM ranked WHERE rank <= 3
+"""
+
+TEAM_SEASON_TREND_SQL = TOTAL_STANDINGS_SQL + """,
+years AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+         min(TRY_CAST(json_extract_string(raw_data, '$.filters.season') AS INTEGER)) AS season_year
+  FROM scorers_raw
+  WHERE TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) IS NOT NULL
+    AND TRY_CAST(json_extract_string(raw_data, '$.filters.season') AS INTEGER) IS NOT NULL
+  GROUP BY 1),
+trend AS (
+  SELECT t.team_id, t.competition_id, t.season_id, y.season_year, t.team_position, t.points,
+         lag(y.season_year) OVER w AS prev_season_year,
+         t.points - lag(t.points) OVER w AS points_change,
+         t.team_position - lag(t.team_position) OVER w AS position_change
+  FROM total t JOIN years y USING (season_id)
+  WINDOW w AS (PARTITION BY t.team_id, t.competition_id ORDER BY y.season_year, t.season_id))
+SELECT * FROM trend
+"""

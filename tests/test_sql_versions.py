@@ -27,6 +27,8 @@ CASES = [
     ("team_results", jobs.team_results, A.TEAM_RESULTS_SQL),
     ("team_match_history", jobs.team_match_history, A.TEAM_MATCH_HISTORY_SQL),
     ("referee_workload", jobs.referee_workload, A.REFEREE_WORKLOAD_SQL),
+    ("competition_leaders", jobs.competition_leaders, A.COMPETITION_LEADERS_SQL),
+    ("team_season_trend", jobs.team_season_trend, A.TEAM_SEASON_TREND_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
