@@ -783,3 +783,71 @@ trend AS (
   WINDOW w AS (PARTITION BY t.team_id, t.competition_id ORDER BY y.season_year, t.season_id))
 SELECT * FROM trend
 """
+
+STANDINGS_RECONCILIATION_SQL = TOTAL_STANDINGS_SQL + "," + LATEST_MATCHES_SQL.replace("WITH ", "", 1) + """,
+computed AS (
+  SELECT team_id, competition_id, season_id, count(*)::BIGINT AS computed_played,
+         sum(CASE WHEN ts > os THEN 3 WHEN ts = os THEN 1 ELSE 0 END)::BIGINT AS computed_points,
+         sum(ts - os)::BIGINT AS computed_goal_difference
+  FROM (SELECT competition_id, season_id, home_team_id AS team_id, home_team_score AS ts,
+               away_team_score AS os FROM played
+        UNION ALL
+        SELECT competition_id, season_id, away_team_id, away_team_score, home_team_score FROM played)
+  WHERE team_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT coalesce(s.team_id, c.team_id) AS team_id, coalesce(s.competition_id, c.competition_id) AS competition_id,
+       coalesce(s.season_id, c.season_id) AS season_id,
+       s.played_games AS supplied_played, c.computed_played, s.points AS supplied_points, c.computed_points,
+       s.goals_difference AS supplied_goal_difference, c.computed_goal_difference,
+       coalesce(s.team_id IS NOT NULL AND c.team_id IS NOT NULL AND s.played_games = c.computed_played
+                AND s.points = c.computed_points AND s.goals_difference = c.computed_goal_difference, false)
+         AS consistent
+FROM total s FULL OUTER JOIN computed c
+  ON s.team_id IS NOT DISTINCT FROM c.team_id AND s.competition_id IS NOT DISTINCT FROM c.competition_id
+ AND s.season_id IS NOT DISTINCT FROM c.season_id
+"""
+
+# Scorer entries of the staging documents with the document's competition and season.
+SCORER_ROWS_SQL = """
+WITH cdocs AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.competition.id') AS INTEGER) AS competition_id,
+         TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+         json_extract(raw_data, '$.scorers[*]') AS entries
+  FROM scorers_raw),
+centries AS (SELECT competition_id, season_id, unnest(entries) AS e FROM cdocs),
+scorer_rows AS (
+  SELECT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id,
+         TRY_CAST(json_extract_string(e, '$.team.id') AS INTEGER) AS team_id, season_id, competition_id,
+         TRY_CAST(json_extract_string(e, '$.playedMatches') AS BIGINT) AS played_matches,
+         TRY_CAST(json_extract_string(e, '$.goals') AS BIGINT) AS goals,
+         TRY_CAST(json_extract_string(e, '$.assists') AS BIGINT) AS assists,
+         TRY_CAST(json_extract_string(e, '$.penalties') AS BIGINT) AS penalties
+  FROM centries)
+"""
+
+TOP_CONTRIBUTORS_SQL = SCORER_ROWS_SQL + """,
+sums AS (
+  SELECT competition_id, season_id, player_id, sum(coalesce(goals, 0))::BIGINT AS goals,
+         sum(coalesce(assists, 0))::BIGINT AS assists, sum(coalesce(played_matches, 0))::BIGINT AS played_matches
+  FROM scorer_rows
+  WHERE player_id IS NOT NULL AND competition_id IS NOT NULL AND season_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, goals + assists AS contributions,
+         row_number() OVER (PARTITION BY competition_id, season_id
+                            ORDER BY goals + assists DESC, goals DESC, player_id) AS rank
+  FROM sums)
+SELECT competition_id, season_id, rank::INTEGER AS rank, player_id, goals, assists, played_matches,
+       contributions::BIGINT AS contributions,
+       CASE WHEN played_matches = 0 THEN NULL ELSE contributions / played_matches END AS contribution_per_match
+FROM ranked WHERE rank <= 10
+"""
+
+PLAYER_COMPETITION_HISTORY_SQL = SCORER_ROWS_SQL + """,
+sums AS (
+  SELECT player_id, competition_id, season_id, team_id, sum(played_matches)::BIGINT AS played_matches,
+         sum(goals)::BIGINT AS goals, sum(assists)::BIGINT AS assists, sum(penalties)::BIGINT AS penalties
+  FROM scorer_rows WHERE player_id IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN played_matches IS NULL OR played_matches = 0 THEN NULL
+               ELSE (coalesce(goals, 0) + coalesce(assists, 0)) / played_matches END AS ratio
+FROM sums
+"""

@@ -29,6 +29,9 @@ CASES = [
     ("referee_workload", jobs.referee_workload, A.REFEREE_WORKLOAD_SQL),
     ("competition_leaders", jobs.competition_leaders, A.COMPETITION_LEADERS_SQL),
     ("team_season_trend", jobs.team_season_trend, A.TEAM_SEASON_TREND_SQL),
+    ("standings_reconciliation", jobs.standings_reconciliation, A.STANDINGS_RECONCILIATION_SQL),
+    ("top_contributors", jobs.top_contributors, A.TOP_CONTRIBUTORS_SQL),
+    ("player_competition_history", jobs.player_competition_history, A.PLAYER_COMPETITION_HISTORY_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
