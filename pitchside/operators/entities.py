@@ -376,3 +376,86 @@ def int_standings(standings_raw: DataFrame) -> DataFrame:
         as_int(t["goalsAgainst"]).alias("goals_against"),
         as_int(t["goalDifference"]).alias("goals_difference"),
     )
+
+
+# ---------------------------------------------------------------- the same tables in SQL
+
+INT_COMPETITIONS_SQL = """
+SELECT DISTINCT TRY_CAST(json_extract_string(raw_data, '$.competition.id') AS INTEGER) AS competition_id,
+       json_extract_string(raw_data, '$.competition.name') AS competition_name,
+       json_extract_string(raw_data, '$.competition.code') AS competition_code,
+       json_extract_string(raw_data, '$.competition.type') AS competition_type,
+       json_extract_string(raw_data, '$.competition.emblem') AS competition_emblem
+FROM scorers_raw
+"""
+
+INT_SEASONS_SQL = """
+SELECT DISTINCT TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+       json_extract_string(raw_data, '$.filters.season') AS season_year,
+       json_extract_string(raw_data, '$.season.startDate') AS season_start_date,
+       json_extract_string(raw_data, '$.season.endDate') AS season_end_date,
+       json_extract_string(raw_data, '$.season.currentMatchday') AS season_current_matchday
+FROM scorers_raw
+"""
+
+INT_TEAMS_SQL = """
+WITH t AS (SELECT unnest(json_extract(raw_data, '$.teams[*]')) AS e FROM teams_raw
+           WHERE json_type(raw_data, '$.teams') = 'ARRAY')
+SELECT DISTINCT TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) AS team_id,
+       TRY_CAST(json_extract_string(e, '$.area.id') AS INTEGER) AS area_id,
+       json_extract_string(e, '$.area.name') AS area_name, json_extract_string(e, '$.area.code') AS area_code,
+       json_extract_string(e, '$.area.flag') AS area_flag, json_extract_string(e, '$.name') AS team_name,
+       json_extract_string(e, '$.shortName') AS team_short_name, json_extract_string(e, '$.tla') AS team_tla,
+       json_extract_string(e, '$.crest') AS team_crest, json_extract_string(e, '$.address') AS team_address,
+       json_extract_string(e, '$.website') AS team_website, json_extract_string(e, '$.founded') AS team_founded,
+       json_extract_string(e, '$.clubColors') AS team_club_colors, json_extract_string(e, '$.venue') AS team_venue
+FROM t
+"""
+
+INT_SCORERS_SQL = """
+WITH d AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.competition.id') AS INTEGER) AS competition_id,
+         TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+         unnest(json_extract(raw_data, '$.scorers[*]')) AS e
+  FROM scorers_raw WHERE json_type(raw_data, '$.scorers') = 'ARRAY')
+SELECT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id,
+       TRY_CAST(json_extract_string(e, '$.team.id') AS INTEGER) AS team_id, season_id, competition_id,
+       TRY_CAST(json_extract_string(e, '$.playedMatches') AS BIGINT) AS played_matches,
+       TRY_CAST(json_extract_string(e, '$.goals') AS BIGINT) AS goals,
+       TRY_CAST(json_extract_string(e, '$.assists') AS BIGINT) AS assists,
+       TRY_CAST(json_extract_string(e, '$.penalties') AS BIGINT) AS penalties
+FROM d
+"""
+
+INT_REFEREES_SQL = """
+WITH m AS (SELECT unnest(json_extract(raw_data, '$.matches[*]')) AS m FROM matches_raw
+           WHERE json_type(raw_data, '$.matches') = 'ARRAY'),
+r AS (SELECT m, unnest(json_extract(m, '$.referees[*]')) AS r FROM m WHERE json_type(m, '$.referees') = 'ARRAY')
+SELECT TRY_CAST(json_extract_string(m, '$.id') AS INTEGER) AS match_id,
+       TRY_CAST(json_extract_string(r, '$.id') AS INTEGER) AS refree_id,
+       json_extract_string(r, '$.name') AS refree_name, json_extract_string(r, '$.nationality') AS refree_nationality
+FROM r
+"""
+
+INT_STANDINGS_SQL = """
+WITH b AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.competition.id') AS INTEGER) AS competition_id,
+         TRY_CAST(json_extract_string(raw_data, '$.season.id') AS INTEGER) AS season_id,
+         unnest(json_extract(raw_data, '$.standings[*]')) AS b
+  FROM standings_raw WHERE json_type(raw_data, '$.standings') = 'ARRAY'),
+t AS (SELECT competition_id, season_id, json_extract_string(b, '$.stage') AS stage,
+             json_extract_string(b, '$.type') AS type, unnest(json_extract(b, '$.table[*]')) AS t
+      FROM b WHERE json_type(b, '$.table') = 'ARRAY')
+SELECT TRY_CAST(json_extract_string(t, '$.team.id') AS INTEGER) AS team_id, competition_id, season_id, stage, type,
+       TRY_CAST(json_extract_string(t, '$.position') AS INTEGER) AS team_position,
+       TRY_CAST(json_extract_string(t, '$.playedGames') AS INTEGER) AS played_games,
+       json_extract_string(t, '$.form') AS form,
+       TRY_CAST(json_extract_string(t, '$.won') AS INTEGER) AS won,
+       TRY_CAST(json_extract_string(t, '$.draw') AS INTEGER) AS draw,
+       TRY_CAST(json_extract_string(t, '$.lost') AS INTEGER) AS lost,
+       TRY_CAST(json_extract_string(t, '$.points') AS INTEGER) AS points,
+       TRY_CAST(json_extract_string(t, '$.goalsFor') AS INTEGER) AS goals_for,
+       TRY_CAST(json_extract_string(t, '$.goalsAgainst') AS INTEGER) AS goals_against,
+       TRY_CAST(json_extract_string(t, '$.goalDifference') AS INTEGER) AS goals_difference
+FROM t
+"""

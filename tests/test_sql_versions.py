@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from pitchside.operators import analytics as A
+from pitchside.operators import entities as E
 from pitchside.operators import ingest as I
 from pitchside.operators import staging_reports as SR
 from pitchside.plans import jobs
@@ -13,6 +14,12 @@ from pitchside.plans import jobs
 TABLES = ["matches_raw", "teams_raw", "scorers_raw", "standings_raw", "fetch_log", "league_config"]
 
 CASES = [
+    ("int_competitions", jobs.int_competitions, E.INT_COMPETITIONS_SQL),
+    ("int_seasons", jobs.int_seasons, E.INT_SEASONS_SQL),
+    ("int_teams", jobs.int_teams, E.INT_TEAMS_SQL),
+    ("int_scorers", jobs.int_scorers, E.INT_SCORERS_SQL),
+    ("int_referees", jobs.int_referees, E.INT_REFEREES_SQL),
+    ("int_standings", jobs.int_standings, E.INT_STANDINGS_SQL),
     ("home_away_split", jobs.home_away_split, A.HOME_AWAY_SPLIT_SQL),
     ("goals_by_team", jobs.goals_by_team, A.GOALS_BY_TEAM_SQL),
     ("head_to_head", jobs.head_to_head, A.HEAD_TO_HEAD_SQL),
