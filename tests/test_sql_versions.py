@@ -20,6 +20,8 @@ CASES = [
     ("int_scorers", jobs.int_scorers, E.INT_SCORERS_SQL),
     ("int_referees", jobs.int_referees, E.INT_REFEREES_SQL),
     ("int_standings", jobs.int_standings, E.INT_STANDINGS_SQL),
+    ("int_players", jobs.int_players, E.INT_PLAYERS_SQL),
+    ("int_player_team_season", jobs.int_player_team_season, E.INT_PLAYER_TEAM_SEASON_SQL),
     ("home_away_split", jobs.home_away_split, A.HOME_AWAY_SPLIT_SQL),
     ("goals_by_team", jobs.goals_by_team, A.GOALS_BY_TEAM_SQL),
     ("head_to_head", jobs.head_to_head, A.HEAD_TO_HEAD_SQL),
