@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.results import is_played, score_winner, side_result
+from pitchside.operators.entities import INT_PLAYER_TEAM_SEASON_SQL, INT_SCORERS_SQL
 from pitchside.operators.marts import scorer_ratio
 
 
@@ -851,3 +852,74 @@ SELECT *, CASE WHEN played_matches IS NULL OR played_matches = 0 THEN NULL
                ELSE (coalesce(goals, 0) + coalesce(assists, 0)) / played_matches END AS ratio
 FROM sums
 """
+
+MULTI_TEAM_PLAYERS_SQL = f"""
+WITH membership AS ({INT_PLAYER_TEAM_SEASON_SQL})
+SELECT player_id, count(DISTINCT team_id)::BIGINT AS n_teams, list_sort(list_distinct(list(team_id))) AS team_ids
+FROM membership WHERE player_id IS NOT NULL AND team_id IS NOT NULL
+GROUP BY player_id HAVING count(DISTINCT team_id) > 1
+"""
+
+SQUAD_PERFORMANCE_SQL = f"""
+WITH membership AS ({INT_PLAYER_TEAM_SEASON_SQL}),
+scorers AS ({INT_SCORERS_SQL}),
+output AS (
+  SELECT player_id, team_id, season_id, competition_id, sum(coalesce(played_matches, 0)) AS pm,
+         sum(coalesce(goals, 0)) AS g, sum(coalesce(assists, 0)) AS a
+  FROM scorers
+  WHERE player_id IS NOT NULL AND team_id IS NOT NULL AND season_id IS NOT NULL AND competition_id IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+SELECT m.team_id, m.season_id, m.competition_id, m.player_id, m.player_position, m.relationship_source,
+       coalesce(o.pm, 0)::BIGINT AS played_matches, coalesce(o.g, 0)::BIGINT AS goals,
+       coalesce(o.a, 0)::BIGINT AS assists
+FROM membership m LEFT JOIN output o USING (player_id, team_id, season_id, competition_id)
+WHERE m.player_id IS NOT NULL AND m.team_id IS NOT NULL AND m.season_id IS NOT NULL
+  AND m.competition_id IS NOT NULL
+"""
+
+OVERVIEW_KPIS_SQL = LATEST_MATCHES_SQL + f""",
+membership AS ({INT_PLAYER_TEAM_SEASON_SQL}),
+scoped AS (SELECT * FROM latest WHERE competition_id IS NOT NULL AND season_id IS NOT NULL),
+mk AS (
+  SELECT competition_id, season_id,
+         count(*) FILTER (WHERE match_status = 'FINISHED' AND home_team_score IS NOT NULL
+                          AND away_team_score IS NOT NULL) AS played_matches,
+         sum(home_team_score + away_team_score) FILTER (WHERE match_status = 'FINISHED') AS goals
+  FROM scoped GROUP BY 1, 2),
+tk AS (
+  SELECT competition_id, season_id, count(DISTINCT t) AS teams
+  FROM (SELECT competition_id, season_id, home_team_id AS t FROM scoped
+        UNION ALL SELECT competition_id, season_id, away_team_id FROM scoped)
+  WHERE t IS NOT NULL GROUP BY 1, 2),
+pk AS (
+  SELECT competition_id, season_id, count(DISTINCT player_id) AS players FROM membership
+  WHERE competition_id IS NOT NULL AND season_id IS NOT NULL AND player_id IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT competition_id, season_id FROM mk UNION SELECT competition_id, season_id FROM tk
+         UNION SELECT competition_id, season_id FROM pk)
+SELECT k.competition_id, k.season_id, coalesce(mk.played_matches, 0)::BIGINT AS played_matches,
+       coalesce(mk.goals, 0)::BIGINT AS goals,
+       CASE WHEN coalesce(mk.played_matches, 0) = 0 THEN NULL ELSE mk.goals / mk.played_matches END
+         AS goals_per_match,
+       coalesce(tk.teams, 0)::BIGINT AS teams, coalesce(pk.players, 0)::BIGINT AS players
+FROM keys k LEFT JOIN mk USING (competition_id, season_id) LEFT JOIN tk USING (competition_id, season_id)
+LEFT JOIN pk USING (competition_id, season_id)
+"""
+
+PLAYER_SEASON_TREND_SQL = """
+WITH d AS (
+  SELECT TRY_CAST(json_extract_string(raw_data, '$.filters.season') AS INTEGER) AS season_year,
+         unnest(json_extract(raw_data, '$.scorers[*]')) AS e
+  FROM scorers_raw WHERE json_type(raw_data, '$.scorers') = 'ARRAY'),
+r AS (
+  SELECT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id, season_year,
+         TRY_CAST(json_extract_string(e, '$.goals') AS BIGINT) AS goals,
+         TRY_CAST(json_extract_string(e, '$.assists') AS BIGINT) AS assists
+  FROM d),
+y AS (
+  SELECT player_id, season_year, sum(coalesce(goals, 0))::BIGINT AS goals,
+         sum(coalesce(assists, 0))::BIGINT AS assists
+  FROM r WHERE player_id IS NOT NULL AND season_year IS NOT NULL GROUP BY 1, 2)
+SELECT player_id, season_year, goals, assists, lag(season_year) OVER w AS prev_season_year,
+       goals - lag(goals) OVER w AS goals_change, assists - lag(assists) OVER w AS assists_change
+FROM y WINDOW w AS (PARTITION BY player_id ORDER BY season_year)
+"""

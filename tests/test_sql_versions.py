@@ -41,6 +41,10 @@ CASES = [
     ("standings_reconciliation", jobs.standings_reconciliation, A.STANDINGS_RECONCILIATION_SQL),
     ("top_contributors", jobs.top_contributors, A.TOP_CONTRIBUTORS_SQL),
     ("player_competition_history", jobs.player_competition_history, A.PLAYER_COMPETITION_HISTORY_SQL),
+    ("multi_team_players", jobs.multi_team_players, A.MULTI_TEAM_PLAYERS_SQL),
+    ("squad_performance", jobs.squad_performance, A.SQUAD_PERFORMANCE_SQL),
+    ("overview_kpis", jobs.overview_kpis, A.OVERVIEW_KPIS_SQL),
+    ("player_season_trend", jobs.player_season_trend, A.PLAYER_SEASON_TREND_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
