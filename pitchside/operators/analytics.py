@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.results import is_played, score_winner, side_result
-from pitchside.operators.entities import INT_PLAYER_TEAM_SEASON_SQL, INT_SCORERS_SQL
+from pitchside.operators.entities import (INT_PLAYER_TEAM_SEASON_SQL, INT_SCORERS_SQL, INT_STANDINGS_SQL,
+                                          INT_TEAMS_SQL, _PEOPLE_SQL)
 from pitchside.operators.marts import scorer_ratio
 
 
@@ -923,3 +924,39 @@ SELECT player_id, season_year, goals, assists, lag(season_year) OVER w AS prev_s
        goals - lag(goals) OVER w AS goals_change, assists - lag(assists) OVER w AS assists_change
 FROM y WINDOW w AS (PARTITION BY player_id ORDER BY season_year)
 """
+
+STANDINGS_TABLE_SQL = f"""
+WITH st AS ({INT_STANDINGS_SQL}), teams AS ({INT_TEAMS_SQL})
+SELECT st.competition_id, st.season_id, st.stage, st.type, st.team_id, t.team_name, t.team_tla, t.team_crest,
+       st.team_position, st.played_games, st.won, st.draw, st.lost, st.goals_for, st.goals_against,
+       st.goals_difference, st.points, st.form
+FROM st LEFT JOIN teams t ON st.team_id = t.team_id
+WHERE st.type = 'TOTAL'
+"""
+
+_TEAM_COLUMNS = ["area_code", "area_flag", "area_id", "area_name", "team_address", "team_club_colors",
+                 "team_crest", "team_founded", "team_name", "team_short_name", "team_tla", "team_venue",
+                 "team_website"]
+
+TEAM_ATTRIBUTE_CONFLICTS_SQL = f"""
+WITH teams AS ({INT_TEAMS_SQL}),
+per_team AS (
+  SELECT team_id, count(*) AS variants,
+         {", ".join(f"(count(DISTINCT {c}) + CASE WHEN count(*) FILTER (WHERE {c} IS NULL) > 0 THEN 1 ELSE 0 END) > 1 AS d_{c}" for c in _TEAM_COLUMNS)}
+  FROM teams WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1)
+SELECT team_id, variants::BIGINT AS variants,
+       list_filter([{", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _TEAM_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM per_team
+"""
+
+PLAYER_NAME_CONFLICTS_SQL = _PEOPLE_SQL + """,
+squad AS (SELECT DISTINCT TRY_CAST(json_extract_string(s, '$.id') AS INTEGER) AS player_id,
+                 json_extract_string(s, '$.name') AS squad_name FROM squad_entries),
+scorer AS (SELECT DISTINCT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id,
+                  coalesce(json_extract_string(e, '$.player.firstName'), '') || ' '
+                    || coalesce(json_extract_string(e, '$.player.lastName'), '') AS scorer_name
+           FROM scorer_entries)
+SELECT player_id, squad_name, scorer_name FROM squad JOIN scorer USING (player_id)
+WHERE player_id IS NOT NULL AND squad_name IS DISTINCT FROM scorer_name
+"""

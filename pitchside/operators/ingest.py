@@ -293,3 +293,18 @@ UNION ALL
 SELECT league, 'not_configured', n_rows::BIGINT FROM requests
 WHERE league NOT IN (SELECT league FROM league_config)
 """
+
+FETCH_OUTCOME_SUMMARY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT request_id, league, resource, status_code, fetched_at,
+         CASE WHEN status_code IS NULL THEN 'retry' WHEN status_code = 200 THEN 'accept'
+              WHEN status_code = 429 OR status_code BETWEEN 500 AND 599 THEN 'retry' ELSE 'fail' END AS d,
+         coalesce(json_valid(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END), false)
+           AS valid
+  FROM fetch_log)
+SELECT league, resource, count(*)::BIGINT AS responses, count(*) FILTER (WHERE d = 'accept')::BIGINT AS accepted,
+       count(*) FILTER (WHERE d = 'retry')::BIGINT AS retried, count(*) FILTER (WHERE d = 'fail')::BIGINT AS failed,
+       count(*) FILTER (WHERE d = 'accept' AND NOT valid)::BIGINT AS invalid_json,
+       max(fetched_at) FILTER (WHERE d = 'accept' AND valid) AS last_good_fetch
+FROM rows GROUP BY league, resource
+"""

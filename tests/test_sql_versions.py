@@ -1,5 +1,6 @@
 """The operators against their SQL versions, run by DuckDB over the same tables."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -45,7 +46,11 @@ CASES = [
     ("squad_performance", jobs.squad_performance, A.SQUAD_PERFORMANCE_SQL),
     ("overview_kpis", jobs.overview_kpis, A.OVERVIEW_KPIS_SQL),
     ("player_season_trend", jobs.player_season_trend, A.PLAYER_SEASON_TREND_SQL),
+    ("standings_table", jobs.standings_table, A.STANDINGS_TABLE_SQL),
+    ("team_attribute_conflicts", jobs.team_attribute_conflicts, A.TEAM_ATTRIBUTE_CONFLICTS_SQL),
+    ("player_name_conflicts", jobs.player_name_conflicts, A.PLAYER_NAME_CONFLICTS_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
+    ("fetch_outcome_summary", jobs.fetch_outcome_summary, I.FETCH_OUTCOME_SUMMARY_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
     ("payload_volume", jobs.payload_volume, SR.PAYLOAD_VOLUME_SQL),
@@ -53,6 +58,9 @@ CASES = [
 
 
 def normal(v):
+    if isinstance(v, dt.datetime):
+        # Spark returns local wall-clock time, DuckDB an aware instant: compare instants.
+        return v.astimezone(dt.timezone.utc)
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     return v
