@@ -308,3 +308,64 @@ SELECT league, resource, count(*)::BIGINT AS responses, count(*) FILTER (WHERE d
        max(fetched_at) FILTER (WHERE d = 'accept' AND valid) AS last_good_fetch
 FROM rows GROUP BY league, resource
 """
+
+# Distinct responses with a 200 status whose body (one leading byte-order mark dropped)
+# is one JSON value, with the body as ``document`` and the source key.
+_ACCEPTED_SQL = """
+WITH accepted AS (
+  SELECT DISTINCT request_id, league, season, resource, fetched_at,
+         CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS document,
+         league || '/' || season || '/' || league || '_' || resource || '_' || season || '.json' AS key
+  FROM fetch_log
+  WHERE status_code = 200
+    AND coalesce(json_valid(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END), false)),
+newest AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY fetched_at DESC, document DESC) = 1)
+"""
+
+LAND_BRONZE_SQL = _ACCEPTED_SQL + """
+SELECT 'bronze' AS bucket, key, resource, league, season, document FROM newest
+"""
+
+ROUTE_RESOURCES_SQL = _ACCEPTED_SQL + """
+SELECT key, resource,
+       CASE WHEN resource IN ('matches', 'teams', 'scorers', 'standings') THEN resource || '_raw' END AS target_table,
+       resource NOT IN ('matches', 'teams', 'scorers', 'standings') AS rejected
+FROM newest
+"""
+
+STALE_OVERWRITES_SQL = _ACCEPTED_SQL + """,
+stored AS (
+  SELECT source_file, ingestion_timestamp FROM matches_raw
+  UNION ALL SELECT source_file, ingestion_timestamp FROM teams_raw
+  UNION ALL SELECT source_file, ingestion_timestamp FROM scorers_raw
+  UNION ALL SELECT source_file, ingestion_timestamp FROM standings_raw)
+SELECT n.key AS source_file, n.resource, s.ingestion_timestamp AS existing_ingested,
+       n.fetched_at AS incoming_fetched_at
+FROM newest n JOIN stored s ON s.source_file = n.key
+WHERE n.resource IN ('matches', 'teams', 'scorers', 'standings') AND n.fetched_at < s.ingestion_timestamp
+"""
+
+VALIDATE_PAYLOADS_SQL = """
+WITH ok AS (
+  SELECT DISTINCT request_id, resource,
+         CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS doc
+  FROM fetch_log WHERE status_code = 200),
+judged AS (
+  SELECT request_id, resource,
+    CASE
+      WHEN NOT coalesce(json_valid(doc), false) THEN 'invalid_json'
+      WHEN resource IN ('matches', 'teams', 'scorers', 'standings') AND (
+        (json_type(doc, '$.' || resource) IS NOT NULL AND json_type(doc, '$.' || resource) <> 'ARRAY')
+        OR (resource = 'matches' AND coalesce(list_bool_or(list_transform(json_extract(doc, '$.matches[*]'),
+              lambda m: json_type(m, '$.referees') IS NOT NULL AND json_type(m, '$.referees') <> 'ARRAY')), false))
+        OR (resource = 'teams' AND coalesce(list_bool_or(list_transform(json_extract(doc, '$.teams[*]'),
+              lambda t: json_type(t, '$.squad') IS NOT NULL AND json_type(t, '$.squad') <> 'ARRAY')), false))
+        OR (resource = 'standings' AND coalesce(list_bool_or(list_transform(json_extract(doc, '$.standings[*]'),
+              lambda b: json_type(b, '$.table') IS NOT NULL AND json_type(b, '$.table') <> 'ARRAY')), false)))
+        THEN 'wrong_shape'
+    END AS reason
+  FROM ok)
+SELECT request_id, resource, reason IS NULL AS valid, reason FROM judged
+"""

@@ -10,7 +10,7 @@ from pitchside.operators import analytics as A
 from pitchside.operators import entities as E
 from pitchside.operators import ingest as I
 from pitchside.operators import staging_reports as SR
-from pitchside.plans import jobs
+from pitchside.plans import jobs, loading
 
 TABLES = ["matches_raw", "teams_raw", "scorers_raw", "standings_raw", "fetch_log", "league_config"]
 
@@ -51,6 +51,10 @@ CASES = [
     ("player_name_conflicts", jobs.player_name_conflicts, A.PLAYER_NAME_CONFLICTS_SQL),
     ("triage_responses", jobs.triage_responses, I.TRIAGE_RESPONSES_SQL),
     ("fetch_outcome_summary", jobs.fetch_outcome_summary, I.FETCH_OUTCOME_SUMMARY_SQL),
+    ("validate_payloads", jobs.validate_payloads, I.VALIDATE_PAYLOADS_SQL),
+    ("land_bronze", loading.land_bronze, I.LAND_BRONZE_SQL),
+    ("route_resources", loading.route_resources, I.ROUTE_RESOURCES_SQL),
+    ("stale_overwrites", jobs.stale_overwrites, I.STALE_OVERWRITES_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
     ("payload_volume", jobs.payload_volume, SR.PAYLOAD_VOLUME_SQL),
