@@ -369,3 +369,20 @@ judged AS (
   FROM ok)
 SELECT request_id, resource, reason IS NULL AS valid, reason FROM judged
 """
+
+STAGING_HISTORY_SQL = _ACCEPTED_SQL + """,
+versions AS (
+  SELECT source_file, 'matches' AS resource, ingestion_timestamp AS valid_from, raw_data FROM matches_raw
+  UNION ALL SELECT source_file, 'teams', ingestion_timestamp, raw_data FROM teams_raw
+  UNION ALL SELECT source_file, 'scorers', ingestion_timestamp, raw_data FROM scorers_raw
+  UNION ALL SELECT source_file, 'standings', ingestion_timestamp, raw_data FROM standings_raw
+  UNION ALL SELECT key, resource, fetched_at, document FROM accepted
+  WHERE resource IN ('matches', 'teams', 'scorers', 'standings')),
+one AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY source_file, valid_from ORDER BY raw_data DESC) = 1)
+SELECT source_file, resource, valid_from,
+       lead(valid_from) OVER (PARTITION BY source_file ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY source_file ORDER BY valid_from) IS NULL AS is_current, raw_data
+FROM one
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("land_bronze", loading.land_bronze, I.LAND_BRONZE_SQL),
     ("route_resources", loading.route_resources, I.ROUTE_RESOURCES_SQL),
     ("stale_overwrites", jobs.stale_overwrites, I.STALE_OVERWRITES_SQL),
+    ("staging_history", loading.staging_history, I.STAGING_HISTORY_SQL),
     ("config_audit", jobs.config_audit, I.CONFIG_AUDIT_SQL),
     ("season_coverage", jobs.season_coverage, SR.SEASON_COVERAGE_SQL),
     ("payload_volume", jobs.payload_volume, SR.PAYLOAD_VOLUME_SQL),
