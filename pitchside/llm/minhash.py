@@ -84,7 +84,7 @@ def in_key_order(df: DataFrame, key: str) -> DataFrame:
     ordered = df.withColumn("_order", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)]
-    cuts = sorted(set(ordered.select(F.col("_order").cast("double")).approxQuantile("_order", shares, 0.002)))
+    cuts = sorted(set(ordered.select(F.col("_order").cast("double")).approxQuantile("_order", shares, 0.002))) or [0.0]
     inf = float("inf")
     ordered = ordered.withColumn("_double", F.col("_order").cast("double"))
     ranged = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_double", outputCol="_range").transform(

@@ -8,7 +8,8 @@ many times its size, so two rounds narrow the windows down first:
    smallest hash is the window's anchor.  Equal windows have equal anchors, and
    neighbouring windows mostly share theirs, so there are few.  A window whose anchor
    occurs once in the corpus can't repeat, and most texts end here;
-2. a window that is left is counted by a 128-bit hash of all its words.
+2. a window that is left is counted by a 64-bit hash of all its words.  Among a billion
+   windows, one has a chance below one in ten billion to be taken for another.
 
 Both counts are combined before they are moved, so a passage that a third of all texts
 share costs one row per task, and no task gathers the texts that share it.
@@ -29,19 +30,19 @@ from pitchside.llm.tables import materialise, read
 WINDOW = 35
 ANCHOR = 8
 
-_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-def _sequences(words: np.ndarray, length: int, factor: int) -> np.ndarray:
+def _sequences(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` words, built from runs of half the length."""
     if length == 1:
         return words
     half = length // 2
-    short = _sequences(words, half, factor)
+    short = _sequences(words, half)
     n = len(words) - length + 1
-    joined = short[:n] * np.uint64(pow(factor, half, 1 << 64)) + short[half:half + n]
+    joined = short[:n] * np.uint64(pow(_FACTOR, half, 1 << 64)) + short[half:half + n]
     if length % 2:
-        joined = joined * np.uint64(factor) + words[length - 1:length - 1 + n]
+        joined = joined * np.uint64(_FACTOR) + words[length - 1:length - 1 + n]
     return joined
 
 
@@ -66,7 +67,7 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 def _anchors(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each window's anchor, and the hashes of all anchors, one per place."""
-    short = _mixed(_sequences(hashes, anchor, _FACTORS[0]))
+    short = _mixed(_sequences(hashes, anchor))
     span = window - anchor + 1
     least = _sliding(short, span, np.minimum)
     # A place is an anchor if it is the least of any window around it.
@@ -111,15 +112,15 @@ def repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "text",
                 hashes = _word_hashes(body.as_py().split())
                 least, _ = _anchors(hashes, window, anchor)
                 starts = np.flatnonzero(np.isin(least, known.values.to_numpy().view(np.uint64)))
-                full = [_mixed(_sequences(hashes, window, f))[starts].view(np.int64) for f in _FACTORS]
+                full = _mixed(_sequences(hashes, window))[starts].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k.as_py()] * len(starts), batch.column(0).type),
-                     pa.array(starts.astype(np.int32)), *map(pa.array, full)], ["key", "start", "h1", "h2"])
+                     pa.array(starts.astype(np.int32)), pa.array(full)], ["key", "start", "words"])
 
     windows = texts.join(candidates, "key").mapInArrow(
-        with_windows, f"key {kind}, start int, h1 long, h2 long")
-    repeated = windows.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
-    return (windows.join(repeated, ["h1", "h2"], "left_semi").groupBy(F.col("key").alias(key))
+        with_windows, f"key {kind}, start int, words long")
+    repeated = windows.groupBy("words").count().where("count > 1").select("words")
+    return (windows.join(repeated, "words", "left_semi").groupBy(F.col("key").alias(key))
             .agg(F.array_sort(F.collect_set("start")).alias("starts")))
 
 

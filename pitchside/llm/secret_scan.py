@@ -127,24 +127,25 @@ def _discoveries(candidates: Column) -> Column:
                        lambda c: c["span"])
 
 
-def with_secrets(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``base_spans`` and ``secret_spans``: arrays of (start, kind, end, match).
+def with_secrets(df: DataFrame, text: str = "text", base: str = "base_spans",
+                 spans: str = "secret_spans") -> DataFrame:
+    """Add the written patterns' spans and all spans: arrays of (start, kind, end, match).
 
     Positions are code points, the end exclusive; ``kind`` numbers ``KINDS``.
-    Spans of different kinds may overlap.  A NULL text counts as empty.
+    Spans of different kinds may overlap.  A NULL text counts as empty.  Columns that
+    have the new names are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(_spans(body, ASSIGN, "assign"), lambda s: F.length(
         F.regexp_extract(s["match"], ASSIGN, 2)) >= MIN_ASSIGNED)
-    df = df.withColumn("base_spans", F.array_sort(F.concat(
+    df = df.withColumn(base, F.array_sort(F.concat(
         assigned, _spans(body, ACCESS, "access"), _spans(body, HEX, "hex"))))
     df = df.withColumn("_judged", F.transform(_spans(body, CANDIDATE, "random"), lambda s: F.struct(
         F.exp(-F.pow(F.greatest(_randomness(s["match"]), F.lit(0.0)), F.lit(2)) / 2)
         .alias("chance"), s.alias("span"))))
-    return df.withColumn("secret_spans", F.when(F.size("_judged") == 0, F.col("base_spans"))
-                         .otherwise(F.array_sort(F.concat("base_spans", F.coalesce(
-                             _discoveries(F.col("_judged")), F.expr("slice(base_spans, 1, 0)"))))
-                                    )).drop("_judged")
+    added = F.coalesce(_discoveries(F.col("_judged")), F.slice(base, 1, 0))
+    return df.withColumn(spans, F.when(F.size("_judged") == 0, F.col(base)).otherwise(
+        F.array_sort(F.concat(base, added)))).drop("_judged")
 
 
 def _listed(spans: str) -> Column:
@@ -156,9 +157,9 @@ def _listed(spans: str) -> Column:
 def redact(df: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret by a mark; other text and all other columns stay as they are."""
     columns = df.columns
-    found = with_secrets(df, text)
+    found = with_secrets(df, text, "_base", "_spans")
     cut = F.aggregate(
-        F.col("secret_spans"),
+        F.col("_spans"),
         F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts")),
         lambda acc, s: F.when(s["start"] < acc["at"], F.struct(  # overlaps what is already cut
             F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts"))).otherwise(
@@ -166,7 +167,7 @@ def redact(df: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFra
                 F.col(text), acc["at"] + 1, s["start"] - acc["at"]))).alias("parts"))),
         lambda acc: F.array_join(F.concat(acc["parts"], F.array(F.substring(
             F.col(text), acc["at"] + 1, F.length(text)))), mark))
-    return (found.withColumn(text, F.when(F.size("secret_spans") > 0, cut).otherwise(F.col(text)))
+    return (found.withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text)))
             .select(*columns))
 
 

@@ -79,7 +79,7 @@ def best_in_block(query_keys, queries, keys, values, k: int):
         yield from zip([own] * len(order), keys[left][order], scores[order])
 
 
-def top_k(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id",
+def top_k(vectors: DataFrame, queries: Column | str, k: int = 10, key: str = "vec_id",
           vector: str = "embedding") -> DataFrame:
     """(query_id, rank, key, score): the k candidates with the largest inner products.
 
