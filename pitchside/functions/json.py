@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
+# What the parser holds in one value.
+MAX_JSON_BYTES = 128 * 1024 * 1024 - 1024
 
 
 def as_int(c: Column) -> Column:
@@ -31,23 +33,27 @@ def without_bom(body: Column) -> Column:
 
 
 def parsed_variant(text: Column) -> Column:
-    """The text parsed to a VARIANT, or NULL when it is not JSON."""
-    return F.try_parse_json(text)
+    """The text parsed to a VARIANT, or NULL when it is not JSON.
+
+    A text too long for the parser stops the job, as nothing can be said about it.
+    """
+    too_long = F.concat(F.lit("JSON text is too long to parse: "), F.octet_length(text), F.lit(" bytes"))
+    return F.when(F.octet_length(text) > MAX_JSON_BYTES, F.raise_error(too_long).cast("variant")).otherwise(
+        F.try_parse_json(text))
 
 
 def is_one_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value.
 
-    ``try_parse_json`` accepts text that follows a complete object, so an
-    object or array must also end with its closing bracket.
+    The parser ignores what follows a complete value.  So the text is parsed as the first
+    element of an array that ends with the text's own digest: only one complete value
+    leaves an array of two elements of which the second is that digest.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .otherwise(F.lit(True)))
-    return F.coalesce(parsed_variant(text).isNotNull() & closes, F.lit(False))
+    digest = F.md5(text)
+    framed = F.try_variant_get(parsed_variant(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))),
+                               "$", "array<variant>")
+    return F.coalesce((F.size(framed) == 2)
+                      & (F.try_variant_get(F.get(framed, 1), "$", "string") == digest), F.lit(False))
 
 
 def is_array(v: Column) -> Column:

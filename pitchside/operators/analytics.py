@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.results import is_played, score_winner, side_result
-from pitchside.operators.entities import (INT_PLAYER_TEAM_SEASON_SQL, INT_SCORERS_SQL, INT_STANDINGS_SQL,
+from pitchside.operators.entities import (INT_SCORERS_SQL, INT_STANDINGS_SQL,
                                           INT_TEAMS_SQL, _PEOPLE_SQL)
 from pitchside.operators.marts import scorer_ratio
 
@@ -102,14 +102,16 @@ def team_season_trend(int_standings: DataFrame, int_seasons: DataFrame) -> DataF
              .where(F.col("season_year").isNotNull())
              .groupBy("season_id").agg(F.min("season_year").alias("season_year")))
     rows = one_total_row(int_standings).join(years, "season_id")
-    w = Window.partitionBy("team_id", "competition_id").orderBy("season_year", "season_id")
-    def prev(c):
-        return F.lag(c).over(w)
+    # Several seasons can be of one year, so the frame ends at the year before.
+    w = (Window.partitionBy("team_id", "competition_id").orderBy("season_year")
+         .rangeBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_prev", F.max(F.struct(
+        "season_year", "season_id", "points", "team_position")).over(w))
     return rows.select(
         "team_id", "competition_id", "season_id", "season_year", "team_position", "points",
-        prev("season_year").alias("prev_season_year"),
-        (F.col("points") - prev("points")).alias("points_change"),
-        (F.col("team_position") - prev("team_position")).alias("position_change"))
+        F.col("_prev.season_year").alias("prev_season_year"),
+        (F.col("points") - F.col("_prev.points")).alias("points_change"),
+        (F.col("team_position") - F.col("_prev.team_position")).alias("position_change"))
 
 
 def standings_reconciliation(int_standings: DataFrame, latest: DataFrame) -> DataFrame:
@@ -270,11 +272,10 @@ def recent_form(latest: DataFrame) -> DataFrame:
     ts, os = F.col("team_score"), F.col("opponent_score")
     letters = sides.select(*keys, "match_datetime", "match_id",
                            F.when(ts > os, "W").when(ts < os, "L").otherwise("D").alias("letter"))
-    counts = letters.groupBy(*keys).agg(F.count("*").alias("played"))
     w = Window.partitionBy(*keys).orderBy(F.col("match_datetime").desc(), F.col("match_id").desc())
-    last5 = (letters.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 5)
-             .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("rn", "letter"))).alias("l")))
-    return (counts.join(last5, keys)
+    recent = F.when(F.col("rn") <= 5, F.struct("rn", "letter"))
+    return (letters.withColumn("rn", F.row_number().over(w)).groupBy(*keys)
+            .agg(F.count("*").alias("played"), F.array_sort(F.collect_list(recent)).alias("l"))
             .select(*keys, "played", F.array_join(F.col("l.letter"), ",").alias("form")))
 
 
@@ -455,8 +456,9 @@ def competitive_balance(latest: DataFrame) -> DataFrame:
     results = played_matches(latest).groupBy(*keys).agg(
         F.count("*").alias("played_matches"), F.count_if(hs > as_).alias("_home_wins"),
         F.count_if(hs == as_).alias("_draws"))
-    return results.join(per_season, keys, "left").select(
-        *keys, "played_matches", F.coalesce("teams", F.lit(0)).cast("bigint").alias("teams"),
+    same = [results[k].eqNullSafe(per_season[k]) for k in keys]
+    return results.join(per_season, same, "left").select(
+        *[results[k] for k in keys], "played_matches", F.coalesce("teams", F.lit(0)).cast("bigint").alias("teams"),
         "points_per_game_mean", "points_per_game_stddev", "title_margin",
         (F.col("_home_wins") / F.col("played_matches")).alias("home_win_share"),
         (F.col("_draws") / F.col("played_matches")).alias("draw_share"))
@@ -778,12 +780,13 @@ years AS (
   GROUP BY 1),
 trend AS (
   SELECT t.team_id, t.competition_id, t.season_id, y.season_year, t.team_position, t.points,
-         lag(y.season_year) OVER w AS prev_season_year,
-         t.points - lag(t.points) OVER w AS points_change,
-         t.team_position - lag(t.team_position) OVER w AS position_change
-  FROM total t JOIN years y USING (season_id)
-  WINDOW w AS (PARTITION BY t.team_id, t.competition_id ORDER BY y.season_year, t.season_id))
-SELECT * FROM trend
+         max({'y': y.season_year, 's': t.season_id, 'pt': t.points, 'po': t.team_position}) OVER (
+           PARTITION BY t.team_id, t.competition_id ORDER BY y.season_year
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM total t JOIN years y USING (season_id))
+SELECT team_id, competition_id, season_id, season_year, team_position, points,
+       prev.y AS prev_season_year, points - prev.pt AS points_change,
+       team_position - prev.po AS position_change FROM trend
 """
 
 STANDINGS_RECONCILIATION_SQL = TOTAL_STANDINGS_SQL + "," + LATEST_MATCHES_SQL.replace("WITH ", "", 1) + """,
@@ -854,58 +857,6 @@ SELECT *, CASE WHEN played_matches IS NULL OR played_matches = 0 THEN NULL
 FROM sums
 """
 
-MULTI_TEAM_PLAYERS_SQL = f"""
-WITH membership AS ({INT_PLAYER_TEAM_SEASON_SQL})
-SELECT player_id, count(DISTINCT team_id)::BIGINT AS n_teams, list_sort(list_distinct(list(team_id))) AS team_ids
-FROM membership WHERE player_id IS NOT NULL AND team_id IS NOT NULL
-GROUP BY player_id HAVING count(DISTINCT team_id) > 1
-"""
-
-SQUAD_PERFORMANCE_SQL = f"""
-WITH membership AS ({INT_PLAYER_TEAM_SEASON_SQL}),
-scorers AS ({INT_SCORERS_SQL}),
-output AS (
-  SELECT player_id, team_id, season_id, competition_id, sum(coalesce(played_matches, 0)) AS pm,
-         sum(coalesce(goals, 0)) AS g, sum(coalesce(assists, 0)) AS a
-  FROM scorers
-  WHERE player_id IS NOT NULL AND team_id IS NOT NULL AND season_id IS NOT NULL AND competition_id IS NOT NULL
-  GROUP BY 1, 2, 3, 4)
-SELECT m.team_id, m.season_id, m.competition_id, m.player_id, m.player_position, m.relationship_source,
-       coalesce(o.pm, 0)::BIGINT AS played_matches, coalesce(o.g, 0)::BIGINT AS goals,
-       coalesce(o.a, 0)::BIGINT AS assists
-FROM membership m LEFT JOIN output o USING (player_id, team_id, season_id, competition_id)
-WHERE m.player_id IS NOT NULL AND m.team_id IS NOT NULL AND m.season_id IS NOT NULL
-  AND m.competition_id IS NOT NULL
-"""
-
-OVERVIEW_KPIS_SQL = LATEST_MATCHES_SQL + f""",
-membership AS ({INT_PLAYER_TEAM_SEASON_SQL}),
-scoped AS (SELECT * FROM latest WHERE competition_id IS NOT NULL AND season_id IS NOT NULL),
-mk AS (
-  SELECT competition_id, season_id,
-         count(*) FILTER (WHERE match_status = 'FINISHED' AND home_team_score IS NOT NULL
-                          AND away_team_score IS NOT NULL) AS played_matches,
-         sum(home_team_score + away_team_score) FILTER (WHERE match_status = 'FINISHED') AS goals
-  FROM scoped GROUP BY 1, 2),
-tk AS (
-  SELECT competition_id, season_id, count(DISTINCT t) AS teams
-  FROM (SELECT competition_id, season_id, home_team_id AS t FROM scoped
-        UNION ALL SELECT competition_id, season_id, away_team_id FROM scoped)
-  WHERE t IS NOT NULL GROUP BY 1, 2),
-pk AS (
-  SELECT competition_id, season_id, count(DISTINCT player_id) AS players FROM membership
-  WHERE competition_id IS NOT NULL AND season_id IS NOT NULL AND player_id IS NOT NULL GROUP BY 1, 2),
-keys AS (SELECT competition_id, season_id FROM mk UNION SELECT competition_id, season_id FROM tk
-         UNION SELECT competition_id, season_id FROM pk)
-SELECT k.competition_id, k.season_id, coalesce(mk.played_matches, 0)::BIGINT AS played_matches,
-       coalesce(mk.goals, 0)::BIGINT AS goals,
-       CASE WHEN coalesce(mk.played_matches, 0) = 0 THEN NULL ELSE mk.goals / mk.played_matches END
-         AS goals_per_match,
-       coalesce(tk.teams, 0)::BIGINT AS teams, coalesce(pk.players, 0)::BIGINT AS players
-FROM keys k LEFT JOIN mk USING (competition_id, season_id) LEFT JOIN tk USING (competition_id, season_id)
-LEFT JOIN pk USING (competition_id, season_id)
-"""
-
 PLAYER_SEASON_TREND_SQL = """
 WITH d AS (
   SELECT TRY_CAST(json_extract_string(raw_data, '$.filters.season') AS INTEGER) AS season_year,

@@ -229,11 +229,10 @@ def scorer_entries(scorers_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def null_spread_key(c: Column, spread_by: list[str], buckets: int = 64) -> Column:
-    """A bigint join key where a NULL id is replaced by one of several values outside
-    the int range, picked by a hash of the row's ``spread_by`` columns, so NULL rows
-    never match and do not pile into one shuffle partition."""
-    spread = F.pmod(F.xxhash64(*[F.col(x) for x in spread_by]), F.lit(buckets))
+def null_spread_key(c: Column, spread_by: list[str]) -> Column:
+    """A bigint join key where a NULL id is replaced by a value outside the int range that
+    depends on the ``spread_by`` columns, so NULL rows never match and spread over all tasks."""
+    spread = F.shiftrightunsigned(F.xxhash64(*[F.col(x) for x in spread_by]), 2)
     return F.coalesce(c.cast("bigint"), F.lit(2 ** 31) + spread)
 
 
@@ -478,51 +477,3 @@ scorer_entries AS (
          unnest(json_extract(raw_data, '$.scorers[*]')) AS e
   FROM scorers_raw WHERE json_type(raw_data, '$.scorers') = 'ARRAY')
 """
-
-INT_PLAYERS_SQL = _PEOPLE_SQL + """,
-squad AS (
-  SELECT TRY_CAST(json_extract_string(s, '$.id') AS INTEGER) AS player_id,
-         json_extract_string(s, '$.name') AS player_name,
-         json_extract_string(s, '$.dateOfBirth') AS player_dateofbirth,
-         json_extract_string(s, '$.nationality') AS player_nationality
-  FROM squad_entries),
-scorer AS (
-  SELECT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id,
-         coalesce(json_extract_string(e, '$.player.firstName'), '') || ' '
-           || coalesce(json_extract_string(e, '$.player.lastName'), '') AS player_name,
-         json_extract_string(e, '$.player.dateOfBirth') AS player_dateofbirth,
-         json_extract_string(e, '$.player.nationality') AS player_nationality
-  FROM scorer_entries)
-SELECT * FROM squad
-UNION
-SELECT * FROM scorer s WHERE NOT EXISTS (SELECT 1 FROM squad q WHERE q.player_id = s.player_id)
-"""
-
-INT_PLAYER_TEAM_SEASON_SQL = _PEOPLE_SQL + """,
-squad_rows AS (
-  SELECT DISTINCT TRY_CAST(json_extract_string(s, '$.id') AS INTEGER) AS player_id, team_id, season_id,
-         competition_id, json_extract_string(s, '$.position') AS position
-  FROM squad_entries),
-scorer_rows AS (
-  SELECT DISTINCT TRY_CAST(json_extract_string(e, '$.player.id') AS INTEGER) AS player_id,
-         TRY_CAST(json_extract_string(e, '$.team.id') AS INTEGER) AS team_id, season_id, competition_id,
-         json_extract_string(e, '$.player.section') AS section,
-         json_extract_string(e, '$.player.position') AS position,
-         TRY_CAST(json_extract_string(e, '$.player.shirtNumber') AS INTEGER) AS shirt
-  FROM scorer_entries),
-keys AS (
-  SELECT player_id, team_id, season_id, competition_id FROM squad_rows
-  UNION
-  SELECT player_id, team_id, season_id, competition_id FROM scorer_rows)
-SELECT k.player_id, k.team_id, k.season_id, k.competition_id, sc.section AS player_section,
-       coalesce(sq.position, sc.position) AS player_position, sc.shirt AS player_shirt_number,
-       CASE WHEN sq.matched AND sc.matched THEN 'both' WHEN sq.matched THEN 'squad'
-            WHEN sc.matched THEN 'scorers' END AS relationship_source
-FROM keys k
-LEFT JOIN (SELECT *, true AS matched FROM squad_rows) sq
-  ON k.player_id = sq.player_id AND k.team_id = sq.team_id AND k.season_id = sq.season_id
- AND k.competition_id = sq.competition_id
-LEFT JOIN (SELECT *, true AS matched FROM scorer_rows) sc
-  ON k.player_id = sc.player_id AND k.team_id = sc.team_id AND k.season_id = sc.season_id
- AND k.competition_id = sc.competition_id
-"""

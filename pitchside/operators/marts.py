@@ -63,12 +63,12 @@ def lookup(df: DataFrame, dim: DataFrame, fact_id: str, dim_id: str,
 
 
 def lookup_text(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                take: dict[str, str], buckets: int = 64) -> DataFrame:
+                take: dict[str, str]) -> DataFrame:
     """As ``lookup`` for a text key such as a surrogate key."""
     right = dim.select(F.col(dim_key).alias("_dim_key"),
                        *[F.col(src).alias(dst) for src, dst in take.items()])
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    spread = F.coalesce(F.col(fact_key), F.concat(F.lit("\u0000"), bucket.cast("string")))
+    own = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    spread = F.coalesce(F.col(fact_key), F.concat(F.lit("\u0000"), own))
     left = df.withColumn("_fact_key", spread)
     return left.join(right, F.col("_fact_key") == F.col("_dim_key"), "left").drop("_fact_key", "_dim_key")
 

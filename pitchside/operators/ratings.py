@@ -33,10 +33,6 @@ ELO_SCALE = 400.0
 
 # Power score damping: the share of mass that follows links rather than teleporting.
 DAMPING = 0.85
-# Largest team count whose score vector (two numbers per team) is broadcast each step.
-BROADCAST_NODES = 2_000_000
-# Teams per task in each power step's aggregation.
-NODES_PER_TASK = 50_000
 
 
 def rated_matches(latest: DataFrame) -> DataFrame:
@@ -49,30 +45,32 @@ def rated_matches(latest: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def team_components(edges: DataFrame, check_every: int = 2, max_rounds: int = 100) -> DataFrame:
+def team_components(edges: DataFrame, check_every: int = 2) -> DataFrame:
     """(team_id, component) for an undirected edge list (src, dst): each team is
     labelled with the smallest team id reachable from it, by min-label propagation.
     The lineage is cut with ``checkpoint()`` every ``check_every`` rounds, where the
-    labels are compared with the previous cut to detect convergence."""
+    labels are compared with the previous cut; it goes on until nothing changes."""
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("team_id")).distinct().withColumn(
         "component", F.col("team_id")).checkpoint()
     anchor = labels
-    for i in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("team_id", "src"), "src")
-                  .groupBy(F.col("dst").alias("team_id")).agg(F.min("component").alias("offer")))
-        labels = (labels.join(offers, "team_id", "left")
-                  .select("team_id", F.least("component", F.coalesce("offer", "component"))
-                          .alias("component")))
-        if (i + 1) % check_every == 0:
-            labels = labels.checkpoint()
-            changed = (labels.join(anchor.withColumnRenamed("component", "old"), "team_id")
-                       .where(F.col("component") != F.col("old")).limit(1).count())
-            anchor = labels
-            if changed == 0:
-                break
-    return labels
+    while True:
+        for _ in range(check_every):
+            offers = (both.join(labels.withColumnRenamed("team_id", "src"), "src")
+                      .groupBy(F.col("dst").alias("team_id")).agg(F.min("component").alias("offer")))
+            labels = (labels.join(offers, "team_id", "left")
+                      .select("team_id", F.least("component", F.coalesce("offer", "component"))
+                              .alias("component")))
+            # A label is a team of the same component, so its own label is one too.
+            hop = labels.select(F.col("team_id").alias("component"), F.col("component").alias("_next"))
+            labels = (labels.join(hop, "component").select("team_id", F.col("_next").alias("component")))
+        labels = labels.checkpoint()
+        changed = (labels.join(anchor.withColumnRenamed("component", "old"), "team_id")
+                   .where(F.col("component") != F.col("old")).limit(1).count())
+        if changed == 0:
+            return labels
+        anchor = labels
 
 
 # ---------------------------------------------------------------- Elo
@@ -130,8 +128,7 @@ def elo_ratings(latest: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- power score
 
-def team_power_rank(latest: DataFrame, tolerance: float = 1e-12, check_every: int = 10,
-                    max_iterations: int = 2000) -> DataFrame:
+def team_power_rank(latest: DataFrame, tolerance: float = 1e-12, check_every: int = 10) -> DataFrame:
     """Stationary score of the results graph (losers point to winners, a draw both
     ways at half weight), with teleport 0.15 and dangling mass spread evenly.
 
@@ -161,35 +158,20 @@ def team_power_rank(latest: DataFrame, tolerance: float = 1e-12, check_every: in
     if n == 0:
         return nodes.select("team_id", F.lit(0.0).alias("power"), F.lit(0).alias("rank"))
     teleport = (1.0 - DAMPING) / n
-    # The score vector has exactly n rows of two numbers; it is broadcast to the edge
-    # shares when that is provably small, and shuffled otherwise.
-    small = n <= BROADCAST_NODES
-    # One exchange per step, sized to the number of teams rather than the session default.
-    parts = max(1, min(latest.sparkSession.sparkContext.defaultParallelism, -(-n // NODES_PER_TASK)))
     base = nodes.select("team_id", F.lit(0.0).alias("inflow"))
     x = nodes.select("team_id", F.lit(1.0 / n).alias("x"))
-    anchor = x
-    # Every step has the same small plan, so adaptive re-planning of each step's stages
-    # only adds latency; it is switched off for the loop and restored afterwards.
-    spark = latest.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        for i in range(max_iterations):
-            scores = x.withColumnRenamed("team_id", "src")
-            flow = shares.join(F.broadcast(scores) if small else scores, "src").select(
+    while True:  # each step shrinks the error by the damping, so this ends
+        anchor = x
+        for _ in range(check_every):
+            flow = shares.join(x.withColumnRenamed("team_id", "src"), "src").select(
                 F.col("dst").alias("team_id"), (F.col("x") * F.col("share")).alias("inflow"))
-            x = (flow.unionByName(base).repartition(parts, "team_id").groupBy("team_id")
+            x = (flow.unionByName(base).groupBy("team_id")
                  .agg((F.lit(teleport) + DAMPING * F.sum("inflow")).alias("x")))
-            if (i + 1) % check_every == 0:
-                x = x.checkpoint()
-                delta = (x.join(anchor.withColumnRenamed("x", "before"), "team_id")
-                         .agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0])
-                anchor = x
-                if delta is not None and delta < tolerance:
-                    break
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        x = x.checkpoint()
+        delta = (x.join(anchor.withColumnRenamed("x", "before"), "team_id")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0])
+        if delta < tolerance:
+            break
     total = x.agg(F.sum("x")).first()[0]
     power = x.select("team_id", (F.col("x") / F.lit(total)).alias("power"))
     ranked = global_rank(power, [F.col("power").desc(), F.col("team_id").asc()])
@@ -262,6 +244,8 @@ def outcome_model(latest: DataFrame, predict_from: str = PREDICT_FROM) -> DataFr
                                maxIter=100).fit(train)
     scored = model.transform(data.where(F.col("match_datetime") >= cutoff))
     prob = vector_to_array("probability")
-    total = prob[0] + prob[1] + prob[2]
-    return scored.select("match_id", (prob[0] / total).alias("p_home"),
-                         (prob[1] / total).alias("p_draw"), (prob[2] / total).alias("p_away"))
+    # The model has no entry for the outcomes after the last one it has seen.
+    home, draw, away = [F.coalesce(F.get(prob, i), F.lit(0.0)) for i in range(3)]
+    total = home + draw + away
+    return scored.select("match_id", (home / total).alias("p_home"),
+                         (draw / total).alias("p_draw"), (away / total).alias("p_away"))

@@ -20,7 +20,6 @@ from pitchside.operators import ingest as I
 from pitchside.operators import quality as Q
 from pitchside.operators import staging_reports as R
 from pitchside.plans import warehouse as W
-from pitchside.plans.warehouse import spread_documents
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import exists, fingerprint, touch
 from pitchside.sources.tables import (RESOURCES, read_all_staging, read_fetch_log, read_league_config,
@@ -77,11 +76,12 @@ fct_standings = warehouse_table("fct_standings")
 def _built(spark: SparkSession, root: str, job: str, names) -> dict[str, DataFrame]:
     """The warehouse tables written once below a shared folder, so rules over several
     tables never re-derive shared dimensions.  A build is reused while the staging
-    files it was made from are unchanged (same names, sizes and modification times)."""
+    files it was made from are unchanged (same names, sizes and modification times);
+    every state of those files has a folder of its own."""
     staging = _staging(spark, root)
-    folder = job_dir(spark, "warehouse_tables", root)
     stamp = fingerprint(spark, [staging_path(root, r) for r in RESOURCES])
-    marker = f"{folder}/_built_{stamp}"
+    folder = job_dir(spark, "warehouse_tables", root, stamp)
+    marker = f"{folder}/_built"
     if exists(spark, marker):
         tables = {n: spark.read.parquet(f"{folder}/{W.layer_of(n)}/{n}") for n in W.BUILD_ORDER}
     else:
@@ -331,14 +331,14 @@ def request_manifest(spark: SparkSession, root: str, run_date: str | None = None
 def triage_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded response labelled accept, retry or fail."""
     configure(spark)
-    return I.triage_responses(spread_documents(read_fetch_log(spark, root)))
+    return I.triage_responses(read_fetch_log(spark, root))
 
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """JSON validity and array shapes of every 200 response; the bodies that fail are
     kept, with their reason, in the job's ``quarantine`` folder."""
     configure(spark)
-    log = spread_documents(read_fetch_log(spark, root))
+    log = read_fetch_log(spark, root)
     checked = W.materialize(I.validate_payloads(log), job_dir(spark, "validate_payloads", root),
                             "results", "validated")
     rejected = (log.join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id")
@@ -350,19 +350,19 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 def fetch_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Response outcomes per league and resource."""
     configure(spark)
-    return I.fetch_outcome_summary(spread_documents(read_fetch_log(spark, root)))
+    return I.fetch_outcome_summary(read_fetch_log(spark, root))
 
 
 def config_audit(spark: SparkSession, root: str) -> DataFrame:
     """Problems of the league configuration against the requests made."""
     configure(spark)
-    return I.config_audit(read_league_config(spark, root), spread_documents(read_fetch_log(spark, root)))
+    return I.config_audit(read_league_config(spark, root), read_fetch_log(spark, root))
 
 
 def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows an older incoming response would replace."""
     st = _staging(spark, root)
-    return I.stale_overwrites(spread_documents(read_fetch_log(spark, root)), st)
+    return I.stale_overwrites(read_fetch_log(spark, root), st)
 
 
 # ---------------------------------------------------------------- streams over the response log

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pitchside.operators import ingest as I
 from pitchside.session import configure, job_dir
 from pitchside.sources.bronze import read_objects, write_objects
-from pitchside.sources.store import VersionedTable, exists
-from pitchside.plans.warehouse import spread_documents
-from pitchside.sources.tables import RESOURCES, read_fetch_log, read_staging
+from pitchside.sources.store import VersionedTable, exists, fingerprint
+from pitchside.sources.tables import RESOURCES, read_fetch_log, read_staging, staging_path
 
 
 def _local_path(path: str) -> str:
@@ -39,7 +38,7 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     league, season, document) rows."""
     configure(spark)
     d = job_dir(spark, "bronze", root)
-    winners = I.land_bronze(spread_documents(read_fetch_log(spark, root)))
+    winners = I.land_bronze(read_fetch_log(spark, root))
     table = VersionedTable(spark, f"{d}/table").write(winners)
     write_objects(table, _local_path(f"{d}/objects")).write.mode("overwrite").parquet(f"{d}/manifest")
     return table
@@ -60,9 +59,7 @@ def route_resources(spark: SparkSession, root: str) -> DataFrame:
     are kept, with their resource name, in the ``rejected`` folder."""
     configure(spark)
     d = job_dir(spark, "bronze", root)
-    if VersionedTable(spark, f"{d}/table").current() is None:
-        land_bronze(spark, root)
-    bronze = VersionedTable(spark, f"{d}/table").current()
+    bronze = land_bronze(spark, root)
     routed = I.route_resources(bronze)
     (bronze.join(routed.where("rejected").select("key"), "key")
      .write.mode("overwrite").parquet(f"{d}/rejected"))
@@ -72,7 +69,10 @@ def route_resources(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 def _staging_store(spark: SparkSession, root: str, resource: str) -> VersionedTable:
-    return VersionedTable(spark, f"{job_dir(spark, 'staging', root)}/{resource}")
+    """The versions that grew out of the given staging table as it is now; a replaced
+    table starts a new series."""
+    given = fingerprint(spark, [staging_path(root, resource)])
+    return VersionedTable(spark, f"{job_dir(spark, 'staging', root, given)}/{resource}")
 
 
 def current_staging(spark: SparkSession, root: str, resource: str) -> DataFrame:
@@ -94,7 +94,7 @@ def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Insert or replace accepted matches documents into the matches staging table and
     return the new table version."""
     configure(spark)
-    incoming = I.incoming_staging_rows(spread_documents(read_fetch_log(spark, root)), "matches")
+    incoming = I.incoming_staging_rows(read_fetch_log(spark, root), "matches")
     return upsert_resource(spark, root, "matches", incoming, _load_time())
 
 
@@ -107,7 +107,7 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     d = job_dir(spark, "ingest", root)
-    log = spread_documents(read_fetch_log(spark, root))
+    log = read_fetch_log(spark, root)
     I.rejected_responses(log).write.mode("overwrite").parquet(f"{d}/quarantine")
     # The bronze table holds the newest accepted document of every key, and a key names
     # its resource, so each staging table's incoming rows are its resource's bronze rows.
@@ -141,12 +141,17 @@ def staging_history(spark: SparkSession, root: str) -> DataFrame:
     d = job_dir(spark, "history", root)
     store = f"{d}/versions"
     staging = {r: read_staging(spark, root, r) for r in RESOURCES}
-    candidates = I.staging_versions(spread_documents(read_fetch_log(spark, root)), staging)
+    candidates = I.staging_versions(read_fetch_log(spark, root), staging)
     if exists(spark, f"{store}/_SUCCESS"):
-        known = spark.read.parquet(store).select("source_file", "valid_from")
-        candidates = candidates.join(known, ["source_file", "valid_from"], "left_anti")
+        known = (spark.read.parquet(store)
+                 .select("source_file", "valid_from", F.md5("raw_data").alias("_digest")).distinct())
+        candidates = (candidates.withColumn("_digest", F.md5("raw_data"))
+                      .join(known, ["source_file", "valid_from", "_digest"], "left_anti").drop("_digest"))
     candidates.write.mode("append").parquet(store)
-    versions = spark.read.parquet(store)
+    # Of documents with one file and time, the greatest text is the version.
+    versions = (spark.read.parquet(store).groupBy("source_file", "valid_from")
+                .agg(F.max(F.struct("raw_data", "resource")).alias("_v"))
+                .select("source_file", "valid_from", "_v.resource", "_v.raw_data"))
     # The interval ends come from a window over the two key columns only, so a source
     # file with very many versions sorts small rows; the documents are joined back on
     # the (source_file, valid_from) key, which is unique.

@@ -19,6 +19,9 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Temporary folders of local sessions that have no folder configured, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings the library needs to an existing session."""
@@ -37,14 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     be present.
     """
     sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        current = sc._jsc.sc().getCheckpointDir()
-        folder = current.get() if current.isDefined() else None
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_FOLDERS.get(sc.applicationId)
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        folder = tempfile.mkdtemp(prefix="pitchside-")
+        folder = _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="pitchside-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -21,8 +21,6 @@ CASES = [
     ("int_scorers", jobs.int_scorers, E.INT_SCORERS_SQL),
     ("int_referees", jobs.int_referees, E.INT_REFEREES_SQL),
     ("int_standings", jobs.int_standings, E.INT_STANDINGS_SQL),
-    ("int_players", jobs.int_players, E.INT_PLAYERS_SQL),
-    ("int_player_team_season", jobs.int_player_team_season, E.INT_PLAYER_TEAM_SEASON_SQL),
     ("home_away_split", jobs.home_away_split, A.HOME_AWAY_SPLIT_SQL),
     ("goals_by_team", jobs.goals_by_team, A.GOALS_BY_TEAM_SQL),
     ("head_to_head", jobs.head_to_head, A.HEAD_TO_HEAD_SQL),
@@ -42,9 +40,6 @@ CASES = [
     ("standings_reconciliation", jobs.standings_reconciliation, A.STANDINGS_RECONCILIATION_SQL),
     ("top_contributors", jobs.top_contributors, A.TOP_CONTRIBUTORS_SQL),
     ("player_competition_history", jobs.player_competition_history, A.PLAYER_COMPETITION_HISTORY_SQL),
-    ("multi_team_players", jobs.multi_team_players, A.MULTI_TEAM_PLAYERS_SQL),
-    ("squad_performance", jobs.squad_performance, A.SQUAD_PERFORMANCE_SQL),
-    ("overview_kpis", jobs.overview_kpis, A.OVERVIEW_KPIS_SQL),
     ("player_season_trend", jobs.player_season_trend, A.PLAYER_SEASON_TREND_SQL),
     ("standings_table", jobs.standings_table, A.STANDINGS_TABLE_SQL),
     ("team_attribute_conflicts", jobs.team_attribute_conflicts, A.TEAM_ATTRIBUTE_CONFLICTS_SQL),
