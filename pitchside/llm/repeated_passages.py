@@ -137,11 +137,15 @@ def drop_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text
     """(key, n_words, n_removed, kept): each text without its repeated passages.
 
     Words are separated by ASCII white space and compared unchanged; ``kept`` joins the
-    remaining ones by one space.  NULL and empty texts have no words.
+    remaining ones by one space.  NULL and empty texts have no words.  A text without a
+    key is kept whole.
     """
     kind = dict(df.dtypes)[key]
-    starts = repeated_windows(df, key, text, window, anchor)
-    joined = df.select(key, F.col(text).cast("binary").alias("text")).join(starts, key, "left")
+    texts = df.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    # The windows are found and cut in the same arrangement of the texts, moved once.
+    keyed = texts.where("key is not null")
+    joined = keyed.join(repeated_windows(keyed, "key", "text", window, anchor), "key", "left").unionByName(
+        texts.where("key is null").withColumn("starts", F.lit(None).cast("array<int>")))
 
     def cut(batches):
         for batch in batches:
