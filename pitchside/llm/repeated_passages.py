@@ -11,8 +11,9 @@ many times its size, so two rounds narrow the windows down first:
 2. a window that is left is counted by a 64-bit hash of all its words.  Among a billion
    windows, one has a chance below one in ten billion to be taken for another.
 
-Both counts are combined before they are moved, so a passage that a third of all texts
-share costs one row per task, and no task gathers the texts that share it.
+Both counts are combined before they are moved.  Looking up which texts hold a repeated
+sequence is a join that moves one small row per place, never a text; the places of a very
+common sequence meet in one task unless Spark splits it.
 """
 
 from __future__ import annotations
