@@ -72,18 +72,21 @@ def request_manifest(league_config: DataFrame, run_date: str) -> DataFrame:
         source_key(F.col("league"), F.col("season"), F.col("resource")).alias("source_file"))
 
 
-def triage_responses(fetch_log: DataFrame) -> DataFrame:
-    """Label each distinct response accept, retry or fail with an operator's detail:
-    the reset header for 429, the error for no response, else the body's start."""
+def response_detail() -> Column:
+    """What an operator needs to know of a response that wasn't accepted: the reset
+    header for 429, the error for no response, else the body's start."""
     s = F.col("status_code")
-    d = decision(s)
-    detail = (F.when(d == "accept", F.lit(None).cast("string"))
-              .when(s == 429, F.coalesce(F.col("reset_seconds"), F.lit("unknown")))
-              .when(s.isNull(), F.col("error"))
-              .otherwise(F.substring(F.col("body"), 1, DETAIL_CHARS)))
+    return (F.when(s == 200, F.lit(None).cast("string"))
+            .when(s == 429, F.coalesce(F.col("reset_seconds"), F.lit("unknown")))
+            .when(s.isNull(), F.col("error"))
+            .otherwise(F.substring(F.col("body"), 1, DETAIL_CHARS)))
+
+
+def triage_responses(fetch_log: DataFrame) -> DataFrame:
+    """Label each distinct response accept, retry or fail with an operator's detail."""
     return distinct_responses(fetch_log.select(
-        "request_id", "league", "season", "resource", "status_code", d.alias("decision"),
-        detail.alias("detail")))
+        "request_id", "league", "season", "resource", "status_code",
+        decision(F.col("status_code")).alias("decision"), response_detail().alias("detail")))
 
 
 def shape_problem(resource: Column, v: Column) -> Column:

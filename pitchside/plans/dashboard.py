@@ -1,66 +1,82 @@
-"""The published report: league overview, standings, team view and player view.
+"""The published report, one table that a BI tool filters by page and season.
 
-Each page is an aggregate over the marts; pages share one long layout
-(page, competition, season, subject, measure, value) so the report is a
-single table a BI tool can filter by page and slice by competition and
-season.
+Every page is one of the library's questions in a common long layout: page, competition,
+season, subject (a team or player), item (what a row is about besides its subject, such
+as a matchday or an opponent), measure and value.  The pages read matches once per match
+id and teams and players once per id, so a match listed in two files counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.results import is_played
+from pitchside.operators import analytics as A
+from pitchside.operators.season_tables import season_scorer_table, standings_progression
 
-REPORT_COLUMNS = ["page", "competition_key", "season_key", "subject_key", "subject_name",
+REPORT_COLUMNS = ["page", "competition_id", "season_id", "subject_id", "subject_name", "item",
                   "measure", "value"]
 
 
-def _long(df: DataFrame, page: str, subject_key, subject_name, measures: list[str]) -> DataFrame:
+def _page(df: DataFrame, page: str, measures: list[str], subject: str | None = None,
+          item: Column | None = None) -> DataFrame:
+    none = F.lit(None)
     return df.select(
-        F.lit(page).alias("page"), "competition_key", "season_key",
-        subject_key.alias("subject_key"), subject_name.alias("subject_name"),
+        F.lit(page).alias("page"), "competition_id", "season_id",
+        (F.col(subject) if subject else none).cast("int").alias("subject_id"),
+        (item if item is not None else none).cast("string").alias("item"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                            for m in measures])))
 
 
-def dashboard_report(t) -> DataFrame:
-    """All report pages from the warehouse tables ``t`` (a name -> DataFrame getter)."""
-    fm = t["fct_matches"]
-    played = is_played(F.col("match_status"), F.col("home_team_score"), F.col("away_team_score"))
-    overview = fm.groupBy("competition_key", "season_key").agg(
-        F.count("*").alias("matches"), F.count_if(played).alias("played_matches"),
-        F.sum(F.when(played, F.col("home_team_score") + F.col("away_team_score"))).alias("goals"))
-    overview = overview.withColumn("goals_per_match", F.try_divide(
-        F.col("goals").cast("double"), F.nullif(F.col("played_matches"), F.lit(0)).cast("double")))
-    names = t["dim_teams"].groupBy("team_key").agg(F.min("team_name").alias("team_name"))
-    standings = (t["fct_standings"].where(F.col("type") == "TOTAL")
-                 .join(names, "team_key", "left"))
-    team_view = t["fct_team_matches"].groupBy("competition_key", "season_key", "team_key").agg(
-        F.count_if(F.col("result") == "Win").alias("wins"),
-        F.count_if(F.col("result") == "Draw").alias("draws"),
-        F.count_if(F.col("result") == "Loss").alias("losses"),
-        F.sum(F.when(F.col("result").isin("Win", "Draw", "Loss"), F.col("team_score"))).alias("goals_for"),
-        F.sum(F.when(F.col("result").isin("Win", "Draw", "Loss"), F.col("opponent_score")))
-        .alias("goals_against")).join(names, "team_key", "left")
-    players = t["dim_players"].groupBy("player_key").agg(F.min("player_name").alias("player_name"))
-    player_view = (t["fct_scorers"].groupBy("competition_key", "season_key", "player_key").agg(
-        F.sum("goals").alias("goals"), F.sum("assists").alias("assists"),
-        F.sum("played_matches").alias("played_matches"))
-        .join(players, "player_key", "left"))
-    pages = [
-        _long(overview, "league_overview", F.lit(None).cast("string"), F.lit(None).cast("string"),
-              ["matches", "played_matches", "goals", "goals_per_match"]),
-        _long(standings, "standings", F.col("team_key"), F.col("team_name"),
+def dashboard_report(latest: DataFrame, t, staging: dict[str, DataFrame]) -> DataFrame:
+    """All report pages from the latest matches, the warehouse tables ``t`` and staging."""
+    members, scorers = t["int_player_team_season"], t["int_scorers"]
+    scorer_table = season_scorer_table(staging["teams"], staging["scorers"])
+    scorer_table = scorer_table.withColumn("contributions", F.col("goals") + F.col("assists")).withColumn(
+        "contributions_per_match", F.try_divide(F.col("contributions"), F.col("played_matches")))
+    squads = A.squad_performance(members, scorers).groupBy(
+        "competition_id", "season_id", "team_id", "player_id").agg(
+        *[F.max(m).alias(m) for m in ("played_matches", "goals", "assists")])
+    history = A.team_match_history(latest)
+    team_pages = [
+        _page(A.one_total_row(t["int_standings"]), "standings",
               ["team_position", "played_games", "won", "draw", "lost", "points", "goals_for",
-               "goals_against", "goals_difference"]),
-        _long(team_view, "team_view", F.col("team_key"), F.col("team_name"),
-              ["wins", "draws", "losses", "goals_for", "goals_against"]),
-        _long(player_view, "player_view", F.col("player_key"), F.col("player_name"),
-              ["played_matches", "goals", "assists"]),
+               "goals_against", "goals_difference"], "team_id"),
+        _page(standings_progression(latest), "standings_by_matchday", ["position", "points"], "team_id",
+              F.col("matchday")),
+        _page(A.team_season_trend(t["int_standings"], t["int_seasons"]), "positions_across_seasons",
+              ["team_position", "position_change", "points", "points_change"], "team_id", F.col("season_year")),
+        _page(A.team_results(latest), "team_view",
+              ["wins", "draws", "losses", "goals_for", "goals_against"], "team_id"),
+        _page(history, "match_history", ["team_score", "opponent_score"], "team_id", F.concat_ws(
+            " ", "match_date", "home_away", F.lit("match"), "match_id", "result")),
+    ]
+    player_pages = [
+        _page(scorer_table, "scorers",
+              ["rank", "played_matches", "goals", "assists", "penalties", "contributions",
+               "contributions_per_match"], "player_id", F.col("player_position")),
+        _page(A.player_competition_history(scorers), "competition_history",
+              ["played_matches", "goals", "assists", "ratio"], "player_id", F.concat(F.lit("team "), "team_id")),
+        _page(squads, "squad_performance", ["played_matches", "goals", "assists"], "player_id",
+              F.concat(F.lit("team "), "team_id")),
+    ]
+    season_pages = [
+        _page(A.overview_kpis(latest, members), "league_overview",
+              ["played_matches", "goals", "goals_per_match", "teams", "players"]),
+        _page(A.goals_by_matchday(latest), "goals_by_matchday", ["played_matches", "goals"],
+              item=F.col("match_matchday")),
     ]
-    out = pages[0]
-    for p in pages[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+
+    def named(pages: list[DataFrame], names: DataFrame, key: str, name: str) -> DataFrame:
+        names = names.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("subject_id")).agg(
+            F.min(name).alias("subject_name"))
+        return reduce(DataFrame.unionByName, pages).join(names, "subject_id", "left")
+
+    return (named(team_pages, t["int_teams"], "team_id", "team_name")
+            .unionByName(named(player_pages, t["int_players"], "player_id", "player_name"))
+            .unionByName(reduce(DataFrame.unionByName, season_pages)
+                         .withColumn("subject_name", F.lit(None).cast("string")))
+            .select(*REPORT_COLUMNS))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import analytics as A
 from pitchside.operators import entities as E
+from pitchside.operators import follow_up as U
 from pitchside.operators import ingest as I
 from pitchside.operators import quality as Q
+from pitchside.operators import season_tables as T
 from pitchside.operators import staging_reports as R
 from pitchside.plans import warehouse as W
 from pitchside.session import configure, job_dir
@@ -172,6 +174,11 @@ def standings_from_matches(spark: SparkSession, root: str) -> DataFrame:
     return A.standings_from_matches(_latest(spark, root))
 
 
+def standings_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's cumulative points and position after every matchday."""
+    return T.standings_progression(_latest(spark, root))
+
+
 def home_away_split(spark: SparkSession, root: str) -> DataFrame:
     """Home against away results per competition and season."""
     return A.home_away_split(_latest(spark, root))
@@ -253,6 +260,12 @@ def top_contributors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return A.top_contributors(_tables(spark, root)["int_scorers"], k)
 
 
+def season_scorer_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every scorer's output per competition and season, with name, position and rank."""
+    staging = _staging(spark, root)
+    return T.season_scorer_table(staging["teams"], staging["scorers"])
+
+
 def player_season_trend(spark: SparkSession, root: str) -> DataFrame:
     """Goals and assists per player and season year with the change since the last."""
     configure(spark)
@@ -365,6 +378,26 @@ def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     return I.stale_overwrites(read_fetch_log(spark, root), st)
 
 
+def retry_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose latest response has to be tried again."""
+    configure(spark)
+    return U.retry_queue(read_fetch_log(spark, root))
+
+
+def backfill_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that load the configured seasons missing from staging."""
+    configure(spark)
+    return U.backfill_manifest(read_league_config(spark, root), read_all_staging(spark, root))
+
+
+def extraction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What every day's run received and did per source file, written as a table that
+    a second audit of the same log replaces by the same rows."""
+    configure(spark)
+    audit = U.extraction_audit(read_fetch_log(spark, root), read_all_staging(spark, root))
+    return W.materialize(audit, job_dir(spark, "extraction_audit", root), "reports", "extraction_audit")
+
+
 # ---------------------------------------------------------------- streams over the response log
 
 def _stream_job(name, fn):
@@ -443,6 +476,6 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report pages over the marts built from the staging tables."""
+    """The report pages: leagues, standings, teams, matches, scorers and squads."""
     from pitchside.plans.dashboard import dashboard_report as run
-    return run(_tables(spark, root))
+    return run(_latest(spark, root), _tables(spark, root), _staging(spark, root))
