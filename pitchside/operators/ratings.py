@@ -3,16 +3,17 @@
 Inputs are the de-duplicated matches (``latest_matches``).  The power score
 is a damped power iteration over a results graph, run as DataFrame joins
 with the lineage cut by ``checkpoint()`` every few steps.  Elo is a
-sequential recurrence: matches are split into connected components of the
-team graph (teams that never meet, directly or through others, cannot
-affect each other's ratings) and each component is replayed in kick-off
-order inside one grouped pandas task.  The outcome model is a multinomial
-logistic regression on features from strictly earlier matches.
+sequential recurrence, replayed month by month: teams that don't meet within a
+month, directly or through others, cannot affect each other's ratings in it, so
+a month's groups of teams are replayed in parallel and the ratings carried on.
+The outcome model is a multinomial logistic regression on features from strictly
+earlier matches.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.ordering import global_rank
+from pitchside.session import shared_dir
 
 # Functions of this module run inside Python tasks; ship them by value so executors
 # need not have the package installed.
@@ -75,19 +77,26 @@ def team_components(edges: DataFrame, check_every: int = 2) -> DataFrame:
 
 # ---------------------------------------------------------------- Elo
 
+_RATINGS = "team_id int, rating double, matches bigint, last_match_at timestamp"
+
+
 def _replay_elo(batches):
-    """Walk one partition's matches in kick-off order, keeping one rating per team.
+    """Walk one partition of a month, keeping one rating per team.
 
-    Components are disjoint, so the matches of several components may share a
-    partition; each component's own matches arrive in order.
+    Rows without an away team come first and give a team's rating so far; the month's
+    matches follow in kick-off order.  Groups of teams are disjoint, so several may
+    share a partition.
     """
     rating: dict[int, float] = {}
     count: dict[int, int] = {}
     last: dict[int, object] = {}
     for pdf in batches:
-        for h, a, hs, as_, t in zip(pdf["home_team_id"].to_numpy(), pdf["away_team_id"].to_numpy(),
-                                    pdf["home_team_score"].to_numpy(),
-                                    pdf["away_team_score"].to_numpy(), pdf["kickoff"]):
+        for h, a, hs, as_, t, r, n in zip(*(pdf[c].to_numpy() for c in (
+                "home_team_id", "away_team_id", "home_team_score", "away_team_score")),
+                pdf["kickoff"], pdf["rating"], pdf["matches"]):
+            if a != a:  # no away team
+                rating[h], count[h], last[h] = r, int(n), t
+                continue
             rh = rating.get(h, ELO_START)
             ra = rating.get(a, ELO_START)
             expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
@@ -104,26 +113,57 @@ def _replay_elo(batches):
                         "last_match_at": pd.Series([last[t] for t in teams], dtype="datetime64[us, UTC]")})
 
 
-def elo_ratings(latest: DataFrame) -> DataFrame:
+def _by_month(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder from which one month can be read alone."""
+    path = f"{shared_dir(df.sparkSession)}/elo-{uuid.uuid4().hex}/{name}"
+    df.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def elo_ratings(latest: DataFrame, cut_every: int = 6) -> DataFrame:
     """Elo rating of every team after its last played match, replaying all matches in
     kick-off order (then match id), 1500 to start and K = 20.
 
-    Matches are placed by connected component of the team graph, sorted within each
-    partition, and replayed as a stream of batches: a task holds one rating per team,
-    never a whole component's matches, and Spark's sort spills when a partition is
-    large.
+    Months follow one another; within a month, each connected group of teams is replayed
+    on its own, as a stream of sorted rows that starts with the ratings so far.  So the
+    longest sequential work is one group's matches of each month, however many leagues
+    are linked over the years, and a task holds one rating per team.  The lineage is cut
+    with ``checkpoint()`` every ``cut_every`` months.
     """
-    matches = rated_matches(latest).where(F.col("match_datetime").isNotNull()).select(
+    spark = latest.sparkSession
+    kickoff = F.col("match_datetime")
+    matches = rated_matches(latest).where(kickoff.isNotNull()).select(
         "match_id", "home_team_id", "away_team_id", "home_team_score", "away_team_score",
-        F.col("match_datetime").alias("kickoff"))
-    components = team_components(matches.select(F.col("home_team_id").alias("src"),
-                                                F.col("away_team_id").alias("dst")))
-    tagged = matches.join(components.withColumnRenamed("team_id", "home_team_id"), "home_team_id")
-    slots = latest.sparkSession.sparkContext.defaultParallelism
-    ordered = (tagged.repartition(slots, "component")
-               .sortWithinPartitions("kickoff", "match_id"))
-    return ordered.mapInPandas(
-        _replay_elo, "team_id int, rating double, matches bigint, last_match_at timestamp")
+        kickoff.alias("kickoff"), (F.year(kickoff) * 12 + F.month(kickoff)).alias("month"))
+
+    # A node is a team in a month; team ids are 32-bit, so the two share one number.
+    def node(team: str):
+        return F.col("month").cast("long") * (1 << 32) + F.col(team)
+
+    groups = team_components(matches.select(node("home_team_id").alias("src"),
+                                            node("away_team_id").alias("dst")))
+    month = F.shiftright(F.col("team_id") + (1 << 31), 32)
+    groups = _by_month(groups.select(
+        month.cast("int").alias("month"), (F.col("team_id") - month * (1 << 32)).cast("int").alias("team_id"),
+        F.col("component")), "groups")
+    matches = _by_month(matches.join(groups.withColumnRenamed("team_id", "home_team_id"),
+                                     ["month", "home_team_id"]), "matches")
+
+    ratings = spark.createDataFrame([], _RATINGS)
+    months = sorted(r[0] for r in groups.select("month").distinct().collect())
+    for done, now in enumerate(months, 1):
+        so_far = ratings.join(groups.where(F.col("month") == now).drop("month"), "team_id", "left").select(
+            F.coalesce("component", F.col("team_id").cast("long")).alias("component"),
+            F.col("team_id").alias("home_team_id"), F.col("last_match_at").alias("kickoff"),
+            "rating", "matches")
+        rows = so_far.unionByName(matches.where(F.col("month") == now).drop("month"),
+                                  allowMissingColumns=True)
+        ratings = (rows.repartition("component")
+                   .sortWithinPartitions(F.col("away_team_id").isNotNull(), "kickoff", "match_id")
+                   .mapInPandas(_replay_elo, _RATINGS))
+        if done % cut_every == 0:
+            ratings = ratings.checkpoint()
+    return ratings
 
 
 # ---------------------------------------------------------------- power score
