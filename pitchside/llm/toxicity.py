@@ -101,6 +101,15 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic",
             .select("sequence", "evidence"))
 
 
+def with_distinct_words(df: DataFrame, text: str = "text") -> DataFrame:
+    """Replace each text by its different words in lower case, which is all that ``fit`` counts."""
+    def reduced(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(dict.fromkeys(_WORD.findall((t or "").lower())))
+                         for t in texts.to_pylist()], pa.string())
+
+    return df.withColumn(text, F.arrow_udf(reduced, "string")(F.col(text)))
+
+
 def _word_evidence(word: str, model: dict[str, float], order: int) -> float:
     return sum(model.get(s, 0.0) for s in _sequences(word, order))
 
@@ -143,12 +152,16 @@ def _held_out(key: Column) -> Column:
 
 
 def document_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The model of a folder's labelled documents, without the held-out fifth."""
+    """The model of a folder's labelled documents, without the held-out fifth.
+
+    There may be as many labels as documents, so both are dealt by key; only the
+    different words of a text are moved.
+    """
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(
         ~_held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     texts = read(spark, folder, "documents").select("doc_id", "text").where(
         ~_held_out(F.col("doc_id")))
-    return fit(texts.join(labels, "doc_id"))
+    return fit(with_distinct_words(texts).join(labels.hint("merge"), "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert all(zlib.crc32(str(k).encode()) % 5 == 0 for k in scored.doc_id)
 
 
+def test_distinct_words_teach_the_same_model(spark):
+    frame = spark.createDataFrame(
+        [("You FOOL, you fool! Çà et là", 1), ("what a fool's errand", 1), ("a fine fine day", 0),
+         ("İstanbul ΟΔΟΣ 12x_y", 0), (None, 0), ("", 1)], "text string, toxic int")
+    whole, reduced = (sorted(map(tuple, toxicity.fit(f).collect()))
+                      for f in (frame, toxicity.with_distinct_words(frame)))
+    assert whole == reduced and whole
+
+
 def test_toxicity_of_odd_texts(spark):
     learnt = toxicity.fit(spark.createDataFrame(
         [("you absolute fool", 1), ("what a fool", 1), ("a fine day", 0), ("what a day", 0), (None, None)],
