@@ -23,7 +23,8 @@ PERIOD = 1000
 # Weights when none are given: source size to this power, so that small sources
 # come more often than their size alone would bring them.
 TEMPERING = 0.7
-_NUMBERED_ROWS = 50_000
+# A source is numbered in this many hash ranges for each so many rows.
+_RANGES, _RANGED_ROWS = 64, 400_000
 
 
 def period_slots(weights: dict, period: int = PERIOD) -> dict:
@@ -78,7 +79,7 @@ def mix(df: DataFrame, weights: dict | None = None, key: str = "doc_id", source:
     plan = F.create_map(*[F.lit(x) for s, t in turns.items() for x in (s, t)]) if turns else (
         F.expr("cast(map() as map<string,array<int>>)"))
 
-    ranges = 8 * (max(sizes.values(), default=0) // _NUMBERED_ROWS + 1)
+    ranges = _RANGES * (max(sizes.values(), default=0) // _RANGED_ROWS + 1)
     hashed = F.xxhash64(F.col(key))
     rows = rows.withColumn("_range", F.pmod(F.shiftright(hashed, 20), F.lit(ranges)))
     earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
