@@ -11,20 +11,25 @@ of a known insult is still recognised by its stem.
 A word's evidence is the difference of its two log-likelihoods.  A text adds up what its
 different words show beyond ``CHANCE``, which ordinary words reach by accident, and
 divides by the square root of its length, as such accidents grow with it.
+
+The model, the words and their evidence are tables dealt by key, so none of them has to
+fit in one machine's memory.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from pitchside.llm.tables import read
+from pitchside.llm.tables import materialise, read
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -35,9 +40,12 @@ CHANCE = 2.0
 EVEN = 0.55
 EXTRA_WORDS = 20
 STEEPNESS = 6.0
-# The model sent to the tasks holds at most this many letter sequences, those with
-# the most evidence first; every other sequence is as likely in either class.
-MAX_SEQUENCES = 400_000
+# Tasks get one bit for each hash of a word with excess evidence.  It only saves moving
+# words without any: a word that shares a bit is looked up and not found.
+_BITS = 1 << 24
+# A word with excess evidence is kept so many times, as many texts may ask for it.
+_COPIES = 16
+_LONGEST_NAME = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
 _START, _END = "^", "$"
@@ -50,12 +58,11 @@ def _sequences(word: str, order: int) -> list[str]:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic",
-        order: int = ORDER, max_sequences: int = MAX_SEQUENCES) -> DataFrame:
+        order: int = ORDER) -> DataFrame:
     """(sequence, evidence): log of toxic over ordinary probability of each last letter.
 
     ``labelled`` holds texts with label 1 or 0.  A word counts once per text, so a text
-    repeating it proves no more.  All labelled texts are counted; only the final
-    table is bounded, by ``max_sequences``.
+    repeating it proves no more.  Sequences that are as likely in either class are left out.
     """
     def counted(batches):
         for batch in batches:
@@ -95,10 +102,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic",
         return F.when(F.col(f"all{c}") > 0, known).otherwise(F.col("shared"))
 
     evidence = F.log(probability(1) / probability(0))
-    return (seen.select("sequence", evidence.alias("evidence"),
-                        (F.abs(evidence) * (F.col("n0") + F.col("n1"))).alias("weight"))
-            .where("weight > 0").orderBy(F.desc("weight"), "sequence").limit(max_sequences)
-            .select("sequence", "evidence"))
+    return seen.select("sequence", evidence.alias("evidence")).where("evidence != 0")
 
 
 def with_distinct_words(df: DataFrame, text: str = "text") -> DataFrame:
@@ -110,40 +114,93 @@ def with_distinct_words(df: DataFrame, text: str = "text") -> DataFrame:
     return df.withColumn(text, F.arrow_udf(reduced, "string")(F.col(text)))
 
 
-def _word_evidence(word: str, model: dict[str, float], order: int) -> float:
-    return sum(model.get(s, 0.0) for s in _sequences(word, order))
+def _name(word: str) -> str:
+    """The word itself, or a digest in place of a very long one; words have no digits."""
+    return word if len(word) <= _LONGEST_NAME else hashlib.sha256(word.encode()).hexdigest()
+
+
+def word_excess(texts: DataFrame, model: DataFrame, text: str = "text", order: int = ORDER) -> DataFrame:
+    """(word, excess): all words of the texts whose evidence exceeds ``CHANCE``, by how much."""
+    def different(batches):
+        seen: set[str] = set()
+        for batch in batches:
+            words = set()
+            for body in batch.column(0).to_pylist():
+                words.update(_WORD.findall((body or "").lower()))
+            words -= seen
+            yield pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.string())})
+            seen = words if len(seen) > 500_000 else seen | words
+
+    def cut(batches):
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                times = Counter(_sequences(word, order))
+                yield pa.RecordBatch.from_pydict({
+                    "word": [_name(word)] * len(times), "sequence": list(times),
+                    "times": pa.array(times.values(), pa.int32())})
+
+    words = texts.select(text).mapInArrow(different, "word string").distinct()
+    return (words.mapInArrow(cut, "word string, sequence string, times int")
+            .join(model.hint("merge"), "sequence")
+            .groupBy("word").agg((F.sum(F.col("times") * F.col("evidence")) - CHANCE).alias("excess"))
+            .where("excess > 0"))
 
 
-def with_toxicity(df: DataFrame, model: DataFrame, text: str = "text",
-                  order: int = ORDER, name: str = "toxicity") -> DataFrame:
+def with_toxicity(df: DataFrame, model: DataFrame, text: str = "text", order: int = ORDER,
+                  name: str = "toxicity", key: str = "doc_id") -> DataFrame:
     """Add a score from 0 to 1; 0.5 and more means that the toxic label is likelier.
 
     The whole text is read.  A text without words, NULL included, has no evidence
-    for either class and scores close to 0.  All columns are kept; one that already
-    has the score's name is replaced.
+    for either class and scores close to 0.  All rows and columns are kept; one that
+    already has the score's name is replaced.  ``key`` spreads the rows and may repeat or
+    be NULL.
     """
     df = df.drop(name)
-    rows = model.toArrow()  # bounded by ``max_sequences``
-    known = df.sparkSession.sparkContext.broadcast(
-        dict(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())))
-
-    def scored(batches):
-        seen: dict[str, float] = {}  # excess evidence by word
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    excess = materialise(word_excess(df, model, text, order))
+    bit = F.crc32(F.col("word").cast("binary")) % _BITS + 1  # bitmaps number from 1
+    bits = np.zeros(_BITS // 8, dtype=np.uint8)
+    for bucket, held in (excess.groupBy(F.bitmap_bucket_number(bit))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
+        bits[(bucket - 1) * len(held):bucket * len(held)] = np.frombuffer(held, dtype=np.uint8)
+    known = df.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+    def asked(batches):
+        held = known.value
+        seen: dict[str, str | None] = {}  # names of the words to look up
         for batch in batches:
-            excess = []
-            for body in batch.column(text).to_pylist():
+            rows, lengths, names = [], [], []
+            for i, body in enumerate(batch.column("text").to_pylist()):
                 found = _WORD.findall((body or "").lower())
-                words = set(found)
-                for word in [w for w in words if w not in seen]:
-                    seen[word] = max(0.0, _word_evidence(word, known.value, order) - CHANCE)
-                excess.append(sum(map(seen.__getitem__, words)) / (len(found) + EXTRA_WORDS) ** 0.5)
+                for word in set(found):
+                    if word not in seen:
+                        called = _name(word)
+                        at = zlib.crc32(called.encode()) % _BITS
+                        seen[word] = called if held[at >> 3] >> (at & 7) & 1 else None
+                    if seen[word] is not None:
+                        rows.append(i)
+                        lengths.append(len(found))
+                        names.append(seen[word])
                 if len(seen) > 500_000:
                     seen.clear()
-            score = 1 / (1 + np.exp(-STEEPNESS * (np.array(excess, dtype=float) - EVEN)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)],
-                                             [*batch.schema.names, name])
-
-    return df.mapInArrow(scored, StructType([*df.schema.fields, StructField(name, DoubleType())]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_row").take(pa.array(rows, pa.int64())), pa.array(lengths, pa.int32()),
+                 pa.array(names, pa.string())], ["_row", "_length", "word"])
+
+    texts = df.select(row.alias("_row"), F.col(text).alias("text"))
+    words = texts.mapInArrow(asked, StructType([
+        texts.schema["_row"], StructField("_length", IntegerType()), StructField("word", StringType())]))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
+    # Rows that agree in key and text are looked up together, so each word counts once.
+    shown = (words.withColumn("_copy", F.pmod(F.hash("_row"), F.lit(_COPIES)))
+             .join(excess.withColumn("_copy", copy).hint("merge"), ["word", "_copy"])
+             .groupBy("_row").agg(F.collect_set(F.struct("word", "excess")).alias("_words"),
+                                  F.first("_length").alias("_length"))
+             .select("_row", (F.aggregate("_words", F.lit(0.0), lambda total, w: total + w["excess"])
+                              / F.sqrt(F.col("_length") + EXTRA_WORDS)).alias("_shown")))
+    score = 1 / (1 + F.exp(-STEEPNESS * (F.coalesce("_shown", F.lit(0.0)) - EVEN)))
+    return (df.withColumn("_row", row).join(shown.hint("merge"), "_row", "left")
+            .select(*df.columns, score.alias(name)))
 
 
 def _held_out(key: Column) -> Column:

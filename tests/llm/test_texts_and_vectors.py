@@ -59,6 +59,29 @@ def test_toxicity_of_odd_texts(spark):
     assert toxicity.with_toxicity(frame, nothing).count() == 3
 
 
+def test_every_sequence_of_a_large_model_counts(spark):
+    # A made-up model of 456,976 frequent sequences and a few rare ones with less evidence.
+    letters = [chr(c) for c in range(97, 123)]
+    many = spark.createDataFrame([(a,) for a in letters], "a string")
+    for name in "bcd":
+        many = many.crossJoin(spark.createDataFrame([(x,) for x in letters], f"{name} string"))
+    model = many.selectExpr("concat(a, b, c, d, 'q') AS sequence", "9.0D AS evidence").unionByName(
+        spark.createDataFrame([(s, 1.5) for s in toxicity._sequences("žluťák", 5)],
+                              "sequence string, evidence double"))
+    frame = spark.createDataFrame(
+        [(1, "žluťák"), (None, "Žluťák a žluťák"), (None, "Žluťák a žluťák"), (2, "a"), (2, "ž" * 60)],
+        "doc_id long, text string")
+    rows = toxicity.with_toxicity(frame, model).collect()
+    excess = 7 * 1.5 - toxicity.CHANCE
+
+    def expected(words):
+        return 1 / (1 + np.exp(-6 * (excess / (words + 20) ** 0.5 - toxicity.EVEN)))
+
+    assert len(rows) == 5
+    for r in rows:
+        assert r.toxicity == pytest.approx(expected({"žluťák": 1, "Žluťák a žluťák": 3}.get(r.text, 1e99)))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu, menu</a></nav>
 <div class="cookie-notice"><p>We use cookies, and more, and more, and more.</p></div>
 <div id=wrap><div class=story><h1>Head &amp; line</h1><p>First,  part<br>goes <b>on</b>, here.
