@@ -1,62 +1,66 @@
 """Mix sources to target weights by fair scheduling.
 
 Every source's rows are dealt into blocks of equal size, and the mixed order is a
-sequence of slots that take one block each.  A source with weight w owes its j-th
+sequence of slots that take one block each.  A source with share w owes its j-th
 block between slot j / w (release time) and slot (j + 1) / w (deadline).  In each slot
 the released block with the earliest deadline goes next, so after any number of slots
 each source is less than one block away from its exact share, as long as it has rows.
 
-Weights are whole numbers of slots in a period, so one period is scheduled and then
-repeated; it has ``PERIOD`` slots whatever the size of the data.  A source that runs
-out leaves its slots empty; every row gets exactly one place.
+Shares are exact fractions and every block has its own slot, so no error adds up.  A
+source that runs out leaves its slots empty; every row gets exactly one place.  Only
+the blocks are scheduled in one place, at one number each; rows stay distributed.
 """
 
 from __future__ import annotations
 
+from array import array
+from fractions import Fraction
+from heapq import heappop, heappush
+from math import lcm
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.tables import read
 
 BLOCK_ROWS = 64
-PERIOD = 1000
 # Weights when none are given: source size to this power, so that small sources
 # come more often than their size alone would bring them.
 TEMPERING = 0.7
 # A source is numbered in this many hash ranges for each so many rows.
 _RANGES, _RANGED_ROWS = 64, 400_000
-
-
-def period_slots(weights: dict, period: int = PERIOD) -> dict:
-    """Whole slots per source in a period: largest remainders, at least one each."""
-    weights = {s: w for s, w in weights.items() if w > 0}
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources don't fit in a period of {period} slots")
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    left = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in left[:period - sum(slots.values())]:
-        slots[s] += 1
+_UNLISTED = 1 << 60
+
+
+def schedule(weights: dict, blocks: dict) -> dict:
+    """The slot of each block of each source, by earliest deadline among released blocks."""
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0 and blocks.get(s)}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(parts.values())
+    slots = {s: array("q") for s in parts}
+    names = sorted(parts, key=str)
+    waiting = [(0, i) for i in range(len(names))]  # by release time
+    released: list[tuple[int, int]] = []  # by deadline
+    now = 0
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            i = heappop(waiting)[1]
+            heappush(released, (-(-(len(slots[names[i]]) + 1) * total // parts[names[i]]), i))
+        i = heappop(released)[1]
+        turns = slots[names[i]]
+        turns.append(now)
+        now += 1
+        if len(turns) < blocks[names[i]]:
+            heappush(waiting, (len(turns) * total // parts[names[i]], i))
     return slots
 
 
-def schedule(slots: dict) -> list:
-    """The source of each slot of one period, by earliest deadline among released blocks."""
-    period = sum(slots.values())
-    done = dict.fromkeys(slots, 0)
-    order = []
-    for now in range(period):
-        released = [s for s in slots if done[s] < slots[s] and done[s] * period // slots[s] <= now]
-        turn = min(released, key=lambda s: (-(-(done[s] + 1) * period // slots[s]), str(s)))
-        done[turn] += 1
-        order.append(turn)
-    return order
-
-
 def mix(df: DataFrame, weights: dict | None = None, key: str = "doc_id", source: str = "source",
-        block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``slot`` and ``place``: sorted by them, the rows are mixed to the target weights.
 
     ``weights`` gives a positive weight for each source (None names the rows without a
@@ -69,33 +73,39 @@ def mix(df: DataFrame, weights: dict | None = None, key: str = "doc_id", source:
     columns = df.columns
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     rows = df.withColumn("_source", named)
-    label = {s: "" if s is None else f"={s}" for s in weights or {}}
-    sizes = {r[0]: r[1] for r in rows.groupBy("_source").count().limit(period + 1).collect()}
-    wanted = ({label[s]: w for s, w in weights.items() if label[s] in sizes} if weights
+    sizes = {r[0]: r[1] for r in rows.groupBy("_source").count().collect()}
+    wanted = ({"" if s is None else f"={s}": w for s, w in weights.items()} if weights
               else {s: n ** TEMPERING for s, n in sizes.items()})
-    turns: dict = {}
-    for slot, s in enumerate(schedule(period_slots(wanted, period)) if wanted else []):
-        turns.setdefault(s, []).append(slot)
-    plan = F.create_map(*[F.lit(x) for s, t in turns.items() for x in (s, t)]) if turns else (
-        F.expr("cast(map() as map<string,array<int>>)"))
+    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
+    turns = schedule(wanted, blocks)
+    last = _UNLISTED
+    for s in sorted(blocks.keys() - turns.keys()):
+        turns[s] = array("q", range(last, last + blocks[s]))
+        last += blocks[s]
+    plan = df.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array(list(turns), pa.string()),
+        "_slots": pa.array([memoryview(t) for t in turns.values()], pa.list_(pa.int64()))}))
+    plan = plan.select("_source", F.posexplode("_slots").alias("_block", "_slot"))
 
     ranges = _RANGES * (max(sizes.values(), default=0) // _RANGED_ROWS + 1)
     hashed = F.xxhash64(F.col(key))
     rows = rows.withColumn("_range", F.pmod(F.shiftright(hashed, 20), F.lit(ranges)))
     earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("_source", "_range").count().select(
-        "_source", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = rows.groupBy("_source", "_range").count().withColumn(
+        "_offset", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    # Each range gets the slots of the blocks that it has rows of; later blocks have later slots.
+    first = F.floor(F.col("_offset") / block_rows)
+    end = F.floor((F.col("_offset") + F.col("count") - 1) / block_rows)
+    offsets = (offsets.withColumn("_block", F.explode(F.sequence(first, end)))
+               .join(plan, ["_source", "_block"])
+               .groupBy("_source", "_range").agg(F.first("_offset").alias("_offset"),
+                                                 F.sort_array(F.collect_list("_slot")).alias("_slots")))
     within = Window.partitionBy("_source", "_range").orderBy(hashed, key)
     number = F.col("_number") + F.col("_offset")
-    block = F.floor(number / block_rows)
-    own = F.col("_turns")
-    slot = F.when(own.isNull(), F.lit(1 << 60) + block).otherwise(
-        F.floor(block / F.size(own)) * period
-        + F.element_at(own, (block % F.size(own) + 1).cast("int")))
+    block = F.floor(number / block_rows) - first
     return (rows.withColumn("_number", F.row_number().over(within) - 1)
             .join(offsets, ["_source", "_range"])
-            .withColumn("_turns", F.try_element_at(plan, F.col("_source")))
-            .select(*columns, slot.cast("long").alias("slot"),
+            .select(*columns, F.element_at("_slots", (block + 1).cast("int")).alias("slot"),
                     (number % block_rows).cast("long").alias("place")))
 
 

@@ -122,19 +122,24 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-def test_schedule_stays_within_one_block():
-    slots = mixing.period_slots({"a": 61, "b": 25, "c": 9, None: 4, "e": 0.001}, 200)
-    order, done = mixing.schedule(slots), dict.fromkeys(slots, 0)
-    assert sum(slots.values()) == 200 == len(order)
-    for now, source in enumerate(order, 1):
+@pytest.mark.parametrize("weights", [
+    {"a": 61, "b": 25, "c": 9, None: 4, "e": 0.001},
+    {"big": 10_000 ** 0.7, **{f"s{i}": 1_000 ** 0.7 for i in range(19)}}])
+def test_schedule_stays_within_one_block_of_the_given_weights(weights):
+    length = 20_000
+    slots = mixing.schedule(weights, dict.fromkeys(weights, length))
+    order = sorted((slot, s) for s, turns in slots.items() for slot in turns)[:length]
+    done, total = dict.fromkeys(weights, 0), sum(weights.values())
+    for now, (slot, source) in enumerate(order, 1):
+        assert slot == now - 1
         done[source] += 1
-        assert all(abs(done[s] - now * slots[s] / 200) < 1 for s in slots)
+        assert all(abs(done[s] - now * w / total) < 1 for s, w in weights.items())
 
 
 def test_mixing_places_every_row_once(spark):
     rows = [(i, "big" if i % 3 else "small") for i in range(3000)] + [(5000, None), (None, "big")]
     mixed = mixing.mix(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, source string, slot int"),
-                       {"big": 1, "small": 1}, block_rows=10, period=10).toPandas()
+                       {"big": 1, "small": 1}, block_rows=10).toPandas()
     assert len(mixed) == len(rows) and not mixed.duplicated(["slot", "place"]).any()
     first = mixed[mixed.slot < 100]
     assert abs((first.source == "big").mean() - 0.5) < 0.02
