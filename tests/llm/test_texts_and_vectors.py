@@ -136,6 +136,15 @@ def test_schedule_stays_within_one_block_of_the_given_weights(weights):
         assert all(abs(done[s] - now * w / total) < 1 for s, w in weights.items())
 
 
+def test_mixing_many_sources(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "concat('s', id % 1500) AS source")
+    mixed = mixing.mix(rows, block_rows=1).toPandas()
+    assert sorted(mixed.slot) == list(range(6000)) and mixed[mixed.slot < 1500].source.nunique() == 1500
+    given = mixing.mix(rows, {"s7": 1, "s1400": 1}, block_rows=1).toPandas()
+    assert set(given.sort_values("slot").source[:8]) == {"s7", "s1400"}
+    assert not given.duplicated(["slot", "place"]).any() and len(given) == 6000
+
+
 def test_mixing_places_every_row_once(spark):
     rows = [(i, "big" if i % 3 else "small") for i in range(3000)] + [(5000, None), (None, "big")]
     mixed = mixing.mix(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, source string, slot int"),
