@@ -160,5 +160,9 @@ def test_pipeline_over_odd_tables(spark, odd_dir, ranks_path):
     result = corpus_pipeline.run(spark, odd_dir)
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert 0.5 * documents.count() < result.count() < documents.count()
+    order = result.select("doc_id", "source", "slot", "place").toPandas()
+    assert not order.duplicated(["slot", "place"]).any()
+    again = mixing.mix(result.select("doc_id", "source")).toPandas()
+    assert sorted(order.slot) == sorted(again.slot)
     tokens = byte_bpe.decode(result, byte_bpe.share_ranks(spark, ranks_path)).where("n_tokens > 0").first()
     assert bytes(tokens.decoded).decode()
