@@ -38,14 +38,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's packed token ids, which decode to its text, and their number.
+    """Each document's packed token ids, their number, and a digest of the text they decode to.
 
     Sorted by ``slot`` and ``place``, the documents are in mixed order, however the table is read.
     """
     ranks = byte_bpe.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
-    return byte_bpe.encode(mixing.mix(docs), ranks).select(
+    coded = byte_bpe.encode(mixing.mix(docs), ranks).drop("text")
+    return byte_bpe.decode(coded, ranks).select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids", "slot", "place")
+        "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"), "slot", "place")
 
 
 STAGES = [

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import zlib
@@ -166,3 +167,4 @@ def test_pipeline_over_odd_tables(spark, odd_dir, ranks_path):
     assert sorted(order.slot) == sorted(again.slot)
     tokens = byte_bpe.decode(result, byte_bpe.share_ranks(spark, ranks_path)).where("n_tokens > 0").first()
     assert bytes(tokens.decoded).decode()
+    assert hashlib.sha256(tokens.decoded).hexdigest() == tokens.decoded_sha256
