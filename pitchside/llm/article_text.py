@@ -1,10 +1,14 @@
 """Extract the main text of web pages by scoring the element tree.
 
 Each text block (paragraph, heading, list item, cell) passes points for its length and
-commas to the container around it, and half of them to the next one out; text inside
-links counts against it.  The container with the most points holds the article; its
-siblings are kept if they score well too.  Elements that are never part of an article,
-by their kind, role, or a word in their class or id, are left out with all they hold.
+commas to the container around it, and half as many to each next one out; text inside
+links counts against it.  Wrappers that add no text of their own don't halve them.  The
+container with the most points holds the article; its siblings are kept if they score
+well too.
+
+Elements that are never part of an article, by their kind or role, are left out with all
+they hold.  A form, or a word in a class or id, is only a hint, as page builders wrap whole
+articles in such elements: it counts unless most of the page's points are inside.
 
 Pages are parsed as browsers do in the common cases: unclosed paragraphs and list items
 end at the next block, stray end tags are ignored, and a page may break off anywhere.
@@ -23,6 +27,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pitchside.llm.tables import read
 
 SIBLING_SHARE = 0.2  # of the best container's points
+# Hints are ignored for an element with more than HELD_SHARE of the page's points (a notice
+# may have half, beside a very short article), and on the whole page if they would leave
+# less than LEFT_SHARE.
+HELD_SHARE, LEFT_SHARE = 2 / 3, 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,11 +42,13 @@ _HINTS = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd "
                     "label mark meta link q ruby rt rp s samp small source span strike strong sub sup "
                     "time tt u var wbr picture object embed param track audio video map area".split())
-_NEVER = frozenset("head title nav header footer aside form button menu dialog fieldset".split())
+_NEVER = frozenset("head title nav header footer aside button menu dialog fieldset".split())
 _WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
                    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
                    "navigation newsletter notice notices popup promo promoted related replies respond share "
                    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Readers' own texts can outweigh the article, so an element named just so never holds it.
+_REPLIES = frozenset("comment comments disqus replies respond".split())
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar "
                    "navigation search".split())
 _CONTENT = frozenset("html body main article".split())
@@ -49,28 +59,59 @@ _ENDS = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in _E
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 
 
-def _left_out(tag: str, rest: str) -> bool:
+_KEPT, _HINTED, _THREAD, _OUT = range(4)
+
+
+def _kind(tag: str, rest: str) -> int:
+    """Whether an element is kept, doubtful, a thread of replies, or left out."""
     if tag in _NEVER:
-        return True
+        return _OUT
+    kind = _HINTED if tag == "form" else _KEPT
     if not rest or tag in _CONTENT:
-        return False
+        return kind
     for name, value in _HINTS.findall(rest):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return _OUT
         if name == "role" and value in _ROLES:
-            return True
-        if name in ("class", "id") and not _WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return _OUT
+        if name in ("class", "id"):
+            if not _REPLIES.isdisjoint(value.split()):
+                kind = _THREAD
+            elif not _WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+                kind = max(kind, _HINTED)
+    return kind
+
+
+def _without_hinted(parents: list[int], kinds: list[int], blocks: list[tuple]) -> list[tuple]:
+    """The blocks outside of all elements that hints rule out."""
+    if not any(kinds):
+        return blocks
+    thread = [False] * len(parents)
+    for element, parent in enumerate(parents):  # parents come before their children
+        thread[element] = kinds[element] == _THREAD or parent >= 0 and thread[parent]
+    article = [b for b in blocks if not thread[b[0]]]
+    if not any(worth for _, _, worth in article):
+        article = blocks  # nothing but replies
+    held = [0.0] * len(parents)
+    for element, _, worth in article:
+        held[element] += worth
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    out = [False] * len(parents)
+    for element, parent in enumerate(parents):
+        out[element] = (kinds[element] != _KEPT and held[element] <= HELD_SHARE * held[0]
+                        or parent >= 0 and out[parent])
+    left = [b for b in article if not out[b[0]]]
+    return left if sum(b[2] for b in left) >= LEFT_SHARE * held[0] else article
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, empty if there is none."""
     html = html or ""
-    # Elements by number: tag, parent, left out or not, points.
-    tags, parents, dropped, points = ["#page"], [-1], [False], [0.0]
-    blocks: list[tuple[int, str]] = []
+    # Elements by number: tag, parent, left out or not, what its name hints at.
+    tags, parents, dropped, kinds = ["#page"], [-1], [False], [_KEPT]
+    blocks: list[tuple[int, str, float]] = []  # element, text, points
     stack, pieces, linked, in_link, at = [0], [], 0, False, 0
 
     def end_block() -> None:
@@ -81,13 +122,8 @@ def main_text(html: str | None) -> str:
         element = stack[-1]
         if not text or dropped[element]:
             return
-        blocks.append((element, text))
-        while tags[element] in _PARAGRAPHS and parents[element] > 0:
-            element = parents[element]
         worth = (1 + min(len(text) / 100, 3) + text.count(",")) * max(0.0, 1 - links / len(text))
-        points[element] += worth
-        if parents[element] >= 0:
-            points[parents[element]] += worth / 2
+        blocks.append((element, text, worth))
 
     def add(text: str) -> None:
         nonlocal linked
@@ -133,21 +169,32 @@ def main_text(html: str | None) -> str:
                         break
             tags.append(tag)
             parents.append(stack[-1])
-            dropped.append(dropped[stack[-1]] or _left_out(tag, token["rest"]))
-            points.append(0.0)
+            kinds.append(_kind(tag, token["rest"]))
+            dropped.append(dropped[stack[-1]] or kinds[-1] == _OUT)
             stack.append(len(tags) - 1)
     add(html[at:])
     end_block()
+    blocks = _without_hinted(parents, kinds, blocks)
     if not blocks:
         return ""
 
+    points, held = [0.0] * len(tags), [0] * len(tags)  # held: number of blocks inside
+    for element, _, worth in blocks:
+        points[element] += worth
+        held[element] += 1
+    for element in range(len(tags) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    for element in range(len(tags) - 1, 0, -1):
+        parent = parents[element]
+        whole = tags[element] in _PARAGRAPHS or held[element] in (1, held[parent])
+        points[parent] += points[element] if whole else points[element] / 2
     best = max(range(len(tags)), key=points.__getitem__)
     kept = {best} | {e for e in range(1, len(tags)) if parents[e] == parents[best] and parents[e] > 0
                      and points[e] >= max(2.0, SIBLING_SHARE * points[best])}
     inside = [False] * len(tags)
     for element, parent in enumerate(parents):  # parents come before their children
         inside[element] = element in kept or parent >= 0 and inside[parent]
-    return "\n".join(text for element, text in blocks if inside[element])
+    return "\n".join(text for element, text, _ in blocks if inside[element])
 
 
 def with_main_text(df: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -101,6 +101,13 @@ def test_article_text():
     assert article_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_article_with_wrapped_paragraphs():
+    texts = ["A long first paragraph, with commas, and more, and more.", "Short one.", "Third, and last."]
+    wrapped = "".join(f"<div><div><p>{t}</p></div></div>" for t in texts)
+    other = "<div><ul><li><a href=x>Other page</a><li><a href=y>Another page</a></ul></div>"
+    assert article_text.main_text(f"<body>{other}<article>{wrapped}</article>") == "\n".join(texts)
+
+
 def test_articles_keep_all_rows_and_columns(spark):
     frame = spark.createDataFrame([(1, PAGE, 2), (2, None, None)], "page_id long, html string, text int")
     rows = article_text.with_main_text(frame).collect()
