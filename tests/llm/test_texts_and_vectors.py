@@ -108,6 +108,17 @@ def test_article_with_wrapped_paragraphs():
     assert article_text.main_text(f"<body>{other}<article>{wrapped}</article>") == "\n".join(texts)
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='elementor-widget-container'", "div class='content-sidebar-wrap'", "form id='aspnetForm'",
+    "div class='post comments-open'"])
+def test_article_in_an_element_with_a_misleading_name(wrapper):
+    article = "<div><p>First, second, third.</p><p>Fourth, fifth.</p></div>"
+    beside = "<div class=sidebar><p>Read this, too.</p></div><form><p>Sign up, now.</p></form>"
+    replies = "<div id=comments>" + "<p>Reader, reader, reader, reader.</p>" * 9 + "</div>"
+    page = f"<body><{wrapper}>{article}{beside}{replies}</{wrapper.split()[0]}>"
+    assert article_text.main_text(page) == "First, second, third.\nFourth, fifth."
+
+
 def test_articles_keep_all_rows_and_columns(spark):
     frame = spark.createDataFrame([(1, PAGE, 2), (2, None, None)], "page_id long, html string, text int")
     rows = article_text.with_main_text(frame).collect()
