@@ -12,8 +12,8 @@ A word's evidence is the difference of its two log-likelihoods.  A text adds up
 different words show beyond ``CHANCE``, which ordinary words reach by accident, and
 divides by the square root of its length, as such accidents grow with it.
 
-The model, the words and their evidence are tables dealt by key, so none of them has to
-fit in one machine's memory.
+The model is a table of any size.  Tasks hold its strongest part and bounds for the rest;
+words that these don't settle are joined to the whole table.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from pitchside.llm.tables import materialise, read
 
@@ -40,9 +40,11 @@ CHANCE = 2.0
 EVEN = 0.55
 EXTRA_WORDS = 20
 STEEPNESS = 6.0
-# Tasks get one bit for each hash of a word with excess evidence.  It only saves moving
-# words without any: a word that shares a bit is looked up and not found.
-_BITS = 1 << 24
+# Tasks get so many sequences as they are, those with the most evidence, and for all others
+# the greatest evidence by hash.  That settles most words on the spot; a word that may
+# exceed ``CHANCE`` by other sequences is looked up in the whole model.
+_SENT = 400_000
+_HASHES = 1 << 22
 # A word with excess evidence is kept so many times, as many texts may ask for it.
 _COPIES = 16
 _LONGEST_NAME = 40
@@ -119,30 +121,54 @@ def _name(word: str) -> str:
     return word if len(word) <= _LONGEST_NAME else hashlib.sha256(word.encode()).hexdigest()
 
 
-def word_excess(texts: DataFrame, model: DataFrame, text: str = "text", order: int = ORDER) -> DataFrame:
-    """(word, excess): all words of the texts whose evidence exceeds ``CHANCE``, by how much."""
-    def different(batches):
-        seen: set[str] = set()
-        for batch in batches:
-            words = set()
-            for body in batch.column(0).to_pylist():
-                words.update(_WORD.findall((body or "").lower()))
-            words -= seen
-            yield pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.string())})
-            seen = words if len(seen) > 500_000 else seen | words
-
+class _Bounds:
+    """Evidence of words from the strongest sequences, with upper bounds for all others."""
+
+    def __init__(self, sent: dict[str, float], others: np.ndarray, order: int):
+        self.sent, self.others, self.order = sent, others, order
+
+    def excess(self, word: str) -> float | None:
+        """Evidence beyond ``CHANCE``, or None if only the whole model can tell."""
+        total, exact = 0.0, True
+        for sequence in _sequences(word, self.order):
+            evidence = self.sent.get(sequence)
+            if evidence is None:
+                evidence = float(self.others[zlib.crc32(sequence.encode()) % _HASHES])
+                if evidence < 0:  # no sequence of the model has this hash
+                    continue
+                exact = False
+            total += evidence
+        return max(0.0, total - CHANCE) if exact or total <= CHANCE else None
+
+
+def _bounds(model: DataFrame, order: int) -> _Bounds:
+    strongest = model.orderBy(F.desc(F.abs("evidence")), "sequence").limit(_SENT).toArrow()
+    sent = dict(zip(strongest.column("sequence").to_pylist(), strongest.column("evidence").to_pylist()))
+    others = np.full(_HASHES, -1, dtype=np.float32)
+    if len(sent) == _SENT:
+        least = min(map(abs, sent.values()))
+        # Those as strong as the weakest one sent may be counted here too, which only loosens a bound.
+        rest = (model.where(F.abs("evidence") <= least)
+                .groupBy((F.crc32(F.col("sequence").cast("binary")) % _HASHES).alias("hash"))
+                .agg(F.greatest(F.max("evidence"), F.lit(0.0)).alias("most")).toArrow())
+        most = rest.column("most").to_numpy().astype(np.float32)
+        others[rest.column("hash").to_numpy()] = np.nextafter(most, np.float32(np.inf))
+    return _Bounds(sent, others, order)
+
+
+def word_excess(words: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
+    """(name, excess): the words whose evidence in the whole model exceeds ``CHANCE``, by how much."""
     def cut(batches):
         for batch in batches:
             for word in batch.column(0).to_pylist():
                 times = Counter(_sequences(word, order))
                 yield pa.RecordBatch.from_pydict({
-                    "word": [_name(word)] * len(times), "sequence": list(times),
+                    "name": [_name(word)] * len(times), "sequence": list(times),
                     "times": pa.array(times.values(), pa.int32())})
 
-    words = texts.select(text).mapInArrow(different, "word string").distinct()
-    return (words.mapInArrow(cut, "word string, sequence string, times int")
+    return (words.select("word").distinct().mapInArrow(cut, "name string, sequence string, times int")
             .join(model.hint("merge"), "sequence")
-            .groupBy("word").agg((F.sum(F.col("times") * F.col("evidence")) - CHANCE).alias("excess"))
+            .groupBy("name").agg((F.sum(F.col("times") * F.col("evidence")) - CHANCE).alias("excess"))
             .where("excess > 0"))
 
 
@@ -157,46 +183,45 @@ def with_toxicity(df: DataFrame, model: DataFrame, text: str = "text", order: in
     """
     df = df.drop(name)
     row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    excess = materialise(word_excess(df, model, text, order))
-    bit = F.crc32(F.col("word").cast("binary")) % _BITS + 1  # bitmaps number from 1
-    bits = np.zeros(_BITS // 8, dtype=np.uint8)
-    for bucket, held in (excess.groupBy(F.bitmap_bucket_number(bit))
-                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()):
-        bits[(bucket - 1) * len(held):bucket * len(held)] = np.frombuffer(held, dtype=np.uint8)
-    known = df.sparkSession.sparkContext.broadcast(bits.tobytes())
-
-    def asked(batches):
-        held = known.value
-        seen: dict[str, str | None] = {}  # names of the words to look up
+    model = materialise(model)
+    known = df.sparkSession.sparkContext.broadcast(_bounds(model, order))
+
+    def judged(batches):
+        """Each row's excess evidence from settled words, and the words to look up."""
+        seen: dict[str, float | None] = {}
         for batch in batches:
-            rows, lengths, names = [], [], []
-            for i, body in enumerate(batch.column("text").to_pylist()):
+            settled, lengths, open_words = [], [], []
+            for body in batch.column("text").to_pylist():
                 found = _WORD.findall((body or "").lower())
-                for word in set(found):
-                    if word not in seen:
-                        called = _name(word)
-                        at = zlib.crc32(called.encode()) % _BITS
-                        seen[word] = called if held[at >> 3] >> (at & 7) & 1 else None
-                    if seen[word] is not None:
-                        rows.append(i)
-                        lengths.append(len(found))
-                        names.append(seen[word])
+                words = set(found)
+                for word in words.difference(seen):
+                    seen[word] = known.value.excess(word)
+                excess = [(w, seen[w]) for w in words]
+                settled.append(float(sum(e for _, e in excess if e)))
+                lengths.append(len(found))
+                open_words.append([w for w, e in excess if e is None])
                 if len(seen) > 500_000:
                     seen.clear()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row").take(pa.array(rows, pa.int64())), pa.array(lengths, pa.int32()),
-                 pa.array(names, pa.string())], ["_row", "_length", "word"])
+                [batch.column("_row"), pa.array(settled, pa.float64()), pa.array(lengths, pa.int32()),
+                 pa.array(open_words, pa.list_(pa.string()))], ["_row", "_settled", "_length", "_open"])
 
     texts = df.select(row.alias("_row"), F.col(text).alias("text"))
-    words = texts.mapInArrow(asked, StructType([
-        texts.schema["_row"], StructField("_length", IntegerType()), StructField("word", StringType())]))
+    rows = materialise(texts.mapInArrow(judged, StructType([
+        texts.schema["_row"], StructField("_settled", DoubleType()), StructField("_length", IntegerType()),
+        StructField("_open", ArrayType(StringType()))])).where("_settled > 0 OR size(_open) > 0"))
+    asked = rows.select("_row", F.explode("_open").alias("word"))
+    name_of = F.when(F.char_length("word") <= _LONGEST_NAME, F.col("word")).otherwise(F.sha2("word", 256))
     copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
-    # Rows that agree in key and text are looked up together, so each word counts once.
-    shown = (words.withColumn("_copy", F.pmod(F.hash("_row"), F.lit(_COPIES)))
-             .join(excess.withColumn("_copy", copy).hint("merge"), ["word", "_copy"])
-             .groupBy("_row").agg(F.collect_set(F.struct("word", "excess")).alias("_words"),
-                                  F.first("_length").alias("_length"))
-             .select("_row", (F.aggregate("_words", F.lit(0.0), lambda total, w: total + w["excess"])
+    looked_up = (asked.select("_row", name_of.alias("name"), F.pmod(F.hash("_row"), F.lit(_COPIES)).alias("_copy"))
+                 .join(word_excess(asked, model, order).withColumn("_copy", copy).hint("merge"), ["name", "_copy"])
+                 .select("_row", F.lit(0.0).alias("_settled"), F.lit(0).alias("_length"), "name", "excess"))
+    # Rows that agree in key and text are judged together, so each word counts once.
+    shown = (rows.select("_row", "_settled", "_length", F.lit(None).cast("string").alias("name"),
+                         F.lit(0.0).alias("excess")).unionByName(looked_up)
+             .groupBy("_row").agg(F.max("_settled").alias("_settled"), F.max("_length").alias("_length"),
+                                  F.collect_set(F.struct("name", "excess")).alias("_words"))
+             .select("_row", (F.aggregate("_words", F.col("_settled"), lambda total, w: total + w["excess"])
                               / F.sqrt(F.col("_length") + EXTRA_WORDS)).alias("_shown")))
     score = 1 / (1 + F.exp(-STEEPNESS * (F.coalesce("_shown", F.lit(0.0)) - EVEN)))
     return (df.withColumn("_row", row).join(shown.hint("merge"), "_row", "left")
