@@ -12,6 +12,7 @@ Token ids travel as packed little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections import defaultdict
 from heapq import heappop, heappush
@@ -21,17 +22,17 @@ import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from pitchside.llm.tables import read
 
 # The split pattern that the rank files were made with.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Texts of a batch are taken together up to so many characters, which bounds memory.
-CHARACTERS_AT_ONCE = 8_000_000
-_PIECES_KEPT = 300_000
+# Texts are taken together up to so many characters, and codes of pieces kept up to so many
+# bytes, which bounds memory.
+CHARACTERS_AT_ONCE = 1_000_000
+_BYTES_KEPT = 8_000_000
 _SHIFT = 32
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -119,17 +120,48 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
-def _with_binary(df: DataFrame, name: str, convert) -> DataFrame:
-    """Add a binary column that ``convert`` computes from each Arrow batch."""
-    df = df.drop(name)
-
-    def converted(batches):
-        step = convert()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(step(batch), pa.binary())],
-                                             [*batch.schema.names, name])
-
-    return df.mapInArrow(converted, StructType([*df.schema.fields, StructField(name, BinaryType())]))
+class Encoder:
+    """Encodes texts, and remembers the codes of their pieces."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+        self.ranks, self.merges = ranks, Merges(ranks)
+        self.split = regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed token ids of each text."""
+        if self.size > _BYTES_KEPT:
+            self.known, self.size = {}, 0
+        cut = [self.split(body) for body in texts]
+        new = [p for p in set().union(*cut) if p not in self.known]
+        octets = [p.encode() for p in new]
+        whole = [o in self.ranks for o in octets]  # a whole piece that is a token needs no merges
+        self.known.update((p, self.ranks[o].to_bytes(4, "little")) for p, o, w in zip(new, octets, whole) if w)
+        octets = [o for o, w in zip(octets, whole) if not w]
+        if octets:
+            codes = replay(octets, self.merges)
+            self.known.update(zip((p for p, w in zip(new, whole) if not w), codes))
+            self.size += sum(map(len, octets)) + sum(map(len, codes))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+
+def _groups(texts: pa.Array):
+    """(first row, texts) of rows that together have about ``CHARACTERS_AT_ONCE``."""
+    first, group, size = 0, [], 0
+    for row, body in enumerate(texts):
+        group.append(body.as_py() or "")
+        size += len(group[-1])
+        if size >= CHARACTERS_AT_ONCE:
+            yield first, group
+            first, group, size = row + 1, [], 0
+    yield first, group
+
+
+def _token_bytes(ranks: dict[bytes, int]):
+    """A function from packed token ids to the bytes they stand for."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", dtype="<u4").tolist()))
 
 
 def encode(df: DataFrame, ranks: Broadcast, text: str = "text", name: str = "token_ids",
@@ -139,62 +171,62 @@ def encode(df: DataFrame, ranks: Broadcast, text: str = "text", name: str = "tok
     No text is taken for a special token.  All columns are kept; one that already has
     the new name is replaced.
     """
-    def encoder():
-        vocabulary = ranks.value
-        merges = Merges(vocabulary)
-        split = regex.compile(pattern).findall
-        known: dict[str, bytes] = {}
-
-        def coded(texts: list[str]) -> list[bytes]:
-            if len(known) > _PIECES_KEPT:
-                known.clear()
-            cut = [split(body) for body in texts]
-            new = [p for p in set().union(*cut) if p not in known]
-            octets = [p.encode() for p in new]
-            for piece, octet in zip(new, octets):
-                if octet in vocabulary:  # a whole piece that is a token needs no merges
-                    known[piece] = vocabulary[octet].to_bytes(4, "little")
-            new = [p for p in new if p not in known]
-            if new:
-                known.update(zip(new, replay([p.encode() for p in new], merges)))
-            return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-
-        def step(batch):
-            ids, group, size = [], [], 0
-            for body in batch.column(text).to_pylist():
-                group.append(body or "")
-                size += len(group[-1])
-                if size >= CHARACTERS_AT_ONCE:
-                    ids += coded(group)
-                    group, size = [], 0
-            return ids + coded(group)
-
-        return step
-
-    return _with_binary(df, name, encoder)
+    df = df.drop(name)
+
+    def encoded(batches):
+        encoder = Encoder(ranks.value, pattern)
+        for batch in batches:
+            for first, group in _groups(batch.column(text)):
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(first, len(group)).columns, pa.array(encoder.encode(group), pa.binary())],
+                    [*batch.schema.names, name])
+
+    return df.mapInArrow(encoded, StructType([*df.schema.fields, StructField(name, BinaryType())]))
 
 
 def decode(df: DataFrame, ranks: Broadcast, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for."""
-    def decoder():
-        tokens = {rank: token for token, rank in ranks.value.items()}
+    df = df.drop(name)
+
+    def decoded(batches):
+        octets = _token_bytes(ranks.value)
+        for batch in batches:
+            found = pa.array([octets(packed.as_py()) for packed in batch.column(ids)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
+
+    return df.mapInArrow(decoded, StructType([*df.schema.fields, StructField(name, BinaryType())]))
 
-        def step(batch):
-            return [b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", dtype="<u4").tolist()))
-                    for packed in batch.column(ids).to_pylist()]
 
-        return step
+_TOKENISED = [StructField("n_tokens", LongType()), StructField("token_ids", BinaryType()),
+              StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
 
-    return _with_binary(df, name, decoder)
 
+def tokenise(df: DataFrame, ranks: Broadcast, text: str = "text", with_ids: bool = True) -> DataFrame:
+    """Replace each text by its tokens: n_tokens, token_ids, ids_sha256 and decoded_sha256.
+
+    The ids are decoded again in the same pass, and the last column is the digest of the
+    bytes that this gives.  Without ``with_ids`` there is no column token_ids.  Other
+    columns are kept, unless they have one of the new names.
+    """
+    fields = [f for f in _TOKENISED if with_ids or f.name != "token_ids"]
+    kept = [f for f in df.schema.fields if f.name not in {text, *(f.name for f in fields)}]
+    names = [f.name for f in kept]
+
+    def tokenised(batches):
+        encoder, octets = Encoder(ranks.value), _token_bytes(ranks.value)
+        for batch in batches:
+            for first, group in _groups(batch.column(text)):
+                packed = encoder.encode(group)
+                new = {"n_tokens": pa.array([len(p) // 4 for p in packed], pa.int64()),
+                       "token_ids": pa.array(packed, pa.binary()) if with_ids else None,
+                       "ids_sha256": pa.array([hashlib.sha256(p).hexdigest() for p in packed], pa.string()),
+                       "decoded_sha256": pa.array([hashlib.sha256(octets(p)).hexdigest() for p in packed], pa.string())}
+                rest = batch.slice(first, len(group))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rest.column(name) for name in names), *(new[f.name] for f in fields)],
+                    [*names, *(f.name for f in fields)])
 
-def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode and decode every text: token count, and digests of the ids and of the text."""
-    ranks = share_ranks(documents.sparkSession, ranks_path)
-    coded = encode(documents.select("doc_id", "text"), ranks).drop("text")
-    return decode(coded, ranks).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return df.select(*names, text).mapInArrow(tokenised, StructType([*kept, *fields]))
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -204,4 +236,5 @@ def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     variable TOKENIZER_DIR names.
     """
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
-    return token_digests(read(spark, folder, "documents"), os.path.join(tokenizers, RANKS_FILE))
+    ranks = share_ranks(spark, os.path.join(tokenizers, RANKS_FILE))
+    return tokenise(read(spark, folder, "documents").select("doc_id", "text"), ranks, with_ids=False)
