@@ -43,10 +43,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Sorted by ``slot`` and ``place``, the documents are in mixed order, however the table is read.
     """
     ranks = byte_bpe.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
-    coded = byte_bpe.encode(mixing.mix(docs), ranks).drop("text")
-    return byte_bpe.decode(coded, ranks).select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"), "slot", "place")
+    return byte_bpe.tokenise(mixing.mix(docs), ranks).select(
+        "doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_sha256", "slot", "place")
 
 
 STAGES = [
