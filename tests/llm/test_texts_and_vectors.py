@@ -1,6 +1,8 @@
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -119,6 +121,39 @@ def test_article_in_an_element_with_a_misleading_name(wrapper):
     assert article_text.main_text(page) == "First, second, third.\nFourth, fifth."
 
 
+@pytest.mark.parametrize("layout", [
+    "<article><h1>Title</h1><p>Opening, short.</p><section>{}</section><p>Closing.</p></article>",
+    "<article><h1>Title</h1><section>{}</section><section><h2>Also</h2><p>One line.</p></section></article>",
+    "<nav><a>Home</a></nav><div><h1>Title</h1><p>By the author</p><div class=body>{}</div></div>",
+    "<main><h1>Title</h1><article>{}</article></main>"])
+def test_short_parts_of_an_article_stay(layout):
+    long = "".join(f"<p>Paragraph {i}, with commas, and with quite a few words in it, as usual.</p>" for i in range(8))
+    links = "<ul><li><a href=x>Elsewhere</a><li><a href=y>Other pages</a></ul>"
+    page = layout.format(long)
+    wanted = re.findall("<(?:p|h1|h2)>([^<]*)<", page)
+    assert article_text.main_text(f"<body>{page}").split("\n") == wanted
+    assert article_text.main_text(f"<body>{links}{page}{links}").split("\n") == wanted
+
+
+@pytest.mark.parametrize("part", ["<a", "<a \"", "<x y='", "<!", "</b", "<div>", "<div><td>", "<li>", "<div></p>"])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    article_text.main_text("<p>Text</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_token_digests_equal_the_reference_encoder(spark, data_root, ranks_path):
+    folder = f"{data_root}/sf0.001"
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks_path),
+                                  special_tokens={})
+    wanted = set()
+    for row in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        ids = np.array(reference.encode_ordinary(row.text or ""), dtype="<u4").tobytes()
+        wanted.add((row.doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                    hashlib.sha256((row.text or "").encode()).hexdigest()))
+    assert {tuple(r) for r in byte_bpe.encode_documents(spark, folder).collect()} == wanted
+
+
 def test_articles_keep_all_rows_and_columns(spark):
     frame = spark.createDataFrame([(1, PAGE, 2), (2, None, None)], "page_id long, html string, text int")
     rows = article_text.with_main_text(frame).collect()
