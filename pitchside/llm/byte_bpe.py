@@ -31,8 +31,8 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Texts are taken together up to so many characters, and codes of pieces kept up to so many
 # bytes, which bounds memory.
-CHARACTERS_AT_ONCE = 1_000_000
-_BYTES_KEPT = 8_000_000
+CHARACTERS_AT_ONCE = 4_000_000
+_BYTES_KEPT = 32_000_000
 _SHIFT = 32
 NO_MERGE = np.iinfo(np.int32).max
 
