@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
-# What the parser holds in one value.
-MAX_JSON_BYTES = 128 * 1024 * 1024 - 1024
+# Only what the JSON standard allows, of any size and depth.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "1000000",
+          "maxNumLen": "2000000000", "maxStringLen": "2000000000"}
 
 
 def as_int(c: Column) -> Column:
@@ -32,41 +33,30 @@ def without_bom(body: Column) -> Column:
     return F.when(body.startswith(BOM), body.substr(F.lit(2), F.length(body))).otherwise(body)
 
 
-def parsed_variant(text: Column) -> Column:
-    """The text parsed to a VARIANT, or NULL when it is not JSON.
-
-    A text too long for the parser stops the job, as nothing can be said about it.
-    """
-    too_long = F.concat(F.lit("JSON text is too long to parse: "), F.octet_length(text), F.lit(" bytes"))
-    return F.when(F.octet_length(text) > MAX_JSON_BYTES, F.raise_error(too_long).cast("variant")).otherwise(
-        F.try_parse_json(text))
-
-
 def is_one_json_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value.
+    """True when the text is exactly one JSON value, however long it is.
 
     The parser ignores what follows a complete value.  So the text is parsed as the first
     element of an array that ends with the text's own digest: only one complete value
     leaves an array of two elements of which the second is that digest.
     """
     digest = F.md5(text)
-    framed = F.try_variant_get(parsed_variant(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))),
-                               "$", "array<variant>")
-    return F.coalesce((F.size(framed) == 2)
-                      & (F.try_variant_get(F.get(framed, 1), "$", "string") == digest), F.lit(False))
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(framed) == 2) & (F.get(framed, 1) == digest), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    """True when the VARIANT value is a JSON array."""
-    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+def member_array(text: Column, name: str) -> Column:
+    """The elements, as JSON text, of an object's member; NULL when that is missing or not an array."""
+    return F.from_json(text, f"`{name}` array<string>", STRICT)[name]
 
 
-def present_not_array(v: Column, path: str) -> Column:
-    """True when the key at ``path`` is present but holds something other than an array."""
-    value = F.variant_get(v, path, "variant")
-    return value.isNotNull() & F.try_variant_get(v, path, "array<variant>").isNull()
+def member_not_array(text: Column, name: str) -> Column:
+    """True when an object has a member of that name that holds something other than an array."""
+    return F.coalesce(F.array_contains(F.json_object_keys(text), name) & member_array(text, name).isNull(),
+                      F.lit(False))
 
 
-def variant_array(v: Column, path: str) -> Column:
-    """The array at ``path`` as array<variant>, NULL when missing or not an array."""
-    return F.try_variant_get(v, path, "array<variant>")
+def nested_not_arrays(text: Column, name: str, nested: str) -> Column:
+    """How many elements of a member array have a nested member that isn't an array."""
+    wrong = F.filter(member_array(text, name), lambda e: member_not_array(e, nested))
+    return F.coalesce(F.size(wrong), F.lit(0))

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.json import (is_one_json_value, parsed_variant, present_not_array,
-                                      variant_array, without_bom)
+from pitchside.functions.json import is_one_json_value, member_not_array, nested_not_arrays, without_bom
 from pitchside.sources.tables import RESOURCES
 
 # Values of one daily run's requests.
@@ -89,19 +88,14 @@ def triage_responses(fetch_log: DataFrame) -> DataFrame:
         decision(F.col("status_code")).alias("decision"), response_detail().alias("detail")))
 
 
-def shape_problem(resource: Column, v: Column) -> Column:
+def shape_problem(resource: Column, text: Column) -> Column:
     """True when an array the transforms unnest holds something else (JSON null, a
     scalar or an object) in a document of a known resource."""
-    checks = []
+    out = F.lit(False)
     for name, (root, nested) in ARRAY_PATHS.items():
-        bad = present_not_array(v, f"$.{root}")
+        bad = member_not_array(text, root)
         if nested is not None:
-            elements = variant_array(v, f"$.{root}")
-            bad = bad | F.coalesce(F.exists(elements, lambda e: present_not_array(e, f"$.{nested}")),
-                                   F.lit(False))
-        checks.append((name, bad))
-    out = F.lit(False)
-    for name, bad in checks:
+            bad = bad | (nested_not_arrays(text, root, nested) > 0)
         out = F.when(resource == name, bad).otherwise(out)
     return out
 
@@ -112,9 +106,8 @@ def validate_payloads(fetch_log: DataFrame) -> DataFrame:
     ok = fetch_log.where(F.col("status_code") == 200)
     body = without_bom(F.col("body"))
     checked = ok.select("request_id", "resource", body.alias("doc"))
-    v = parsed_variant(F.col("doc"))
     reason = (F.when(~is_one_json_value(F.col("doc")), F.lit("invalid_json"))
-              .when(shape_problem(F.col("resource"), v), F.lit("wrong_shape")))
+              .when(shape_problem(F.col("resource"), F.col("doc")), F.lit("wrong_shape")))
     return distinct_responses(checked.select("request_id", "resource", reason.isNull().alias("valid"),
                                              reason.alias("reason")))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.json import parsed_variant, present_not_array, variant_array
+from pitchside.functions.json import member_array, member_not_array, nested_not_arrays
 from pitchside.operators.ingest import ARRAY_PATHS
 
 
@@ -50,31 +50,29 @@ def staging_freshness(staging: dict[str, DataFrame], as_of: str, max_age_hours:
     return out.withColumn("stale", age_seconds > F.lit(float(max_age_hours) * 3600.0))
 
 
-def _count_array(v: Column, path: str) -> Column:
-    return F.coalesce(F.array_size(variant_array(v, path)), F.lit(0))
+def _count_array(text: Column, name: str) -> Column:
+    return F.coalesce(F.size(member_array(text, name)), F.lit(0))
 
 
-def _sum_nested(v: Column, root: str, nested: str) -> Column:
-    arr = variant_array(v, f"$.{root}")
-    sizes = F.transform(arr, lambda e: F.coalesce(F.array_size(variant_array(e, f"$.{nested}")),
-                                                  F.lit(0)).cast("bigint"))
-    return F.coalesce(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b),
-                      F.lit(0).cast("bigint"))
+def _sum_nested(text: Column, root: str, nested: str) -> Column:
+    """Elements of the nested arrays over all elements of the root array."""
+    return F.coalesce(F.aggregate(member_array(text, root), F.lit(0).cast("bigint"),
+                                  lambda total, e: total + _count_array(e, nested)), F.lit(0).cast("bigint"))
 
 
 def payload_volume(staging: dict[str, DataFrame]) -> DataFrame:
     """Size and element counts of every staging document."""
     rows = tagged_staging(staging, "source_file", "raw_data")
-    v = parsed_variant(F.col("raw_data"))
+    text = F.col("raw_data")
     r = F.col("resource")
-    elements = (F.when(r == "matches", _count_array(v, "$.matches"))
-                .when(r == "teams", _count_array(v, "$.teams"))
-                .when(r == "scorers", _count_array(v, "$.scorers"))
-                .when(r == "standings", _sum_nested(v, "standings", "table")))
+    elements = (F.when(r == "matches", _count_array(text, "matches"))
+                .when(r == "teams", _count_array(text, "teams"))
+                .when(r == "scorers", _count_array(text, "scorers"))
+                .when(r == "standings", _sum_nested(text, "standings", "table")))
     return rows.select(
         "source_file", "resource", _league(F.col("source_file")).alias("league"),
         _season(F.col("source_file")).alias("season"), elements.cast("bigint").alias("elements"),
-        F.when(r == "teams", _sum_nested(v, "teams", "squad")).alias("squad_members"),
+        F.when(r == "teams", _sum_nested(text, "teams", "squad")).alias("squad_members"),
         F.length("raw_data").cast("bigint").alias("chars"))
 
 
@@ -84,14 +82,12 @@ def staging_shape_report(staging: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for resource, df in staging.items():
         root, nested = ARRAY_PATHS[resource]
-        v = parsed_variant(F.col("raw_data"))
+        text = F.col("raw_data")
         counts = [F.struct(F.lit(root).alias("path"),
-                           present_not_array(v, f"$.{root}").cast("bigint").alias("bad_count"))]
+                           member_not_array(text, root).cast("bigint").alias("bad_count"))]
         if nested is not None:
-            arr = variant_array(v, f"$.{root}")
-            bad = F.size(F.filter(arr, lambda e: present_not_array(e, f"$.{nested}")))
             counts.append(F.struct(F.lit(f"{root}[].{nested}").alias("path"),
-                                   F.coalesce(bad, F.lit(0)).cast("bigint").alias("bad_count")))
+                                   nested_not_arrays(text, root, nested).cast("bigint").alias("bad_count")))
         parts.append(df.select("source_file", F.inline(F.array(*counts))))
     out = parts[0]
     for p in parts[1:]:

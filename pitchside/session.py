@@ -9,12 +9,10 @@ from pyspark.sql import SparkSession
 
 # SQL settings every operator assumes:
 # - timestamps are UTC instants and match dates are UTC calendar dates;
-# - a JSON value of the wrong shape nulls only that field, not the whole document;
-# - a document with a repeated key is still one JSON value.
+# - a JSON value of the wrong shape nulls only that field, not the whole document.
 _SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.json.enablePartialResults": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
