@@ -48,6 +48,8 @@ STANDINGS_SCHEMA = (
     " goalDifference string>>>>")
 
 ENVELOPE = ("source_file", "ingestion_timestamp")
+# Where a row was found: its staging file, when that was loaded, and the place in the document.
+ORIGIN = (*ENVELOPE, "place")
 
 # Every path any entity table reads, per resource: parsing a document once with this
 # schema serves all the entity tables built from that resource.
@@ -100,6 +102,13 @@ def elements(raw: DataFrame, schema: str, array: str, keep: tuple[str, ...] = EN
             .where(F.col("pos").isNotNull()))
 
 
+def nested_elements(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element ``name`` of an array inside the elements ``e``, with its ``place``."""
+    inner = rows.select(*rows.columns, F.posexplode_outer(f"e.{array}").alias("_inner", name))
+    return inner.where(F.col("_inner").isNotNull()).withColumn(
+        "place", F.shiftleft(F.col("pos").cast("long"), 32) + F.col("_inner")).drop("_inner")
+
+
 def scorer_name(first: Column, last: Column) -> Column:
     """First name, one space, last name; a missing part counts as empty text."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
@@ -113,10 +122,11 @@ INT_MATCHES_COLUMNS = (
     "match_result", "winner_team_id", "duration", "home_team_score", "away_team_score")
 
 
-def match_rows(matches_raw: DataFrame) -> DataFrame:
-    """``int_matches`` columns plus the source file, its load time and the element index."""
+def match_rows(matches_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_matches`` columns plus the kick-off as text, the ``keep`` columns (source file and
+    load time) and the element index."""
     e = F.col("e")
-    m = elements(matches_raw, MATCHES_SCHEMA, "matches")
+    m = elements(matches_raw, MATCHES_SCHEMA, "matches", keep)
     home = as_int(e["homeTeam"]["id"])
     away = as_int(e["awayTeam"]["id"])
     winner = e["score"]["winner"]
@@ -138,7 +148,7 @@ def match_rows(matches_raw: DataFrame) -> DataFrame:
         e["score"]["duration"].alias("duration"),
         as_int(e["score"]["fullTime"]["home"]).alias("home_team_score"),
         as_int(e["score"]["fullTime"]["away"]).alias("away_team_score"),
-        "source_file", "ingestion_timestamp", "pos",
+        e["utcDate"].alias("kickoff_text"), *keep, "pos",
     )
 
 
@@ -182,11 +192,10 @@ def int_referees(matches_raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- teams and players
 
-def int_teams(teams_raw: DataFrame) -> DataFrame:
-    """Distinct teams with their area; one row per distinct combination of all columns,
-    so a team whose venue differs between documents appears once per variant."""
+def team_rows(teams_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_teams`` columns of every listed team, with the ``keep`` columns and its place."""
     e = F.col("e")
-    t = elements(teams_raw, TEAMS_SCHEMA, "teams", keep=())
+    t = elements(teams_raw, TEAMS_SCHEMA, "teams", keep)
     return t.select(
         as_int(e["id"]).alias("team_id"),
         as_int(e["area"]["id"]).alias("area_id"),
@@ -202,30 +211,39 @@ def int_teams(teams_raw: DataFrame) -> DataFrame:
         e["founded"].alias("team_founded"),
         e["clubColors"].alias("team_club_colors"),
         e["venue"].alias("team_venue"),
-    ).distinct()
+        *keep, F.col("pos").cast("long").alias("place"),
+    )
 
 
-def squad_members(teams_raw: DataFrame) -> DataFrame:
-    """One row per squad entry: the document's competition and season ids, the team id
-    and the raw squad element ``s``."""
-    t = elements(teams_raw, SQUADS_SCHEMA, "teams", keep=())
+def int_teams(teams_raw: DataFrame) -> DataFrame:
+    """Distinct teams with their area; one row per distinct combination of all columns,
+    so a team whose venue differs between documents appears once per variant."""
+    return team_rows(teams_raw, keep=()).drop("place").distinct()
+
+
+def squad_members(teams_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per squad entry: the document's competition and season ids, the team id,
+    the raw squad element ``s`` and its place."""
+    t = nested_elements(elements(teams_raw, SQUADS_SCHEMA, "teams", keep), "squad", "s")
     return t.select(
+        *keep,
         as_int(F.col("doc.competition.id")).alias("competition_id"),
         as_int(F.col("doc.season.id")).alias("season_id"),
         as_int(F.col("e.id")).alias("team_id"),
-        F.explode("e.squad").alias("s"),
+        "s", "place",
     )
 
 
 def scorer_entries(scorers_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per scorers[] element with the document's competition, season and year."""
+    """One row per scorers[] element with the document's competition, season and year, and
+    its place."""
     s = elements(scorers_raw, SCORERS_SCHEMA, "scorers", keep=keep)
     return s.select(
         *keep,
         as_int(F.col("doc.competition.id")).alias("competition_id"),
         as_int(F.col("doc.season.id")).alias("season_id"),
         F.col("doc.filters.season").alias("season_year"),
-        F.col("e").alias("s"),
+        F.col("e").alias("s"), F.col("pos").cast("long").alias("place"),
     )
 
 
@@ -236,20 +254,17 @@ def null_spread_key(c: Column, spread_by: list[str]) -> Column:
     return F.coalesce(c.cast("bigint"), F.lit(2 ** 31) + spread)
 
 
-def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
-    """Squad players, plus scorer entries whose id is in no squad of any document.
-
-    Squad data wins.  A scorer-only name is first name, a space and last name
-    with missing parts as empty text.  A NULL scorer id never matches a squad
-    id, so it always stays.  The result is distinct over its four columns.
-    """
-    squad = squad_members(teams_raw).select(
+def player_rows(teams_raw: DataFrame, scorers_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_players`` columns of every entry, with the ``keep`` columns and its place."""
+    squad = squad_members(teams_raw, keep).select(
+        *keep, "place",
         as_int(F.col("s.id")).alias("player_id"),
         F.col("s.name").alias("player_name"),
         F.col("s.dateOfBirth").alias("player_dateofbirth"),
         F.col("s.nationality").alias("player_nationality"),
     )
-    scorers = scorer_entries(scorers_raw).select(
+    scorers = scorer_entries(scorers_raw, keep).select(
+        *keep, "place",
         as_int(F.col("s.player.id")).alias("player_id"),
         scorer_name(F.col("s.player.firstName"), F.col("s.player.lastName")).alias("player_name"),
         F.col("s.player.dateOfBirth").alias("player_dateofbirth"),
@@ -260,7 +275,17 @@ def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
     scorer_only = (scorers.withColumn("_k", null_spread_key(F.col("player_id"), scorers.columns))
                    .join(squad_ids, F.col("_k") == F.col("squad_player_id"), "left_anti")
                    .drop("_k"))
-    return squad.unionByName(scorer_only).distinct()
+    return squad.unionByName(scorer_only)
+
+
+def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
+    """Squad players, plus scorer entries whose id is in no squad of any document.
+
+    Squad data wins.  A scorer-only name is first name, a space and last name
+    with missing parts as empty text.  A NULL scorer id never matches a squad
+    id, so it always stays.  The result is distinct over its four columns.
+    """
+    return player_rows(teams_raw, scorers_raw, keep=()).drop("place").distinct()
 
 
 def int_player_team_season(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
@@ -323,8 +348,8 @@ def int_scorers(scorers_raw: DataFrame) -> DataFrame:
     )
 
 
-def int_competitions(scorers_raw: DataFrame) -> DataFrame:
-    """Distinct competition headers of the scorers documents (whole-row distinct)."""
+def competition_rows(scorers_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_competitions`` columns of every scorers document, with the ``keep`` columns."""
     c = document(scorers_raw, COMPETITION_SCHEMA)["competition"]
     return scorers_raw.select(
         as_int(c["id"]).alias("competition_id"),
@@ -332,33 +357,43 @@ def int_competitions(scorers_raw: DataFrame) -> DataFrame:
         c["code"].alias("competition_code"),
         c["type"].alias("competition_type"),
         c["emblem"].alias("competition_emblem"),
-    ).distinct()
+        *keep, F.lit(0).cast("long").alias("place"),
+    )
 
 
-def int_seasons(scorers_raw: DataFrame) -> DataFrame:
-    """Distinct season headers of the scorers documents; year, dates and current
-    matchday stay text."""
+def int_competitions(scorers_raw: DataFrame) -> DataFrame:
+    """Distinct competition headers of the scorers documents (whole-row distinct)."""
+    return competition_rows(scorers_raw, keep=()).drop("place").distinct()
+
+
+def season_rows(scorers_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_seasons`` columns of every scorers document, with the ``keep`` columns."""
     d = document(scorers_raw, SEASON_SCHEMA)
-    return scorers_raw.select(d.alias("d")).select(
+    return scorers_raw.select(*keep, d.alias("d")).select(
         as_int(F.col("d.season.id")).alias("season_id"),
         F.col("d.filters.season").alias("season_year"),
         F.col("d.season.startDate").alias("season_start_date"),
         F.col("d.season.endDate").alias("season_end_date"),
         F.col("d.season.currentMatchday").alias("season_current_matchday"),
-    ).distinct()
+        *keep, F.lit(0).cast("long").alias("place"),
+    )
+
+
+def int_seasons(scorers_raw: DataFrame) -> DataFrame:
+    """Distinct season headers of the scorers documents; year, dates and current
+    matchday stay text."""
+    return season_rows(scorers_raw, keep=()).drop("place").distinct()
 
 
 # ---------------------------------------------------------------- standings
 
-def int_standings(standings_raw: DataFrame) -> DataFrame:
-    """One row per table entry of every standings block, all stages and types kept,
-    figures as supplied."""
-    b = elements(standings_raw, STANDINGS_SCHEMA, "standings", keep=())
+def standing_rows(standings_raw: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
+    """``int_standings`` columns of every table entry, with the ``keep`` columns and its place."""
+    b = nested_elements(elements(standings_raw, STANDINGS_SCHEMA, "standings", keep), "table", "t")
     rows = b.select(
         as_int(F.col("doc.competition.id")).alias("competition_id"),
         as_int(F.col("doc.season.id")).alias("season_id"),
-        F.col("e.stage").alias("stage"), F.col("e.type").alias("type"),
-        F.explode("e.table").alias("t"),
+        F.col("e.stage").alias("stage"), F.col("e.type").alias("type"), "t", *keep, "place",
     )
     t = F.col("t")
     return rows.select(
@@ -374,9 +409,16 @@ def int_standings(standings_raw: DataFrame) -> DataFrame:
         as_int(t["goalsFor"]).alias("goals_for"),
         as_int(t["goalsAgainst"]).alias("goals_against"),
         as_int(t["goalDifference"]).alias("goals_difference"),
+        *keep, "place",
     )
 
 
+def int_standings(standings_raw: DataFrame) -> DataFrame:
+    """One row per table entry of every standings block, all stages and types kept,
+    figures as supplied."""
+    return standing_rows(standings_raw, keep=()).drop("place")
+
+
 # ---------------------------------------------------------------- the same tables in SQL
 
 INT_COMPETITIONS_SQL = """

@@ -169,8 +169,9 @@ def fct_scorers(int_scorers: DataFrame, players: DataFrame, teams: DataFrame,
 
 
 def fct_standings(int_standings: DataFrame, teams: DataFrame, seasons: DataFrame,
-                  competitions: DataFrame) -> DataFrame:
-    """Standings rows with team, competition and season keys, figures as supplied."""
+                  competitions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Standings rows with team, competition and season keys, figures as supplied, and the
+    ``carry`` columns."""
     df = lookup(int_standings, teams, "team_id", "team_id", {"team_key": "team_key"})
     df = lookup(df, competitions, "competition_id", "competition_id",
                 {"competition_key": "competition_key"})
@@ -178,4 +179,4 @@ def fct_standings(int_standings: DataFrame, teams: DataFrame, seasons: DataFrame
     return df.select(
         "team_key", "competition_key", "season_key", "stage", "type", "team_position", "form",
         "played_games", "won", "draw", "lost", "points", "goals_for", "goals_against",
-        "goals_difference")
+        "goals_difference", *carry)

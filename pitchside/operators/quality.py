@@ -66,6 +66,14 @@ UNIQUE_COMBINATION = {
     "fct_standings": ["team_key", "competition_key", "season_key", "type"],
 }
 
+# What one row of each fact table stands for.
+FACT_GRAIN = {
+    "fct_matches": ["match_key"],
+    "fct_team_matches": ["match_key", "home_away"],
+    "fct_scorers": ["player_key", "team_key", "season_key", "competition_key"],
+    "fct_standings": ["team_key", "competition_key", "season_key", "type"],
+}
+
 EXPRESSIONS = {
     "fct_matches": ["home_team_score >= 0 and away_team_score >= 0"],
     "fct_scorers": ["played_matches >= 0 and goals >= 0 and assists >= 0 and penalties >= 0",
@@ -134,15 +142,24 @@ def accepted_value_violations(name: str, df: DataFrame) -> DataFrame | None:
             .select(F.lit(name).alias("table_name"), "value", "n_records"))
 
 
-def combination_violations(name: str, df: DataFrame) -> DataFrame | None:
-    """Key tuples occurring in more than one row, NULLs grouped together:
-    (table_name, c1, c2, c3, c4, n_records)."""
-    if name not in UNIQUE_COMBINATION:
-        return None
-    cols = UNIQUE_COMBINATION[name]
-    return (df.groupBy(*[F.col(c).cast("string").alias(f"c{i + 1}") for i, c in enumerate(cols)])
+def repeated_tuples(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """Tuples of up to four columns occurring in more than one row, NULLs grouped together:
+    (table_name, c1, c2, c3, c4, n_records), unused columns NULL."""
+    names = [f"c{i + 1}" for i in range(4)]
+    return (df.groupBy(*[F.col(c).cast("string").alias(n) for c, n in zip(cols, names)])
             .agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
-            .select(F.lit(name).alias("table_name"), "c1", "c2", "c3", "c4", "n_records"))
+            .select(F.lit(name).alias("table_name"), *names[:len(cols)],
+                    *[F.lit(None).cast("string").alias(n) for n in names[len(cols):]], "n_records"))
+
+
+def combination_violations(name: str, df: DataFrame) -> DataFrame | None:
+    """Repeated tuples of the table's declared unique combination."""
+    return repeated_tuples(name, df, UNIQUE_COMBINATION[name]) if name in UNIQUE_COMBINATION else None
+
+
+def check_fact_grain(tables: dict[str, DataFrame]) -> DataFrame:
+    """Grain tuples that more than one row of a fact table has."""
+    return _union([repeated_tuples(n, tables[n], cols) for n, cols in FACT_GRAIN.items() if n in tables])
 
 
 # ---------------------------------------------------------------- rule families over many tables

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import analytics as A
+from pitchside.operators import api_changes as C
 from pitchside.operators import entities as E
 from pitchside.operators import follow_up as U
 from pitchside.operators import ingest as I
@@ -113,6 +114,11 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
         _built(spark, root, "check_unique_combination", list(Q.UNIQUE_COMBINATION)))
 
 
+def check_fact_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Grain keys that repeat in a fact table."""
+    return Q.check_fact_grain(_built(spark, root, "check_fact_grain", list(Q.FACT_GRAIN)))
+
+
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
     """FALSE counts of every declared row predicate."""
     return Q.check_expression(_built(spark, root, "check_expression", list(Q.EXPRESSIONS)))
@@ -366,6 +372,18 @@ def fetch_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return I.fetch_outcome_summary(read_fetch_log(spark, root))
 
 
+def match_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What changed about each match from one API response to the next."""
+    configure(spark)
+    return C.match_change_log(read_fetch_log(spark, root))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every JSON path and value type that the API sent, how often and when."""
+    configure(spark)
+    return C.schema_drift(read_fetch_log(spark, root))
+
+
 def config_audit(spark: SparkSession, root: str) -> DataFrame:
     """Problems of the league configuration against the requests made."""
     configure(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,54 +26,66 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, staging, job_dir(spark, "daily_refresh", root))
 
 
-def _signature(df: DataFrame) -> str:
-    """An order-independent fingerprint of a table's rows (one number)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    value = df.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{value[0]}:{value[1]}"
+def _lookup_states(dims: dict[str, DataFrame]) -> DataFrame:
+    """(lookup, state): what each id of the dimensions gives a fact row, as one number."""
+    used = {"competition": ("competitions", ("competition_key",)), "season": ("seasons", ("season_key",)),
+            "team": ("teams", ("team_key", "team_name"))}
+    parts = [dims[table].groupBy(F.concat(F.lit(f"{kind}:"), f"{kind}_id").alias("lookup")).agg(
+        F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("state")) for kind, (table, columns) in used.items()]
+    return reduce(DataFrame.unionByName, parts).where("lookup is not null")
+
+
+def _lookups() -> F.Column:
+    """The ids that a match row looks up."""
+    ids = {"competition_id": "competition", "season_id": "season", "home_team_id": "team", "away_team_id": "team",
+           "winner_team_id": "team"}
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{kind}:"), c) for c, kind in ids.items()]))
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the team-match fact after an ingest, recomputing only rows of matches
-    documents whose content changed since the last run.
+    """Refresh the team-match fact after an ingest, recomputing only what can have changed.
+
+    That are the rows of matches documents whose content changed since the last run, and
+    rows that look up a competition, season or team whose key or name changed.  Each stored
+    fact row knows its document, its place there and the ids it looks up.  Rows of documents
+    that staging no longer holds go.  The result equals a full rebuild.
 
-    The processed files and their content hashes are recorded after each run.
-    When the team, competition or season lookups changed, every row is
-    recomputed, since any row may map to a changed key.  The result equals a
-    full rebuild of ``fct_team_matches`` over the updated staging tables.
+    The facts are written before the files and lookups they were made from, so a run that
+    stops in between is simply done again.
     """
     configure(spark)
     d = job_dir(spark, "incremental_refresh", root)
     staging = staging_after_ingest(spark, root)
     tables = WarehouseTables(spark, staging)
-    # The lookups are written once per run: the fingerprint and every lookup read them.
     dims = {k: materialize(tables[f"dim_{k}"], d, "lookup_tables", k)
             for k in ("competitions", "seasons", "teams")}
-    signature = ";".join(_signature(dims[k]) for k in sorted(dims))
-
     files = staging["matches"].select("source_file", F.md5("raw_data").alias("content_hash"))
-    processed = VersionedTable(spark, f"{d}/processed")
-    facts = VersionedTable(spark, f"{d}/facts")
-    lookups = VersionedTable(spark, f"{d}/lookups")
-    before = processed.current()
-    previous_facts = facts.current()
-    previous_lookups = lookups.current()
-    same_lookups = (previous_lookups is not None
-                    and previous_lookups.first()["signature"] == signature)
-
-    if before is None or previous_facts is None or not same_lookups:
-        changed = files.select("source_file")
-        kept = None
-    else:
-        changed = files.join(before, ["source_file", "content_hash"], "left_anti").select("source_file")
-        kept = previous_facts.join(changed, "source_file", "left_anti")
+    stores = {name: VersionedTable(spark, f"{d}/{name}") for name in ("facts", "files", "lookups")}
+    facts, known_files, known_lookups = (store.current() for store in stores.values())
 
-    rows = E.match_rows(staging["matches"].join(changed, "source_file", "left_semi"))
+    states = _lookup_states(dims)
+    same = (files if known_lookups is None else files.join(known_files, ["source_file", "content_hash"], "left_semi")
+            ).select("source_file")
+    matches = staging["matches"]
+    kept = None
+    if known_lookups is None:
+        rows = E.match_rows(matches)
+    else:
+        old = known_lookups.withColumnRenamed("state", "_old")
+        changed = states.join(old, "lookup", "full").where(~F.equal_null("state", "_old")).select("lookup")
+        unchanged = facts.join(same, "source_file", "left_semi")
+        affected = materialize(unchanged.select("source_file", "pos", F.explode("lookups").alias("lookup"))
+                               .join(changed, "lookup", "left_semi").select("source_file", "pos").distinct(),
+                               d, "run", "affected")
+        kept = unchanged.join(affected, ["source_file", "pos"], "left_anti")
+        again = matches.join(affected.select("source_file").distinct(), "source_file", "left_semi")
+        rows = (E.match_rows(matches.join(same, "source_file", "left_anti"))
+                .unionByName(E.match_rows(again).join(affected, ["source_file", "pos"], "left_semi")))
+    carry = ("source_file", "pos", "lookups")
     fresh = M.fct_team_matches(
-        M.fct_matches(rows, dims["competitions"], dims["seasons"], dims["teams"], carry=("source_file",)),
-        dims["teams"], carry=("source_file",))
-    result = fresh if kept is None else kept.unionByName(fresh)
-    written = facts.write(result)
-    processed.write(files)
-    lookups.write(spark.createDataFrame([(signature,)], "signature string"))
-    return written.drop("source_file")
+        M.fct_matches(rows.withColumn("lookups", _lookups()), dims["competitions"], dims["seasons"], dims["teams"],
+                      carry=carry), dims["teams"], carry=carry)
+    written = stores["facts"].write(fresh if kept is None else kept.unionByName(fresh))
+    stores["files"].write(files)
+    stores["lookups"].write(states)
+    return written.drop(*carry)

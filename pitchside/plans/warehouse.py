@@ -9,7 +9,8 @@ later steps never recompute the lineage above a written table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +142,22 @@ def upstream_closure(names) -> list[str]:
     return [n for n in BUILD_ORDER if n in wanted]
 
 
+def build_steps(names: Iterable[str]) -> list[list[str]]:
+    """Tables grouped so that each group only needs the groups before it."""
+    depth: dict[str, int] = {}
+    for name in BUILD_ORDER:
+        depth[name] = 1 + max((depth[u] for u in UPSTREAM[name]), default=-1)
+    names = list(names)
+    return [[n for n in names if depth[n] == d] for d in sorted({depth[n] for n in names})]
+
+
+def together(build: Callable[[str], DataFrame], names: list[str]) -> dict[str, DataFrame]:
+    """Build tables that don't need each other at the same time, so that small ones share
+    the cluster."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(build, names)))
+
+
 def build_all(spark: SparkSession, staging: dict[str, DataFrame], root: str,
               names=BUILD_ORDER) -> dict[str, DataFrame]:
     """Write the named tables and everything upstream of them (no withholding), each
@@ -149,9 +166,9 @@ def build_all(spark: SparkSession, staging: dict[str, DataFrame], root: str,
     needed = {r for r in staging}
     staging = parse_staging({r: staging[r] for r in needed}, root)
     built: dict[str, DataFrame] = {}
-    for name in order:
-        built[name] = materialize(define(name, spark, staging, built.__getitem__), root,
-                                  layer_of(name), name)
+    for step in build_steps(order):
+        built |= together(lambda name: materialize(define(name, spark, staging, built.__getitem__), root,
+                                                   layer_of(name), name), step)
     return {n: built[n] for n in order}
 
 
