@@ -22,6 +22,7 @@ from pitchside.operators import ingest as I
 from pitchside.operators import quality as Q
 from pitchside.operators import season_tables as T
 from pitchside.operators import staging_reports as R
+from pitchside.operators import team_history as H
 from pitchside.plans import warehouse as W
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import exists, fingerprint, touch
@@ -246,6 +247,22 @@ def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
     return A.overview_kpis(_latest(spark, root), _tables(spark, root)["int_player_team_season"])
 
 
+def team_matches_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every match's teams with the details that held at kick-off; the dated team history
+    is written as a table."""
+    from pitchside.plans.loading import staging_history
+    documents = staging_history(spark, root).where("resource = 'teams'").select(
+        "source_file", "valid_from", "raw_data")
+    periods = W.materialize(H.team_periods(documents), job_dir(spark, "team_history", root), "marts", "team_history")
+    return H.team_matches_as_of(_latest(spark, root), periods)
+
+
+def title_race(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's chance to finish first in the league seasons still being played."""
+    from pitchside.operators.title_race import title_race as run
+    return run(_latest(spark, root))
+
+
 def referee_workload(spark: SparkSession, root: str) -> DataFrame:
     """Matches, competitions and active period per referee."""
     t = _tables(spark, root)
