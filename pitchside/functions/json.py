@@ -50,13 +50,17 @@ def member_array(text: Column, name: str) -> Column:
     return F.from_json(text, f"`{name}` array<string>", STRICT)[name]
 
 
+def _with_member(text: Column, name: str, value: Column, otherwise: Column) -> Column:
+    """``value`` for an object that has the member; only then is it computed."""
+    return F.when(F.array_contains(F.json_object_keys(text), name), value).otherwise(otherwise)
+
+
 def member_not_array(text: Column, name: str) -> Column:
     """True when an object has a member of that name that holds something other than an array."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), name) & member_array(text, name).isNull(),
-                      F.lit(False))
+    return _with_member(text, name, member_array(text, name).isNull(), F.lit(False))
 
 
 def nested_not_arrays(text: Column, name: str, nested: str) -> Column:
     """How many elements of a member array have a nested member that isn't an array."""
     wrong = F.filter(member_array(text, name), lambda e: member_not_array(e, nested))
-    return F.coalesce(F.size(wrong), F.lit(0))
+    return _with_member(text, name, F.coalesce(F.size(wrong), F.lit(0)), F.lit(0))

@@ -16,7 +16,7 @@ _EXACT, _INITIAL, _LETTER_MISSING = range(3)
 
 def name_words(name: Column) -> Column:
     """A name's words in lower case, given names first: 'Doe, JANE' is jane doe."""
-    words = F.filter(F.split(F.lower(F.upper(name)), r"\s+"), lambda w: w != "")
+    words = F.filter(F.split(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), r"\s+"), lambda w: w != "")
     first = F.get(words, 0)
     return F.when(first.endswith(","), F.concat(F.slice(words, 2, 1000), F.array(F.rtrim(first, F.lit(","))))).otherwise(words)
 

@@ -1,7 +1,7 @@
 """Loading jobs: land responses in bronze, read bronze back, upsert staging, keep history.
 
 State lives below ``job_dir``: the bronze objects and their keyed table, the
-quarantine of rejected responses, the staging tables as numbered versions,
+quarantine of rejected responses, the staging tables in buckets,
 and the append-only version history.  Each step either writes a new version
 or replaces a whole folder with the same content, so running a job again,
 or again after an interruption, ends in the same state.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitchside.operators import ingest as I
 from pitchside.session import configure, job_dir
 from pitchside.sources.bronze import read_objects, write_objects
+from pitchside.sources.buckets import BucketedTable, buckets_for
 from pitchside.sources.store import VersionedTable, exists, fingerprint
 from pitchside.sources.tables import RESOURCES, read_fetch_log, read_staging, staging_path
 
@@ -68,26 +69,35 @@ def route_resources(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-def _staging_store(spark: SparkSession, root: str, resource: str) -> VersionedTable:
-    """The versions that grew out of the given staging table as it is now; a replaced
-    table starts a new series."""
-    given = fingerprint(spark, [staging_path(root, resource)])
-    return VersionedTable(spark, f"{job_dir(spark, 'staging', root, given)}/{resource}")
+_STAGING = "source_file string, ingestion_timestamp timestamp, raw_data string"
+
+
+def _staging_store(spark: SparkSession, root: str, resource: str) -> BucketedTable:
+    """The staging table that grew out of the given one as it is now; a replaced table
+    starts a new one."""
+    path = staging_path(root, resource)
+    folder = f"{job_dir(spark, 'staging', root, fingerprint(spark, [path]))}/{resource}"
+    return BucketedTable(spark, folder, "source_file", _STAGING, buckets_for(spark, path))
 
 
 def current_staging(spark: SparkSession, root: str, resource: str) -> DataFrame:
-    """The job's own latest staging version of a resource, or the given table if none."""
+    """The job's own latest staging table of a resource, or the given one if none."""
     found = _staging_store(spark, root, resource).current()
     return found if found is not None else read_staging(spark, root, resource)
 
 
 def upsert_resource(spark: SparkSession, root: str, resource: str, incoming: DataFrame,
                     load_time: F.Column) -> DataFrame:
-    """Upsert incoming (source_file, raw_data) rows of one resource into its staging
-    table and write the result as the table's next version."""
-    existing = current_staging(spark, root, resource)
-    merged = I.upsert_staging(existing, incoming, load_time)
-    return _staging_store(spark, root, resource).write(merged)
+    """Upsert incoming (source_file, raw_data) rows of one resource into its staging table.
+
+    Only buckets that receive a new or changed document are written again.
+    """
+    store = _staging_store(spark, root, resource)
+    known = current_staging(spark, root, resource).select("source_file", F.sha2("raw_data", 256).alias("_digest"))
+    news = (incoming.select("source_file", "raw_data", F.sha2("raw_data", 256).alias("_digest"))
+            .join(known, ["source_file", "_digest"], "left_anti").drop("_digest"))
+    return store.load(news, lambda existing, rows: I.upsert_staging(existing, rows, load_time),
+                      first=read_staging(spark, root, resource))
 
 
 def upsert_staging(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pitchside.functions.json import as_int, is_one_json_value, without_bom
 from pitchside.operators import ingest as I
 from pitchside.session import configure
+from pitchside.sources.buckets import BucketedTable
 from pitchside.sources.store import VersionedTable
 from pitchside.sources.tables import FETCH_LOG_SCHEMA
 
+STREAM_BUCKETS = 64
+
 LIVE_MATCHES_SCHEMA = (
     "matches array<struct<id string, status string,"
     " score struct<fullTime struct<home string, away string>>>>")
@@ -53,30 +56,28 @@ def stream_staging_upsert(spark: SparkSession, source: str, state_dir: str,
     """Keep, per source file, the newest accepted document of the response stream.
 
     Each micro-batch quarantines its rejected responses with a reason and
-    merges its winners into the keyed table; an older response arriving
+    merges its winners into the table, writing only the buckets of their keys; an older response arriving
     late never replaces a newer one, and repeated rows change nothing.
     Returns (source_file, resource, fetched_at, raw_data).
     """
-    table = VersionedTable(spark, f"{state_dir}/table")
+    table = BucketedTable(spark, f"{state_dir}/table", "source_file",
+                          "source_file string, resource string, fetched_at timestamp, raw_data string", STREAM_BUCKETS)
+
+    def newest(current: DataFrame, winners: DataFrame) -> DataFrame:
+        both = winners.unionByName(current.withColumnRenamed("raw_data", "document"))
+        return I.newest_per_key(both).select("source_file", "resource", "fetched_at",
+                                             F.col("document").alias("raw_data"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         I.rejected_responses(batch).write.mode("overwrite").parquet(
             f"{state_dir}/quarantine/batch_id={batch_id}")
-        winners = I.accepted_responses(batch).select("source_file", "resource", "fetched_at",
-                                                     "document")
-        current = table.current(before=batch_id)
-        if current is not None:
-            winners = winners.unionByName(current.withColumnRenamed("raw_data", "document"))
-        merged = I.newest_per_key(winners).withColumnRenamed("document", "raw_data")
-        table.write(merged.select("source_file", "resource", "fetched_at", "raw_data"), n=batch_id)
+        winners = I.accepted_responses(batch).select("source_file", "resource", "fetched_at", "document")
+        table.load(winners, newest, n=batch_id)
 
     _run(response_stream(spark, source, files_per_trigger).writeStream.foreachBatch(upsert),
          f"{state_dir}/checkpoint")
     out = table.current()
-    if out is None:
-        out = spark.createDataFrame([], "source_file string, resource string, fetched_at timestamp,"
-                                        " raw_data string")
-    return out
+    return out if out is not None else spark.createDataFrame([], table.schema)
 
 
 def _complete_result(spark: SparkSession, aggregated: DataFrame, state_dir: str, schema: str) -> DataFrame:
