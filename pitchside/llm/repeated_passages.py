@@ -111,6 +111,8 @@ def repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for k, body, known in zip(batch.column(0), batch.column(1), batch.column(2)):
                 hashes = _word_hashes(body.as_py().split())
+                if len(hashes) < window:  # another text of a repeated key
+                    continue
                 least, _ = _anchors(hashes, window, anchor)
                 starts = np.flatnonzero(np.isin(least, known.values.to_numpy().view(np.uint64)))
                 full = _mixed(_sequences(hashes, window))[starts].view(np.int64)
@@ -127,6 +129,7 @@ def repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 def _covered(words: int, starts: np.ndarray, window: int) -> np.ndarray:
     """Which words lie in a window that begins at one of the starts."""
+    starts = starts[starts + window <= words]
     edges = np.zeros(words + 1, dtype=np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + window, -1)
@@ -139,7 +142,7 @@ def drop_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text
 
     Words are separated by ASCII white space and compared unchanged; ``kept`` joins the
     remaining ones by one space.  NULL and empty texts have no words.  A text without a
-    key is kept whole.
+    key is kept whole.  Texts that share a key are cut at the same places.
     """
     kind = dict(df.dtypes)[key]
     texts = df.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))

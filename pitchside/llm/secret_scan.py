@@ -117,14 +117,17 @@ def _randomness(token: Column) -> Column:
 
 
 def _discoveries(candidates: Column) -> Column:
-    """The Benjamini-Hochberg step over one text's (chance, span) candidates."""
+    """The Benjamini-Hochberg step over one text's (chance, span) candidates.
+
+    The limit is put in an array, so that it is found once and not for every candidate.
+    """
     ranked = F.transform(F.array_sort(candidates), lambda c, i: F.struct(
         (c["chance"] * F.size(candidates) <= FALSE_DISCOVERIES * (i + 1)).alias("below"),
         c["chance"].alias("chance")))
     limit = F.array_max(F.transform(F.filter(ranked, lambda c: c["below"]),
                                     lambda c: c["chance"]))
-    return F.transform(F.filter(candidates, lambda c: c["chance"] <= limit),
-                       lambda c: c["span"])
+    return F.transform(F.array(limit), lambda limit: F.transform(
+        F.filter(candidates, lambda c: c["chance"] <= limit), lambda c: c["span"]))[0]
 
 
 def with_secrets(df: DataFrame, text: str = "text", base: str = "base_spans",

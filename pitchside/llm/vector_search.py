@@ -7,8 +7,8 @@ taken with 1, 4 and 16 segments, coarse to fine: a candidate that can't reach th
 k-th best score found so far is dropped at the first level that shows it, and only
 survivors are multiplied out.
 
-Queries and candidates are packed into blocks of bounded size, and every query block
-meets every candidate block in a task of its own.
+Queries and candidates are packed into blocks of bounded size.  Every query block meets
+every candidate block, where that lies: there is no key that could gather them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.tables import read
+from pitchside.llm.tables import read, written
 
 SCALE = 1024
 SEGMENTS = (1, 4, 16)
@@ -86,16 +86,19 @@ def top_k(vectors: DataFrame, queries: Column | str, k: int = 10, key: str = "ve
     ``queries`` selects the query rows; all other rows are candidates for each of them.
     Components count as floor(1024 x), and scores must fit 64 bits.  Ties go to the
     smaller key.  Vectors that are NULL, empty, or hold NULL or non-finite components take
-    no part; vectors of different lengths aren't compared.
+    no part; vectors of different lengths aren't compared.  Rows that repeat a key are
+    vectors of their own, and may take several ranks.
     """
-    asked = _packed(vectors.where(queries), key, vector, QUERY_BLOCK).select(
+    asked = written(_packed(vectors.where(queries), key, vector, QUERY_BLOCK).select(
         F.col("width").alias("query_width"), F.col("keys").alias("query_keys"),
-        F.col("values").alias("query_values"))
-    blocks = _packed(vectors, key, vector, CANDIDATE_BLOCK).crossJoin(asked).where("width = query_width")
+        F.col("values").alias("query_values")))
+    blocks = _packed(vectors, key, vector, CANDIDATE_BLOCK).crossJoin(asked)
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
+                if row["width"] != row["query_width"]:
+                    continue
                 unpack = lambda name: np.frombuffer(row[name], dtype="<i8")
                 found = list(best_in_block(
                     unpack("query_keys"), unpack("query_values").reshape(-1, row["width"]),

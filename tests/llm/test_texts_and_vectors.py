@@ -221,3 +221,11 @@ def test_pipeline_over_odd_tables(spark, odd_dir, ranks_path):
     tokens = byte_bpe.decode(result, byte_bpe.share_ranks(spark, ranks_path)).where("n_tokens > 0").first()
     assert bytes(tokens.decoded).decode()
     assert hashlib.sha256(tokens.decoded).hexdigest() == tokens.decoded_sha256
+
+
+def test_search_of_an_empty_table_and_repeated_keys(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.5, 0.0]), (2, [0.25, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.top_k(vectors, "vec_id = 1").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 2, 524288), (2, 2, 262144)]
+    assert vector_search.top_k(vectors.limit(0), "vec_id = 1").count() == 0
