@@ -190,6 +190,20 @@ def test_schedule_stays_within_one_block_of_the_given_weights(weights):
         assert all(abs(done[s] - now * w / total) < 1 for s, w in weights.items())
 
 
+def test_mixing_keeps_the_given_weights_over_many_periods(spark):
+    weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}  # a period of 20 slots
+    rows = spark.range(8000).selectExpr("id AS doc_id", "substring('abcd', 1 + id % 4, 1) AS source")
+    mixed = mixing.mix(rows, weights, block_rows=2).sort("slot", "place").toPandas()
+    done = dict.fromkeys(weights, 0)
+    for slot, source in zip(mixed.slot[::2], mixed.source[::2]):
+        done[source] += 1
+        if max(done.values()) == 1000:  # a source has run out
+            break
+        assert all(abs(done[s] - (slot + 1) * w) < 1 for s, w in weights.items())
+    assert slot > 1990
+    assert not mixed.duplicated(["slot", "place"]).any() and len(mixed) == 8000
+
+
 def test_mixing_many_sources(spark):
     rows = spark.range(6000).selectExpr("id AS doc_id", "concat('s', id % 1500) AS source")
     mixed = mixing.mix(rows, block_rows=1).toPandas()
