@@ -12,24 +12,25 @@ many times its size, so two rounds narrow the windows down first:
    windows, one has a chance below one in ten billion to be taken for another.
 
 Both counts are combined before they are moved.  Looking up which texts hold a repeated
-sequence is a join that moves one small row per place, never a text; the places of a very
-common sequence meet in one task unless Spark splits it.
+sequence is a join that moves one small row per place, never a text.  The places of a very
+common sequence are dealt over many tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.tables import materialise, read
+from pitchside.llm.tables import read, written
 
 WINDOW = 35
 ANCHOR = 8
+# A sequence that fills more than one in ``_COMMON`` of all repeated places is common, so there
+# are fewer than ``_COMMON`` of them.  The places of each are dealt into so many shares.
+_COMMON, _SHARES = 1000, 128
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -88,45 +89,63 @@ def repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     def with_anchors(batches):
         for batch in batches:
-            keys, found, sizes = [], [], []
+            keys, found, times = [], [], []
             for k, body in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = (body or b"").split()
                 if len(words) >= window:
-                    places = _anchors(_word_hashes(words), window, anchor)[1]
-                    found.append(places)
-                    sizes.append(len(places))
+                    places = np.unique(_anchors(_word_hashes(words), window, anchor)[1], return_counts=True)
+                    found.append(places[0])
+                    times.append(places[1])
                     keys.append(k.as_py())
             if keys:
-                owner = np.repeat(np.arange(len(keys)), sizes)
+                owner = np.repeat(np.arange(len(keys)), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys).take(pa.array(owner)),
-                     pa.array(np.concatenate(found).view(np.int64))], ["key", "anchor"])
+                    [pa.array(keys, batch.column(0).type).take(pa.array(owner)),
+                     pa.array(np.concatenate(found).view(np.int64)),
+                     pa.array(np.concatenate(times).astype(np.int64))], ["key", "anchor", "times"])
 
-    anchors = texts.mapInArrow(with_anchors, f"key {kind}, anchor long")
-    common = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    candidates = materialise(anchors.join(common, "anchor", "left_semi")
-                             .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    anchors = written(texts.mapInArrow(with_anchors, f"key {kind}, anchor long, times long"))
+    candidates = (_repeating(anchors, "anchor", F.sum("times"))
+                  .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
 
     def with_windows(batches):
         for batch in batches:
-            for k, body, known in zip(batch.column(0), batch.column(1), batch.column(2)):
+            starts, full = [], []
+            for body, known in zip(batch.column(1), batch.column(2)):
                 hashes = _word_hashes(body.as_py().split())
                 if len(hashes) < window:  # another text of a repeated key
+                    starts.append(np.empty(0, dtype=np.int32))
+                    full.append(np.empty(0, dtype=np.int64))
                     continue
                 least, _ = _anchors(hashes, window, anchor)
-                starts = np.flatnonzero(np.isin(least, known.values.to_numpy().view(np.uint64)))
-                full = _mixed(_sequences(hashes, window))[starts].view(np.int64)
+                starts.append(np.flatnonzero(np.isin(least, known.values.to_numpy().view(np.uint64))))
+                full.append(_mixed(_sequences(hashes, window))[starts[-1]].view(np.int64))
+            if starts:
+                ends = pa.array(np.cumsum([0, *map(len, starts)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k.as_py()] * len(starts), batch.column(0).type),
-                     pa.array(starts.astype(np.int32)), pa.array(full)], ["key", "start", "words"])
-
-    windows = texts.join(candidates, "key").mapInArrow(
-        with_windows, f"key {kind}, start int, words long")
-    repeated = windows.groupBy("words").count().where("count > 1").select("words")
-    return (windows.join(repeated, "words", "left_semi").groupBy(F.col("key").alias(key))
+                    [batch.column(0),
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(starts).astype(np.int32))),
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(full)))], ["key", "start", "words"])
+
+    windows = written(texts.join(candidates, "key").mapInArrow(
+        with_windows, f"key {kind}, start array<int>, words array<long>"))
+    windows = windows.select("key", F.inline(F.arrays_zip("start", "words")))
+    return (_repeating(windows, "words", F.count("*")).groupBy(F.col("key").alias(key))
             .agg(F.array_sort(F.collect_set("start")).alias("starts")))
 
 
+def _repeating(places: DataFrame, value: str, total: Column) -> DataFrame:
+    """The rows of ``places`` whose value occurs more than once; ``total`` counts its places."""
+    repeated = written(places.groupBy(value).agg(total.alias("_total")).where("_total > 1"))
+    least = (repeated.agg(F.sum("_total")).first()[0] or 0) / _COMMON
+    common = repeated.where(F.col("_total") > least).select(value, F.lit(_SHARES).alias("_shares"))
+    shares = F.when(F.col("_total") > least, F.lit(_SHARES)).otherwise(F.lit(1))
+    dealt = repeated.select(value, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"))
+    share = F.pmod(F.xxhash64(*places.columns), F.coalesce("_shares", F.lit(1))).cast("int")
+    return (places.join(F.broadcast(common), value, "left").withColumn("_share", share)
+            .join(dealt, [value, "_share"], "left_semi").select(*places.columns))
+
+
 def _covered(words: int, starts: np.ndarray, window: int) -> np.ndarray:
     """Which words lie in a window that begins at one of the starts."""
     starts = starts[starts + window <= words]

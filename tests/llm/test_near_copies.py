@@ -88,6 +88,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (row.n_words, row.n_removed, row.kept) == (len(t), len(t) - len(kept), " ".join(kept))
 
 
+def test_common_and_rare_passages_are_both_found(spark):
+    common = words(40, 40)
+    rows = [(i, " ".join(words(100 + i // 2, 80) + common * (i % 3 == 0))) for i in range(1200)]
+    rows += [(5000 + i, " ".join(words(9000 + i, 80))) for i in range(50)]
+    found = repeated_passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    for row in found.collect():
+        assert row.n_removed == (0 if row.doc_id >= 5000 else row.n_words)
+
+
 def test_minhash_likeness():
     base = words(6, 600)
     for changed in (0, 150, 300, 600):
