@@ -10,6 +10,8 @@ integer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -178,15 +180,16 @@ def latest_matches(matches_raw: DataFrame) -> DataFrame:
                       for c in INT_MATCHES_COLUMNS]))
 
 
-def int_referees(matches_raw: DataFrame) -> DataFrame:
+def int_referees(matches_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per match element and listed referee; a missing, empty or null list gives none."""
-    m = elements(matches_raw, REFEREES_SCHEMA, "matches", keep=())
-    r = m.select(F.col("e.id").alias("mid"), F.explode("e.referees").alias("r"))
+    m = elements(matches_raw, REFEREES_SCHEMA, "matches", keep)
+    r = m.select(*keep, F.col("e.id").alias("mid"), F.explode("e.referees").alias("r"))
     return r.select(
         as_int(F.col("mid")).alias("match_id"),
         as_int(F.col("r.id")).alias("refree_id"),
         F.col("r.name").alias("refree_name"),
         F.col("r.nationality").alias("refree_nationality"),
+        *keep,
     )
 
 
@@ -288,56 +291,85 @@ def int_players(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
     return player_rows(teams_raw, scorers_raw, keep=()).drop("place").distinct()
 
 
-def int_player_team_season(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
-    """Player-team-season-competition membership from squads and scorers.
+MEMBERSHIP_IDS = ("player_id", "team_id", "season_id", "competition_id")
 
-    Squad rows carry the position; scorer rows carry section, position and
-    shirt number.  Keys with all four ids present are matched with a full
-    outer join, one row per pair of matching rows, labelled ``both``,
-    ``squad`` or ``scorers``.  A key with a NULL id can match nothing, so it
-    appears once with NULL attributes and a NULL label.
-    """
-    ids = ["player_id", "team_id", "season_id", "competition_id"]
-    squad = squad_members(teams_raw).select(
-        as_int(F.col("s.id")).alias("player_id"), "team_id", "season_id", "competition_id",
-        F.col("s.position").alias("squad_position"),
-    ).distinct()
-    scorers = scorer_entries(scorers_raw).select(
+
+def _complete_ids() -> Column:
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in MEMBERSHIP_IDS])
+
+
+def entry_key(*columns: str) -> Column:
+    """A digest of the columns' values that tells NULL from every text."""
+    return F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])))
+
+
+def squad_memberships(teams_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ids and position of every squad entry, and the ``entry`` that it and its equals are."""
+    squad = squad_members(teams_raw, keep).withColumn("player_id", as_int(F.col("s.id"))).select(
+        *MEMBERSHIP_IDS, F.col("s.position").alias("squad_position"), *keep)
+    return squad.withColumn("entry", F.when(_complete_ids(), entry_key(*MEMBERSHIP_IDS, "squad_position"))
+                            .otherwise(entry_key(*MEMBERSHIP_IDS)))
+
+
+def scorer_memberships(scorers_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same for every scorer entry, with section, position and shirt number."""
+    scorers = scorer_entries(scorers_raw, keep).select(
         as_int(F.col("s.player.id")).alias("player_id"),
         as_int(F.col("s.team.id")).alias("team_id"), "season_id", "competition_id",
         F.col("s.player.section").alias("player_section"),
         F.col("s.player.position").alias("scorer_position"),
-        as_int(F.col("s.player.shirtNumber")).alias("player_shirt_number"),
-    ).distinct()
-    complete = F.lit(True)
-    for c in ids:
-        complete = complete & F.col(c).isNotNull()
-
-    joined = (squad.where(complete).withColumn("_sq", F.lit(True))
-              .join(scorers.where(complete).withColumn("_sc", F.lit(True)), ids, "full"))
+        as_int(F.col("s.player.shirtNumber")).alias("player_shirt_number"), *keep)
+    attributes = ("player_section", "scorer_position", "player_shirt_number")
+    return scorers.withColumn("entry", F.when(_complete_ids(), entry_key(*MEMBERSHIP_IDS, *attributes))
+                              .otherwise(entry_key(*MEMBERSHIP_IDS)))
+
+
+def membership_rows(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
+    """``int_player_team_season`` columns and the ``entries`` that each row was made from."""
+    ids = list(MEMBERSHIP_IDS)
+    squad = squad_memberships(teams_raw).distinct()
+    scorers = scorer_memberships(scorers_raw).distinct()
+    complete = _complete_ids()
+    joined = (squad.where(complete).withColumnRenamed("entry", "_sq")
+              .join(scorers.where(complete).withColumnRenamed("entry", "_sc"), ids, "full"))
+    in_squad, in_scorers = F.col("_sq").isNotNull(), F.col("_sc").isNotNull()
     matched = joined.select(
         *ids, "player_section",
         F.coalesce("squad_position", "scorer_position").alias("player_position"),
         "player_shirt_number",
-        F.when(F.col("_sq") & F.col("_sc"), F.lit("both"))
-         .when(F.col("_sq"), F.lit("squad"))
-         .when(F.col("_sc"), F.lit("scorers")).alias("relationship_source"),
+        F.when(in_squad & in_scorers, F.lit("both"))
+         .when(in_squad, F.lit("squad"))
+         .when(in_scorers, F.lit("scorers")).alias("relationship_source"),
+        F.array_compact(F.array("_sq", "_sc")).alias("entries"),
     )
     partial = (squad.where(~complete).select(*ids)
                .unionByName(scorers.where(~complete).select(*ids)).distinct()
                .select(*ids, F.lit(None).cast("string").alias("player_section"),
                        F.lit(None).cast("string").alias("player_position"),
                        F.lit(None).cast("int").alias("player_shirt_number"),
-                       F.lit(None).cast("string").alias("relationship_source")))
+                       F.lit(None).cast("string").alias("relationship_source"),
+                       F.array(entry_key(*ids)).alias("entries")))
     return matched.unionByName(partial)
 
 
+def int_player_team_season(teams_raw: DataFrame, scorers_raw: DataFrame) -> DataFrame:
+    """Player-team-season-competition membership from squads and scorers.
+
+    Squad rows carry the position; scorer rows carry section, position and
+    shirt number.  Keys with all four ids present are matched with a full
+    outer join, one row per pair of matching rows, labelled ``both``,
+    ``squad`` or ``scorers``.  A key with a NULL id can match nothing, so it
+    appears once with NULL attributes and a NULL label.
+    """
+    return membership_rows(teams_raw, scorers_raw).drop("entries")
+
+
 # ---------------------------------------------------------------- scorers, competitions, seasons
 
-def int_scorers(scorers_raw: DataFrame) -> DataFrame:
+def int_scorers(scorers_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Appearances, goals, assists and penalties per scorers[] entry, ids of competition
     and season from the document root; not de-duplicated."""
-    return scorer_entries(scorers_raw).select(
+    return scorer_entries(scorers_raw, keep).select(
         as_int(F.col("s.player.id")).alias("player_id"),
         as_int(F.col("s.team.id")).alias("team_id"),
         "season_id", "competition_id",
@@ -345,6 +377,7 @@ def int_scorers(scorers_raw: DataFrame) -> DataFrame:
         as_long(F.col("s.goals")).alias("goals"),
         as_long(F.col("s.assists")).alias("assists"),
         as_long(F.col("s.penalties")).alias("penalties"),
+        *keep,
     )
 
 

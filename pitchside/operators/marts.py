@@ -76,7 +76,8 @@ def lookup_text(df: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 # ---------------------------------------------------------------- bridge and facts
 
 def bridge_player_team_season(membership: DataFrame, players: DataFrame, teams: DataFrame,
-                              seasons: DataFrame, competitions: DataFrame) -> DataFrame:
+                              seasons: DataFrame, competitions: DataFrame,
+                              carry: tuple[str, ...] = ()) -> DataFrame:
     """Membership rows with the four natural ids swapped for dimension keys.
 
     ``player_team_season_key`` hashes the player, team and competition keys
@@ -92,7 +93,7 @@ def bridge_player_team_season(membership: DataFrame, players: DataFrame, teams:
         surrogate_key("player_key", "team_key", "dim_season_id", "competition_key")
         .alias("player_team_season_key"),
         "player_key", "team_key", "season_key", "competition_key", "player_section",
-        "player_position", "player_shirt_number", "relationship_source")
+        "player_position", "player_shirt_number", "relationship_source", *carry)
 
 
 def fct_matches(int_matches: DataFrame, competitions: DataFrame, seasons: DataFrame,
@@ -154,7 +155,7 @@ def scorer_ratio(goals: Column, assists: Column, played: Column) -> Column:
 
 
 def fct_scorers(int_scorers: DataFrame, players: DataFrame, teams: DataFrame,
-                seasons: DataFrame, competitions: DataFrame) -> DataFrame:
+                seasons: DataFrame, competitions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Scorer rows with dimension keys and goals-and-assists per match."""
     df = lookup(int_scorers, players, "player_id", "player_id", {"player_key": "player_key"})
     df = lookup(df, teams, "team_id", "team_id", {"team_key": "team_key"})
@@ -165,7 +166,7 @@ def fct_scorers(int_scorers: DataFrame, players: DataFrame, teams: DataFrame,
         "player_key", "team_key", "season_key", "competition_key", "played_matches", "goals",
         "assists", "penalties",
         scorer_ratio(F.col("goals"), F.col("assists"), F.col("played_matches"))
-        .alias("goals_and_assits_ratio"))
+        .alias("goals_and_assits_ratio"), *carry)
 
 
 def fct_standings(int_standings: DataFrame, teams: DataFrame, seasons: DataFrame,

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchside.sources.store import VersionedTable, list_names, size_of
 
@@ -28,7 +29,8 @@ def buckets_for(spark: SparkSession, path: str) -> int:
 class BucketedTable:
     """Rows by key below ``root``; ``schema`` is that of the rows."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = LEAST_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str | StructType,
+                 buckets: int = LEAST_BUCKETS):
         self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 

@@ -11,6 +11,7 @@ from pitchside import configure
 def spark():
     session = (SparkSession.builder.master("local[4]").appName("pitchside-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .getOrCreate())
