@@ -24,6 +24,7 @@ from pitchside.operators import season_tables as T
 from pitchside.operators import staging_reports as R
 from pitchside.operators import team_history as H
 from pitchside.plans import warehouse as W
+from pitchside.plans.release import build_checked
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import exists, fingerprint, touch
 from pitchside.sources.tables import (RESOURCES, read_all_staging, read_fetch_log, read_league_config,
@@ -143,7 +144,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build, check and write the warehouse, withholding tables below a failed check."""
-    return W.build_warehouse(spark, _staging(spark, root), job_dir(spark, "warehouse", root))
+    return build_checked(spark, _staging(spark, root), job_dir(spark, "warehouse", root))
 
 
 def materialize_layer(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pitchside.operators import entities as E
 from pitchside.operators import marts as M
 from pitchside.plans.loading import staging_after_ingest
-from pitchside.plans.warehouse import WarehouseTables, build_warehouse, materialize
+from pitchside.plans.release import build_checked
+from pitchside.plans.warehouse import WarehouseTables, materialize
 from pitchside.session import configure, job_dir
 from pitchside.sources.store import VersionedTable
 
@@ -23,7 +24,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     staging = staging_after_ingest(spark, root)
-    return build_warehouse(spark, staging, job_dir(spark, "daily_refresh", root))
+    return build_checked(spark, staging, job_dir(spark, "daily_refresh", root))
 
 
 def _lookup_states(dims: dict[str, DataFrame]) -> DataFrame:

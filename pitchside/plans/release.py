@@ -103,6 +103,18 @@ class Releases:
         return self.spark.read.parquet(f"{self.root}/releases/{release}/{W.layer_of(name)}/{name}")
 
 
+def build_checked(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> DataFrame:
+    """Build and check the warehouse as a new release below ``root``, and show it.
+
+    Tables below a failed check are withheld, so the release lacks them; readers never find
+    an earlier build's table next to newer ones.
+    """
+    releases, name = Releases(spark, root), uuid.uuid4().hex
+    outcome = W.build_warehouse(spark, staging, f"{root}/releases/{name}")
+    releases.publish(name)
+    return outcome
+
+
 def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """How many rows a table had and has, and how many were added and removed.
 

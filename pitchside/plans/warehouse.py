@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ def build_steps(names: Iterable[str]) -> list[list[str]]:
     return [[n for n in names if depth[n] == d] for d in sorted({depth[n] for n in names})]
 
 
-def together(build: Callable[[str], DataFrame], names: list[str]) -> dict[str, DataFrame]:
+def together(build: Callable[[str], Any], names: list[str]) -> dict[str, Any]:
     """Build tables that don't need each other at the same time, so that small ones share
     the cluster."""
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -193,33 +194,25 @@ def build_warehouse(spark: SparkSession, staging: dict[str, DataFrame], root: st
     """
     staging = parse_staging(staging, root)
     built: dict[str, DataFrame] = {}
-    status: dict[str, str] = {}
-    rows = []
+    outcomes: dict[str, tuple] = {}
     reports = []
-    for name in BUILD_ORDER:
-        if any(status[u] != "pass" for u in UPSTREAM[name]):
-            status[name] = "skipped"
-            rows.append((name, "skipped", None, None))
-            continue
+
+    def write_and_check(name: str) -> tuple[DataFrame, int, list]:
         df = materialize(define(name, spark, staging, built.__getitem__), root, layer_of(name), name)
-        built[name] = df
-        report = table_report(name, df) if name in CHECKED_TABLES else None
-        # The row count rides along in the same job as the checks; the summary is bounded
-        # by the number of declared rules, so it is cheap to bring back.
-        count_row = df.agg(F.count("*").alias("failures")).select(
-            F.lit(name).alias("table_name"), F.lit("row_count").alias("check_type"),
-            F.lit("").alias("check_columns"), F.col("failures").cast("bigint").alias("failures"),
-            F.lit(True).alias("passed"))
-        summary = (count_row if report is None else report.unionByName(count_row)).collect()
-        checks = [r for r in summary if r["check_type"] != "row_count"]
-        n = next(r["failures"] for r in summary if r["check_type"] == "row_count")
-        reports.extend(tuple(r) for r in checks)
-        failed = sum(1 for r in checks if not r["passed"])
-        status[name] = "pass" if failed == 0 else "fail"
-        rows.append((name, status[name], n, failed))
+        # The summary is bounded by the number of declared rules, so it is cheap to bring back.
+        return df, df.count(), table_report(name, df).collect() if name in CHECKED_TABLES else []
+
+    for step in build_steps(BUILD_ORDER):
+        ready = [n for n in step if all(outcomes[u][0] == "pass" for u in UPSTREAM[n])]
+        outcomes |= {n: ("skipped", None, None) for n in step if n not in ready}
+        for name, (df, n, checks) in (together(write_and_check, ready) if ready else {}).items():
+            built[name] = df
+            reports.extend(tuple(r) for r in checks)
+            failed = sum(not r["passed"] for r in checks)
+            outcomes[name] = ("fail" if failed else "pass", n, failed)
     spark.createDataFrame(reports, REPORT_SCHEMA).write.mode("overwrite").parquet(
         f"{root}/reports/quality_report")
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    return spark.createDataFrame([(name, *outcomes[name]) for name in BUILD_ORDER], STATUS_SCHEMA)
 
 
 def quality_report_job(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> DataFrame:

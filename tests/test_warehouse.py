@@ -6,9 +6,12 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from pitchside.operators import staging_reports as SR
 from pitchside.plans import loading, refresh
+from pitchside.plans.release import Releases, build_checked
 from pitchside.plans.warehouse import (BUILD_ORDER, WarehouseTables, build_warehouse,
                                        quality_report_job)
 from pitchside.sources.tables import read_all_staging
@@ -44,6 +47,21 @@ def test_failed_check_withholds_downstream(spark):
     assert out["dim_players"].status == "pass" and out["dim_date"].status == "pass"
 
 
+def test_withheld_tables_are_absent_from_the_shown_build(spark):
+    other = golden.documents()["teams"]
+    other["teams"][0]["venue"] = "New Alder Park"
+    root = fresh_dir()
+    shown = Releases(spark, root)
+    build_checked(spark, golden.staging(spark), root)
+    first = shown.current()
+    assert shown.table("fct_matches").count() == 3
+    build_checked(spark, golden.staging(spark, extra={"teams": [("XL/2025/XL_teams_2025.json", other)]}), root)
+    assert shown.table("int_teams").count() == shown.table("int_teams", first).count() + 1
+    with pytest.raises(AnalysisException):
+        shown.table("fct_matches")
+    assert shown.table("fct_matches", first).count() == 3
+
+
 def test_quality_report_job(spark):
     report = quality_report_job(spark, golden.staging(spark), fresh_dir())
     rows = report.collect()
