@@ -417,16 +417,11 @@ def squad_performance(membership: DataFrame, int_scorers: DataFrame) -> DataFram
 def team_attribute_conflicts(int_teams: DataFrame) -> DataFrame:
     """Teams with several attribute variants and the columns that differ."""
     cols = sorted(c for c in int_teams.columns if c != "team_id")
-    aggs = [F.count("*").alias("variants")]
-    for c in cols:
-        aggs.append(F.count_distinct(c).alias(f"d_{c}"))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-    grouped = int_teams.where(F.col("team_id").isNotNull()).groupBy("team_id").agg(*aggs)
-    differs = [F.when((F.col(f"d_{c}") > 1) | ((F.col(f"d_{c}") >= 1) & (F.col(f"n_{c}") > 0)),
-                      F.lit(c)) for c in cols]
-    return grouped.where(F.col("variants") > 1).select(
-        "team_id", "variants",
-        F.filter(F.array(*differs), lambda x: x.isNotNull()).alias("differing_columns"))
+    # Values differ if the least isn't the greatest, or if some are NULL and others aren't.
+    differs = [F.when((F.min(c) != F.max(c)) | F.count(c).between(1, F.count("*") - 1), F.lit(c)) for c in cols]
+    grouped = int_teams.where(F.col("team_id").isNotNull()).groupBy("team_id").agg(
+        F.count("*").alias("variants"), F.array_compact(F.array(*differs)).alias("differing_columns"))
+    return grouped.where("variants > 1")
 
 
 def player_name_conflicts(squad_names: DataFrame, scorer_names: DataFrame) -> DataFrame:

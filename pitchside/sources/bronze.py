@@ -14,7 +14,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +30,16 @@ def _object_writer(root: str, key_col: str, text_col: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
+        attempt = TaskContext.get().taskAttemptId()
         for batch in batches:
             sizes = []
             for key, text in zip(batch[key_col], batch[text_col]):
                 data = text.encode("utf-8")
                 target = f"{base}/{key}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                staging = f"{target}.inprogress"
+                folder, name = target.rsplit("/", 1)
+                filesystem.create_dir(folder, recursive=True)
+                # Two attempts at one task may run at once; each writes a file of its own.
+                staging = f"{folder}/.{name}.{attempt}"
                 with filesystem.open_output_stream(staging) as out:
                     out.write(data)
                 filesystem.move(staging, target)

@@ -29,9 +29,10 @@ def buckets_for(spark: SparkSession, path: str) -> int:
 class BucketedTable:
     """Rows by key below ``root``; ``schema`` is that of the rows."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str | StructType,
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str | StructType,
                  buckets: int = LEAST_BUCKETS):
-        self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
+        self.spark, self.root, self.schema, self.buckets = spark, root.rstrip("/"), schema, buckets
+        self.key = [key] if isinstance(key, str) else key
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
     def folders(self, before: int | None = None) -> dict[int, str] | None:
@@ -55,7 +56,7 @@ class BucketedTable:
         return None if folders is None else self._read(folders.values())
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
     def load(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
              first: DataFrame | None = None, n: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs that read the response log as a stream.
 
 Each job keeps its progress in a checkpoint folder, so a restarted job
-neither skips nor repeats input files, and writes its result table as a
-numbered version per micro-batch (the batch id), so a replayed batch
-rewrites the same version instead of adding to it.  Runs use the
+neither skips nor repeats input files, and writes its result table's changed
+buckets under the micro-batch's number, so a replayed batch
+rewrites the same files instead of adding to them.  Runs use the
 ``availableNow`` trigger: process everything present, then stop; the same
 code runs continuously with a processing-time trigger.
 
@@ -19,7 +19,6 @@ from pitchside.functions.json import as_int, is_one_json_value, without_bom
 from pitchside.operators import ingest as I
 from pitchside.session import configure
 from pitchside.sources.buckets import BucketedTable
-from pitchside.sources.store import VersionedTable
 from pitchside.sources.tables import FETCH_LOG_SCHEMA
 
 STREAM_BUCKETS = 64
@@ -80,13 +79,23 @@ def stream_staging_upsert(spark: SparkSession, source: str, state_dir: str,
     return out if out is not None else spark.createDataFrame([], table.schema)
 
 
-def _complete_result(spark: SparkSession, aggregated: DataFrame, state_dir: str, schema: str) -> DataFrame:
-    table = VersionedTable(spark, f"{state_dir}/result")
+def _kept_result(spark: SparkSession, aggregated: DataFrame, state_dir: str, key: list[str], schema: str) -> DataFrame:
+    """Run a streaming aggregate and keep its rows by key; a micro-batch rewrites only the
+    buckets of the rows that it changes."""
+    table = BucketedTable(spark, f"{state_dir}/result", key, schema, STREAM_BUCKETS)
+
+    def replace(current: DataFrame, changed: DataFrame) -> DataFrame:
+        same = [current[k].eqNullSafe(changed[k]) for k in key]
+        return current.join(changed, same, "left_anti").unionByName(changed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, n=batch_id)
+        batch = batch.persist()  # read more than once, but aggregated once
+        try:
+            table.load(batch, replace, n=batch_id)
+        finally:
+            batch.unpersist()
 
-    _run(aggregated.writeStream.outputMode("complete").foreachBatch(publish),
+    _run(aggregated.writeStream.outputMode("update").foreachBatch(publish),
          f"{state_dir}/checkpoint")
     out = table.current()
     return out if out is not None else spark.createDataFrame([], schema)
@@ -109,7 +118,7 @@ def stream_response_outcomes(spark: SparkSession, source: str, state_dir: str,
                 F.count_if(d == "retry").alias("retried"), F.count_if(d == "fail").alias("failed"))
            .select("league", F.col("w.start").alias("window_start"), "responses", "accepted",
                    "retried", "failed"))
-    return _complete_result(spark, agg, state_dir,
+    return _kept_result(spark, agg, state_dir, ["league", "window_start"],
                             "league string, window_start timestamp, responses bigint,"
                             " accepted bigint, retried bigint, failed bigint")
 
@@ -138,6 +147,6 @@ def stream_live_match_state(spark: SparkSession, source: str, state_dir: str,
                             F.struct("fetched_at", "request_id", "pos")).alias("v"))
               .select("match_id", "v.league", "v.status", "v.home_score", "v.away_score",
                       F.col("v.fetched_at").alias("last_fetched_at")))
-    return _complete_result(spark, latest, state_dir,
+    return _kept_result(spark, latest, state_dir, ["match_id"],
                             "match_id int, league string, status string, home_score int,"
                             " away_score int, last_fetched_at timestamp")

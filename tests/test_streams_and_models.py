@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pitchside.operators import analytics as A
 from pitchside.operators import entities as E
@@ -91,6 +92,19 @@ def test_stream_live_match_state(spark, small_dir):
     assert got == {k: v[1] for k, v in best.items()}
 
 
+@pytest.mark.parametrize("stream", [S.stream_response_outcomes, S.stream_live_match_state])
+def test_streams_over_several_files_equal_one_batch(spark, data_root, stream):
+    small = f"{data_root}/sf0.001/fetch_log.parquet"
+    folder, state, whole = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    responses = spark.read.parquet(small)
+    third = F.pmod(F.hash("request_id"), F.lit(3)) == 0
+    for files, arrived in ((2, ~third), (1, third)):  # one file to a batch; the last arrives after the first run
+        responses.where(arrived).repartition(files).write.mode("append").parquet(folder)
+        found = stream(spark, folder, state, files_per_trigger=1)
+    wanted = stream(spark, small, whole)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())) and found.count()
+
+
 @pytest.fixture(scope="module")
 def latest(spark, small_dir):
     return E.latest_matches(read_staging(spark, small_dir, "matches"))
