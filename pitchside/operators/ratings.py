@@ -12,6 +12,7 @@ earlier matches.
 
 from __future__ import annotations
 
+import itertools
 import sys
 import uuid
 
@@ -47,17 +48,29 @@ def rated_matches(latest: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """The rows as a table of known size.
+
+    A checkpoint keeps the size that was estimated for its plan.  Where each step joins the
+    result of the step before with itself, that estimate is squared every time, and soon has
+    more digits than the driver can hold.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def team_components(edges: DataFrame, check_every: int = 2) -> DataFrame:
     """(team_id, component) for an undirected edge list (src, dst): each team is
     labelled with the smallest team id reachable from it, by min-label propagation.
-    The lineage is cut with ``checkpoint()`` every ``check_every`` rounds, where the
-    labels are compared with the previous cut; it goes on until nothing changes."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("team_id")).distinct().withColumn(
-        "component", F.col("team_id")).checkpoint()
+    The labels are written every ``check_every`` rounds and compared with those written
+    before; it goes on until nothing changes."""
+    folder = f"{shared_dir(edges.sparkSession)}/components-{uuid.uuid4().hex}"
+    both = _written(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), f"{folder}/edges")
+    labels = _written(both.select(F.col("src").alias("team_id")).distinct().withColumn(
+        "component", F.col("team_id")), f"{folder}/labels-0")
     anchor = labels
-    while True:
+    for cut in itertools.count(1):
         for _ in range(check_every):
             offers = (both.join(labels.withColumnRenamed("team_id", "src"), "src")
                       .groupBy(F.col("dst").alias("team_id")).agg(F.min("component").alias("offer")))
@@ -67,7 +80,7 @@ def team_components(edges: DataFrame, check_every: int = 2) -> DataFrame:
             # A label is a team of the same component, so its own label is one too.
             hop = labels.select(F.col("team_id").alias("component"), F.col("component").alias("_next"))
             labels = (labels.join(hop, "component").select("team_id", F.col("_next").alias("component")))
-        labels = labels.checkpoint()
+        labels = _written(labels, f"{folder}/labels-{cut}")
         changed = (labels.join(anchor.withColumnRenamed("component", "old"), "team_id")
                    .where(F.col("component") != F.col("old")).limit(1).count())
         if changed == 0:

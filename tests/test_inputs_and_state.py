@@ -66,3 +66,9 @@ def test_state_follows_the_input(spark, data_root, tmp_path):
         spark.catalog.clearCache()
         got = results(str(live))
         assert (sorted(got[0]), *got[1:]) == (sorted(expected[tables][0]), *expected[tables][1:])
+
+
+def test_component_labels_have_their_real_size(spark):
+    chain = spark.range(40).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = ratings.team_components(chain, check_every=1)
+    assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2 ** 32
