@@ -3,6 +3,9 @@
 Every table is taken with the ``entries`` that each of its rows was made from, and every
 staging document with the entries it holds.  A check is evaluated on the rows of the whole
 table; only the entries of failing rows are then joined to the documents.
+
+How many entries documents hold can't be told from the size of their files, which compress
+well.  So joins with entries are merge joins: the driver never has to gather one side.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ def failing_entries(name: str, rows: DataFrame) -> DataFrame:
             F.struct(F.lit(kind).alias("check_type"), F.lit(columns).alias("check_columns"), value.alias("value"))
             for kind, columns, value in keys]))).where("value is not null")
         repeated = values.groupBy(*rule, "value").count().where("count > 1")
-        parts.append(values.join(repeated, [*rule, "value"], "left_semi").select("entries", *rule))
+        parts.append(values.join(repeated.hint("merge"), [*rule, "value"], "left_semi").select("entries", *rule))
     return (reduce(DataFrame.unionByName, parts)
             .select("check_type", "check_columns", F.explode("entries").alias("entry"))
             .groupBy("check_type", "check_columns", "entry").agg(F.count("*").alias("n")))
@@ -119,6 +122,6 @@ def failures_by_document(name: str, docs: dict[str, DataFrame], dims: dict[str,
     """One row per check of the table and document that gives rows breaking it."""
     rows, held = rows_with_entries(name, docs, dims)
     failing = failing_entries(name, rows)
-    failing = failing.select("*", "entry.*") if held is None else failing.join(held, "entry")
+    failing = failing.select("*", "entry.*") if held is None else failing.join(held.hint("merge"), "entry")
     return failing.groupBy("check_type", "check_columns", *SOURCE).agg(F.sum("n").alias("failing_rows")).select(
         F.lit(name).alias("table_name"), "check_type", "check_columns", *SOURCE, "failing_rows")

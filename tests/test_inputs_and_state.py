@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.functions.json import is_one_json_value
-from pitchside.operators import analytics, ratings
+from pitchside.operators import analytics, failure_sources, ratings
 from pitchside.plans import jobs, loading
 
 MATCH = ("match_id int, competition_id int, season_id int, home_team_id int, away_team_id int, "
@@ -72,3 +72,14 @@ def test_component_labels_have_their_real_size(spark):
     chain = spark.range(40).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     labels = ratings.team_components(chain, check_every=1)
     assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2 ** 32
+
+
+def test_entries_of_documents_are_never_gathered_on_one_machine(spark):
+    squads = ('{"teams": [{"id": 1, "squad": [{"id": 7}, {"id": 7}]}]}',)
+    docs = {"teams": spark.createDataFrame([("a", *squads)], "source_file string, raw_data string").withColumn(
+                "resource", F.lit("teams")),
+            "scorers": spark.createDataFrame([("b", "{}")], "source_file string, raw_data string").withColumn(
+                "resource", F.lit("scorers"))}
+    found = failure_sources.failures_by_document("int_players", docs, {})
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert {(r.check_columns, r.source_file, r.failing_rows) for r in found.collect()} == {("player_name", "a", 1)}
