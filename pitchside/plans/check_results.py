@@ -21,7 +21,7 @@ from pitchside.plans.warehouse import spread_documents, together
 from pitchside.session import configure, job_dir
 from pitchside.sources.buckets import BucketedTable, buckets_for
 from pitchside.sources.store import exists
-from pitchside.sources.tables import RESOURCES, read_staging, staging_path
+from pitchside.sources.tables import RESOURCES, read_staging
 
 
 def _state(df: DataFrame, *columns: str) -> str:
@@ -37,7 +37,7 @@ def _parsed(spark: SparkSession, root: str, store: str, resource: str) -> tuple[
     parse = lambda df: spread_documents(df).select("source_file", "content_hash", F.from_json(
         "raw_data", E.DOCUMENT_SCHEMAS[resource]).alias("doc"))
     table = BucketedTable(spark, f"{store}/documents/{resource}", "source_file", parse(staging.limit(0)).schema,
-                          buckets_for(spark, staging_path(root, resource)))
+                          lambda: buckets_for(staging))
     known = table.current()
     if known is None:
         docs = table.load(parse(staging), lambda old, new: new)

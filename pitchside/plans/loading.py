@@ -75,9 +75,9 @@ _STAGING = "source_file string, ingestion_timestamp timestamp, raw_data string"
 def _staging_store(spark: SparkSession, root: str, resource: str) -> BucketedTable:
     """The staging table that grew out of the given one as it is now; a replaced table
     starts a new one."""
-    path = staging_path(root, resource)
-    folder = f"{job_dir(spark, 'staging', root, fingerprint(spark, [path]))}/{resource}"
-    return BucketedTable(spark, folder, "source_file", _STAGING, buckets_for(spark, path))
+    given = fingerprint(spark, [staging_path(root, resource)])
+    return BucketedTable(spark, f"{job_dir(spark, 'staging', root, given)}/{resource}", "source_file", _STAGING,
+                         lambda: buckets_for(read_staging(spark, root, resource)))
 
 
 def current_staging(spark: SparkSession, root: str, resource: str) -> DataFrame:

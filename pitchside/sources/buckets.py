@@ -15,22 +15,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchside.sources.store import VersionedTable, list_names, size_of
+from pitchside.sources.store import VersionedTable, list_names
 
 BUCKET_BYTES = 128 * 1024 * 1024
 LEAST_BUCKETS = 8
 
 
-def buckets_for(spark: SparkSession, path: str) -> int:
-    """How many buckets a table of the size of the files at ``path`` should have."""
-    return max(LEAST_BUCKETS, 2 * size_of(spark, path) // BUCKET_BYTES)
+def buckets_for(documents: DataFrame, text: str = "raw_data") -> int:
+    """How many buckets a table of these documents should have.
+
+    The texts themselves are measured, as their files can be many times smaller.
+    """
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(LEAST_BUCKETS, 2 * size // BUCKET_BYTES)
 
 
 class BucketedTable:
-    """Rows by key below ``root``; ``schema`` is that of the rows."""
+    """Rows by key below ``root``; ``schema`` is that of the rows.
+
+    The first load decides the number of buckets: ``buckets``, or what it returns.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str | StructType,
-                 buckets: int = LEAST_BUCKETS):
+                 buckets: int | Callable[[], int] = LEAST_BUCKETS):
         self.spark, self.root, self.schema, self.buckets = spark, root.rstrip("/"), schema, buckets
         self.key = [key] if isinstance(key, str) else key
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
@@ -69,6 +76,8 @@ class BucketedTable:
         folders = self.folders(before=n)
         if folders is None:
             folders = {}
+            if callable(self.buckets):
+                self.buckets = self.buckets()
             rows = merge(first if first is not None else self._read([]), incoming)
         else:
             touched = {r[0] for r in incoming.select(self._bucket()).distinct().collect()}

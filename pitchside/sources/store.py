@@ -34,12 +34,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or below a path; 0 if there are none."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
 class VersionedTable:
     """Parquet table stored as ``root/v=<n>`` folders; the highest committed one is current."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.json import is_one_json_value
 from pitchside.operators import analytics, failure_sources, ratings
 from pitchside.plans import jobs, loading
+from pitchside.sources import buckets
 
 MATCH = ("match_id int, competition_id int, season_id int, home_team_id int, away_team_id int, "
          "home_team_score int, away_team_score int, match_status string, match_datetime timestamp")
@@ -74,6 +75,12 @@ def test_component_labels_have_their_real_size(spark):
     assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2 ** 32
 
 
+def test_buckets_follow_the_length_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 10_000)
+    documents = spark.range(100).select(F.repeat(F.lit("x"), 10_000).alias("raw_data"))
+    assert buckets.buckets_for(documents) == 200
+
+
 def test_entries_of_documents_are_never_gathered_on_one_machine(spark):
     squads = ('{"teams": [{"id": 1, "squad": [{"id": 7}, {"id": 7}]}]}',)
     docs = {"teams": spark.createDataFrame([("a", *squads)], "source_file string, raw_data string").withColumn(
