@@ -13,7 +13,7 @@ import sys
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,15 @@ KEY_PATTERN = r"^([^/]+)/([0-9]+)/\1_(.+)_\2\.json$"
 
 
 def _object_writer(root: str, key_col: str, text_col: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
         attempt = TaskContext.get().taskAttemptId()
         for batch in batches:
             sizes = []
-            for key, text in zip(batch[key_col], batch[text_col]):
-                data = text.encode("utf-8")
+            # Documents are long, so only one at a time leaves the batch.
+            for key, text in zip(batch.column(key_col), batch.column(text_col)):
+                key, data = key.as_py(), text.as_py().encode("utf-8")
                 target = f"{base}/{key}"
                 folder, name = target.rsplit("/", 1)
                 filesystem.create_dir(folder, recursive=True)
@@ -44,14 +45,14 @@ def _object_writer(root: str, key_col: str, text_col: str):
                     out.write(data)
                 filesystem.move(staging, target)
                 sizes.append(len(data))
-            yield pd.DataFrame({"key": batch[key_col], "bytes": pd.Series(sizes, dtype="int64")})
+            yield pa.RecordBatch.from_arrays([batch.column(key_col), pa.array(sizes, pa.int64())], ["key", "bytes"])
     return write
 
 
 def write_objects(df: DataFrame, root: str, key_col: str = "key", text_col: str = "document") -> DataFrame:
     """A DataFrame that, when run, stores each row's text at ``root/<key>`` (replacing an
     older object) and returns (key, bytes) for every stored object."""
-    return df.select(key_col, text_col).mapInPandas(
+    return df.select(key_col, text_col).mapInArrow(
         _object_writer(root, key_col, text_col), "key string, bytes bigint")
 
 

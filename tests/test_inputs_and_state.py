@@ -10,6 +10,7 @@ from pitchside.functions.json import is_one_json_value
 from pitchside.operators import analytics, failure_sources, ratings
 from pitchside.plans import jobs, loading
 from pitchside.sources import buckets
+from pitchside.sources.bronze import write_objects
 
 MATCH = ("match_id int, competition_id int, season_id int, home_team_id int, away_team_id int, "
          "home_team_score int, away_team_score int, match_status string, match_datetime timestamp")
@@ -90,3 +91,11 @@ def test_entries_of_documents_are_never_gathered_on_one_machine(spark):
     found = failure_sources.failures_by_document("int_players", docs, {})
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
     assert {(r.check_columns, r.source_file, r.failing_rows) for r in found.collect()} == {("player_name", "a", 1)}
+
+
+def test_objects_are_written_from_arrow_batches(spark, tmp_path):
+    rows = spark.createDataFrame([("a/x.json", '{"é": 1}'), ("b/y.json", "")], "key string, document string")
+    stored = write_objects(rows, str(tmp_path))
+    assert "MapInArrow" in stored._jdf.queryExecution().sparkPlan().toString()
+    assert {tuple(r) for r in stored.collect()} == {("a/x.json", 9), ("b/y.json", 0)}
+    assert (tmp_path / "a/x.json").read_text(encoding="utf-8") == '{"é": 1}'
