@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import sys
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,22 +76,14 @@ def schema_drift(fetch_log: DataFrame) -> DataFrame:
     """Every JSON path and value type seen per resource: in how many responses, first and last.
 
     A response is reduced to its shape where it is read.  Responses mostly share a few
-    shapes, so those are counted first and taken apart afterwards.
+    shapes, so those are counted first and taken apart afterwards.  Bodies are long, so a
+    plain UDF takes them: it gets far fewer at a time than an Arrow batch holds.
     """
     document = without_bom(F.col("body"))
-    bodies = fetch_log.where(F.col("status_code") == 200).where(is_one_json_value(document)).select(
-        "request_id", "resource", "fetched_at", document.alias("document"))
-    pairs = pa.list_(pa.struct([("path", pa.string()), ("value_type", pa.string())]))
-
-    def shapes(batches):
-        for batch in batches:
-            found = [[{"path": p, "value_type": t} for p, t in sorted(json_shape(body.as_py()))]
-                     for body in batch.column("document")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pairs)],
-                                             ["request_id", "resource", "fetched_at", "shape"])
-
-    seen = bodies.mapInArrow(shapes, "request_id long, resource string, fetched_at timestamp, "
-                                     "shape array<struct<path:string,value_type:string>>")
+    shape = F.udf(lambda text: sorted(json_shape(text)), "array<struct<path:string,value_type:string>>",
+                  useArrow=False)
+    seen = fetch_log.where(F.col("status_code") == 200).where(is_one_json_value(document)).select(
+        "request_id", "resource", "fetched_at", shape(document).alias("shape"))
     counted = (seen.dropDuplicates(["request_id"]).groupBy("resource", "shape")
                .agg(F.count("*").alias("responses"), F.min("fetched_at").alias("first_seen"),
                     F.max("fetched_at").alias("last_seen")))

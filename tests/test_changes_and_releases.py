@@ -107,6 +107,14 @@ def test_schema_drift_equals_plain_version(spark, data_root, tables):
     assert found.where("path = '$'").agg(F.sum("responses")).first()[0] == len(bodies)
 
 
+def test_few_bodies_at_a_time_are_reduced_to_shapes(spark):
+    found = api_changes.schema_drift(spark.createDataFrame([response(1, '{"a": [1, "x"]}')], FETCH_LOG_SCHEMA))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Arrow" not in plan and plan.count("BatchEvalPython") == 1
+    assert {(r.path, r.value_type) for r in found.collect()} == {
+        ("$", "object"), ("$.a", "array"), ("$.a[]", "number"), ("$.a[]", "string")}
+
+
 def test_valid_json_is_accepted_at_any_size(spark):
     long = F.concat(F.lit("[1"), F.repeat(F.lit(",1"), 25_000_000), F.lit("]"))
     log = spark.createDataFrame([response(1, "")], FETCH_LOG_SCHEMA).withColumn("body", long)
