@@ -4,7 +4,7 @@ The response log is classified (accept, retry, fail), accepted bodies are
 checked for JSON validity and array shapes, the newest accepted document
 per source key is selected, landed in the bronze area and upserted into
 staging.  Exact repeated log rows count once.  Every selection of "the
-newest per key" is a ``max_by`` aggregate ordered by (fetched_at, body), so
+newest per key" is an aggregate ordered by (fetched_at, body), so
 it combines map-side and a hot league polled every hour does not gather its
 rows in one task.
 """
@@ -122,7 +122,7 @@ def accepted_responses(fetch_log: DataFrame, resources: tuple[str, ...] | None =
         rows = rows.where(F.col("resource").isin(list(resources)))
     rows = rows.withColumn("document", without_bom(F.col("body")))
     return rows.where(is_one_json_value(F.col("document"))).withColumn(
-        "source_file", source_key(F.col("league"), F.col("season"), F.col("resource")))
+        "source_file", source_key(F.col("league"), F.col("season"), F.col("resource"))).drop("body")
 
 
 def rejected_responses(fetch_log: DataFrame) -> DataFrame:
@@ -138,11 +138,11 @@ def rejected_responses(fetch_log: DataFrame) -> DataFrame:
 
 def newest_per_key(accepted: DataFrame, key: str = "source_file") -> DataFrame:
     """The accepted response with the latest fetched_at per key, ties to the greatest
-    document text."""
-    keep = [c for c in accepted.columns if c != key]
-    return (accepted.groupBy(key)
-            .agg(F.max_by(F.struct(*keep), F.struct("fetched_at", "document")).alias("w"))
-            .select(key, *[F.col(f"w.{c}").alias(c) for c in keep]))
+    document text.  Documents are long, so the compared value is also the one that is kept."""
+    order = ("fetched_at", "document")
+    rest = [c for c in accepted.columns if c not in (key, *order)]
+    return (accepted.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("w"))
+            .select(key, *[F.col(f"w.{c}").alias(c) for c in accepted.columns if c != key]))
 
 
 # ---------------------------------------------------------------- bronze

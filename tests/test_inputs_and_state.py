@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.functions.json import is_one_json_value
-from pitchside.operators import analytics, failure_sources, ratings
+from pitchside.operators import analytics, failure_sources, ingest, ratings
 from pitchside.plans import jobs, loading
 from pitchside.sources import buckets
 from pitchside.sources.bronze import write_objects
@@ -99,3 +99,12 @@ def test_objects_are_written_from_arrow_batches(spark, tmp_path):
     assert "MapInArrow" in stored._jdf.queryExecution().sparkPlan().toString()
     assert {tuple(r) for r in stored.collect()} == {("a/x.json", 9), ("b/y.json", 0)}
     assert (tmp_path / "a/x.json").read_text(encoding="utf-8") == '{"é": 1}'
+
+
+def test_newest_document_is_held_once_while_it_is_chosen(spark):
+    rows = [("a", 1, "old"), ("a", 2, "x"), ("a", 2, "y"), ("b", 1, "only")]
+    newest = ingest.newest_per_key(spark.createDataFrame(rows, "source_file string, fetched_at int, document string"))
+    assert {tuple(r) for r in newest.collect()} == {("a", 2, "y"), ("b", 1, "only")}
+    aggregates = [line for line in newest._jdf.queryExecution().sparkPlan().toString().splitlines()
+                  if "Aggregate" in line]
+    assert aggregates and all(line.count("document") <= 2 for line in aggregates)
