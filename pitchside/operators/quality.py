@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.functions.keys import row_digest
+
 # The declared rule list of the warehouse (27 rules on entity tables, 61 on marts).
 NOT_NULL = {
     "int_competitions": ["competition_id", "competition_name"],
@@ -132,6 +134,16 @@ def unique_violations(name: str, df: DataFrame) -> DataFrame | None:
             .select(F.lit(name).alias("table_name"), "column_name", "value", "n_records"))
 
 
+def _repeated_values(name: str, df: DataFrame) -> DataFrame:
+    """How many values ``unique_violations`` finds per column, without the values."""
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("missing"), *row_digest(c))
+        for c in UNIQUE[name]])))
+    return (stacked.where("not missing").groupBy("column_name", "digest_0", "digest_1")
+            .agg(F.count("*").alias("n_records")).where("n_records > 1")
+            .groupBy("column_name").agg(F.count("*").alias("failures")))
+
+
 def accepted_value_violations(name: str, df: DataFrame) -> DataFrame | None:
     """Distinct non-NULL values outside the accepted list: (table_name, value, n_records)."""
     if name not in ACCEPTED_VALUES:
@@ -243,8 +255,7 @@ def table_report(name: str, df: DataFrame) -> DataFrame | None:
     if counts is not None:
         parts.append(counts)
     if name in UNIQUE:
-        failures = unique_violations(name, df).groupBy("column_name").agg(
-            F.count("*").alias("failures"))
+        failures = _repeated_values(name, df)
         declared = df.sparkSession.createDataFrame([(c,) for c in UNIQUE[name]], "column_name string")
         parts.append(declared.join(failures, "column_name", "left").select(
             F.lit(name).alias("table_name"), F.lit("unique").alias("check_type"),
@@ -255,7 +266,9 @@ def table_report(name: str, df: DataFrame) -> DataFrame | None:
             F.lit(name).alias("table_name"), F.lit("accepted_values").alias("check_type"),
             F.lit(ACCEPTED_VALUES[name][0]).alias("check_columns"), "failures"))
     if name in UNIQUE_COMBINATION:
-        parts.append(combination_violations(name, df).agg(F.count("*").alias("failures")).select(
+        repeated = (df.groupBy(*row_digest(*UNIQUE_COMBINATION[name])).agg(F.count("*").alias("n_records"))
+                    .where("n_records > 1"))
+        parts.append(repeated.agg(F.count("*").alias("failures")).select(
             F.lit(name).alias("table_name"), F.lit("unique_combination").alias("check_type"),
             F.lit(",".join(UNIQUE_COMBINATION[name])).alias("check_columns"), "failures"))
     report = _union(parts)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchside.sources.store import VersionedTable, list_names
+from pitchside.sources.store import COMPRESSION, VersionedTable, list_names
 
 BUCKET_BYTES = 128 * 1024 * 1024
 LEAST_BUCKETS = 8
@@ -90,7 +90,7 @@ class BucketedTable:
             n = 0 if latest is None else latest + 1
         load = f"rows/load={n:010d}"
         (rows.withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{load}"))
+         .write.mode("overwrite").option("compression", COMPRESSION).partitionBy("bucket").parquet(f"{self.root}/{load}"))
         for name in list_names(self.spark, f"{self.root}/{load}"):
             if name.startswith("bucket="):
                 folders[int(name.removeprefix("bucket="))] = f"{load}/{name}"

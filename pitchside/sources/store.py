@@ -13,6 +13,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Halves hexadecimal keys, which snappy leaves as they are.
+COMPRESSION = "zstd"
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -65,7 +68,7 @@ class VersionedTable:
         if n is None:
             numbers = self._numbers()
             n = numbers[-1] + 1 if numbers else 0
-        df.write.mode("overwrite").parquet(self.path(n))
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(self.path(n))
         return self.spark.read.parquet(self.path(n))
 
 

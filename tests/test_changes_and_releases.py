@@ -165,6 +165,26 @@ def test_table_changes_count_repeated_rows(spark):
     assert tuple(release.table_changes("t", old, new).first()) == ("t", 4, 4, 2, 2)
 
 
+def test_compared_rows_are_moved_as_digests(spark):
+    old = spark.createDataFrame([(1, "a", None), (2, None, "a")], "id int, name string, code string")
+    new = spark.createDataFrame([(1, None, "a"), (2, None, "a")], "id int, name string, code string")
+    changes = release.table_changes("t", old, new)
+    moved = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "hashpartitioning" in line]
+    assert moved and not any("name" in line for line in moved)
+    assert tuple(changes.first()) == ("t", 2, 2, 1, 1)
+
+
+def test_only_rows_that_share_a_key_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (2, "c", 2), (3, None, 1)],
+                                 f"player_id int, player_name string, {repair.NEWEST} int")
+    judged = repair.judge_alone("int_players", rows)
+    single, several = repair.split_by_repeats("int_players", judged, repair.repeated_keys("int_players", judged))
+    assert [r.player_id for r in single.collect()] == [1]
+    assert {(r.player_name, r.broken_check) for r in repair.keep_newest("int_players", several).collect()} == {
+        ("b", "unique:player_id"), ("c", None)}
+
+
 def test_fact_grain(spark, odd_dir):
     found = jobs.check_fact_grain(spark, odd_dir)
     facts = jobs._built(spark, odd_dir, "", ["fct_team_matches"])["fct_team_matches"]
