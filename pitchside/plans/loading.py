@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import ingest as I
-from pitchside.session import configure, job_dir
+from pitchside.session import configure, job_dir, tasks_for_texts
 from pitchside.sources.bronze import read_objects, write_objects
-from pitchside.sources.buckets import BucketedTable, buckets_for
+from pitchside.sources.buckets import BucketedTable, buckets_for, text_bytes
 from pitchside.sources.store import VersionedTable, exists, fingerprint
 from pitchside.sources.tables import RESOURCES, read_fetch_log, read_staging, staging_path
 
@@ -39,8 +39,9 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     league, season, document) rows."""
     configure(spark)
     d = job_dir(spark, "bronze", root)
-    winners = I.land_bronze(read_fetch_log(spark, root))
-    table = VersionedTable(spark, f"{d}/table").write(winners)
+    log = read_fetch_log(spark, root)
+    with tasks_for_texts(spark, text_bytes(log, "body")):
+        table = VersionedTable(spark, f"{d}/table").write(I.land_bronze(log))
     write_objects(table, _local_path(f"{d}/objects")).write.mode("overwrite").parquet(f"{d}/manifest")
     return table
 
@@ -104,8 +105,10 @@ def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
     """Insert or replace accepted matches documents into the matches staging table and
     return the new table version."""
     configure(spark)
-    incoming = I.incoming_staging_rows(read_fetch_log(spark, root), "matches")
-    return upsert_resource(spark, root, "matches", incoming, _load_time())
+    log = read_fetch_log(spark, root)
+    texts = text_bytes(log, "body") + text_bytes(current_staging(spark, root, "matches"))
+    with tasks_for_texts(spark, texts):
+        return upsert_resource(spark, root, "matches", I.incoming_staging_rows(log, "matches"), _load_time())
 
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -118,16 +121,20 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     d = job_dir(spark, "ingest", root)
     log = read_fetch_log(spark, root)
-    I.rejected_responses(log).write.mode("overwrite").parquet(f"{d}/quarantine")
+    with tasks_for_texts(spark, text_bytes(log, "body")):
+        I.rejected_responses(log).write.mode("overwrite").parquet(f"{d}/quarantine")
     # The bronze table holds the newest accepted document of every key, and a key names
     # its resource, so each staging table's incoming rows are its resource's bronze rows.
     bronze = land_bronze(spark, root)
     load_time = _load_time()
+    landed = text_bytes(bronze, "document")
     out = None
     for r in RESOURCES:
         incoming = bronze.where(F.col("resource") == r).select(
             F.col("key").alias("source_file"), F.col("document").alias("raw_data"))
-        part = upsert_resource(spark, root, r, incoming, load_time).select(
+        with tasks_for_texts(spark, landed + text_bytes(current_staging(spark, root, r))):
+            table = upsert_resource(spark, root, r, incoming, load_time)
+        part = table.select(
             F.lit(r).alias("resource"), "source_file", "ingestion_timestamp", "raw_data")
         out = part if out is None else out.unionByName(part)
     return out

@@ -12,7 +12,8 @@ from pitchside.operators import marts as M
 from pitchside.plans.loading import staging_after_ingest
 from pitchside.plans.release import build_checked
 from pitchside.plans.warehouse import WarehouseTables, materialize
-from pitchside.session import configure, job_dir
+from pitchside.session import configure, job_dir, tasks_for_texts
+from pitchside.sources.buckets import text_bytes
 from pitchside.sources.store import VersionedTable
 
 
@@ -60,14 +61,19 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables = WarehouseTables(spark, staging)
     dims = {k: materialize(tables[f"dim_{k}"], d, "lookup_tables", k)
             for k in ("competitions", "seasons", "teams")}
-    files = staging["matches"].select("source_file", F.md5("raw_data").alias("content_hash"))
+    with tasks_for_texts(spark, text_bytes(staging["matches"])):
+        return _refresh_facts(spark, staging["matches"], dims, d)
+
+
+def _refresh_facts(spark: SparkSession, matches: DataFrame, dims: dict[str, DataFrame], d: str) -> DataFrame:
+    """The refreshed fact, stored below ``d`` with the files and lookups it was made from."""
+    files = matches.select("source_file", F.md5("raw_data").alias("content_hash"))
     stores = {name: VersionedTable(spark, f"{d}/{name}") for name in ("facts", "files", "lookups")}
     facts, known_files, known_lookups = (store.current() for store in stores.values())
 
     states = _lookup_states(dims)
     same = (files if known_lookups is None else files.join(known_files, ["source_file", "content_hash"], "left_semi")
             ).select("source_file")
-    matches = staging["matches"]
     kept = None
     if known_lookups is None:
         rows = E.match_rows(matches)

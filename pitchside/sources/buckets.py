@@ -21,13 +21,14 @@ BUCKET_BYTES = 128 * 1024 * 1024
 LEAST_BUCKETS = 8
 
 
-def buckets_for(documents: DataFrame, text: str = "raw_data") -> int:
-    """How many buckets a table of these documents should have.
+def text_bytes(documents: DataFrame, text: str = "raw_data") -> int:
+    """The size of the texts themselves, as their files can be many times smaller."""
+    return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
-    The texts themselves are measured, as their files can be many times smaller.
-    """
-    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(LEAST_BUCKETS, 2 * size // BUCKET_BYTES)
+
+def buckets_for(documents: DataFrame, text: str = "raw_data") -> int:
+    """How many buckets a table of these documents should have."""
+    return max(LEAST_BUCKETS, 2 * text_bytes(documents, text) // BUCKET_BYTES)
 
 
 class BucketedTable:
@@ -89,7 +90,8 @@ class BucketedTable:
             latest = self.manifest.current_version()
             n = 0 if latest is None else latest + 1
         load = f"rows/load={n:010d}"
-        (rows.withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
+        # By number, not by hash: a task sorts what it writes, so it should have one bucket.
+        (rows.withColumn("bucket", self._bucket()).repartitionById(self.buckets, "bucket")
          .write.mode("overwrite").option("compression", COMPRESSION).partitionBy("bucket").parquet(f"{self.root}/{load}"))
         for name in list_names(self.spark, f"{self.root}/{load}"):
             if name.startswith("bucket="):

@@ -6,6 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside import session
 from pitchside.functions.json import is_one_json_value
 from pitchside.operators import analytics, failure_sources, ingest, ratings
 from pitchside.plans import jobs, loading
@@ -82,6 +83,29 @@ def test_buckets_follow_the_length_of_texts(spark, monkeypatch):
     assert buckets.buckets_for(documents) == 200
 
 
+def test_documents_are_chosen_by_tasks_of_bounded_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 10_000)
+    # Made up: responses that take far less room in their file than in memory.
+    text = F.concat(F.lit('{"x": "'), F.repeat(F.lit("x"), 10_000), F.lit('"}'))
+    (spark.range(100).select(
+        F.col("id").alias("request_id"), F.concat(F.lit("L"), "id").alias("league"), F.lit(2024).alias("season"),
+        F.lit("matches").alias("resource"), F.lit(200).alias("status_code"), text.alias("body"),
+        F.timestamp_seconds("id").alias("fetched_at"))
+     .coalesce(1).write.parquet(str(tmp_path / "fetch_log.parquet")))
+    landed = loading.land_bronze(spark, str(tmp_path))
+    assert landed.count() == 100
+    assert len(landed.inputFiles()) > 30
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_every_bucket_is_written_by_a_task_of_its_own(spark, tmp_path):
+    table = buckets.BucketedTable(spark, str(tmp_path), "id", "id bigint", 16)
+    written = table.load(spark.range(1000), lambda existing, incoming: incoming).inputFiles()
+    tasks = [file.rsplit("/part-", 1)[1].split("-")[0] for file in written]
+    assert len(set(tasks)) == len(tasks) == 16
+
+
 def test_entries_of_documents_are_never_gathered_on_one_machine(spark):
     squads = ('{"teams": [{"id": 1, "squad": [{"id": 7}, {"id": 7}]}]}',)
     docs = {"teams": spark.createDataFrame([("a", *squads)], "source_file string, raw_data string").withColumn(
